@@ -1,0 +1,63 @@
+"""JSON body helpers over Spark's VARIANT type.
+
+A body is parsed once with ``try_parse_json``; malformed text becomes SQL
+null, while a JSON ``null`` literal stays a (variant) null, so "not JSON" and
+"JSON null" remain distinguishable. Type tests read the variant's own type
+rather than guessing from text.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+# Text that reads as a plain decimal number.
+DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
+
+
+def parse(body: Column | str) -> Column:
+    body = F.col(body) if isinstance(body, str) else body
+    return F.try_parse_json(body)
+
+
+def vtype(v: Column) -> Column:
+    """The variant's type name, e.g. ``OBJECT<...>``, ``ARRAY<...>``, ``STRING``."""
+    return F.schema_of_variant(v)
+
+
+def is_object(v: Column) -> Column:
+    return vtype(v).startswith("OBJECT")
+
+
+def is_array(v: Column) -> Column:
+    return vtype(v).startswith("ARRAY")
+
+
+def is_number(v: Column) -> Column:
+    return vtype(v).rlike(_NUMBER_TYPES)
+
+
+def is_json_null(v: Column) -> Column:
+    return F.is_variant_null(v)
+
+
+def get(v: Column, path: str) -> Column:
+    """The variant at ``path`` (null when absent)."""
+    return F.try_variant_get(v, path, "variant")
+
+
+def text(v: Column, path: str = "$") -> Column:
+    """The value at ``path`` as text: strings unquoted, numbers and booleans as
+    text, nested values as JSON; JSON null and absent give null."""
+    return F.try_variant_get(v, path, "string")
+
+
+def elements(v: Column) -> Column:
+    """The variant as ``array<variant>`` when it is an array, else null."""
+    return F.when(is_array(v), F.try_variant_get(v, "$", "array<variant>"))
+
+
+def object_keys(v: Column) -> Column:
+    """Sorted distinct keys of a variant object, else null."""
+    return F.when(is_object(v), F.array_sort(F.array_distinct(F.json_object_keys(F.to_json(v)))))

@@ -1,0 +1,19 @@
+"""Every query that has reference SQL matches it on the small, odd and sf0.01 tables."""
+
+import os
+
+import pytest
+
+from sitelens.operators import reference_sql
+from sitelens.plans import registry
+from tests.oracle import assert_matches
+
+NAMES = reference_sql.names()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_reference_sql(spark, data_dir, name, folder):
+    root = os.path.join(data_dir, folder)
+    df = registry.QUERIES[name](spark, root)
+    assert_matches(df, reference_sql.load(name), root)
