@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sitelens.plans import activity_jobs
+from sitelens.plans import activity_jobs, geocode_jobs, quality_jobs
 
 QUERIES = {
     "available_shifts": activity_jobs.available_shifts,
@@ -18,4 +18,31 @@ QUERIES = {
     "parse_utc": activity_jobs.parse_utc_values,
     "format_local_time": activity_jobs.format_local_time_values,
     "specialization_color": activity_jobs.specialization_colour_values,
+    "already_corrected": quality_jobs.already_corrected,
+    "geocode_worklist": quality_jobs.geocode_worklist,
+    "classify_coordinates": quality_jobs.classify_coordinates,
+    "coordinate_problems": quality_jobs.coordinate_problems,
+    "coordinate_quality_summary": quality_jobs.coordinate_quality_summary,
+    "correction_audit": quality_jobs.correction_audit,
+    "apply_coordinate_overrides": quality_jobs.apply_coordinate_overrides,
+    "attach_facility_id": quality_jobs.attach_facility_id,
+    "sheet_coordinate_check": quality_jobs.sheet_coordinate_check,
+    "colocated_groups": quality_jobs.colocated_groups,
+    "duplicate_name_audit": quality_jobs.duplicate_name_audit,
+    "repair_text_columns": quality_jobs.repair_text_columns,
+    "repair_mojibake": quality_jobs.repair_mojibake_offers,
+    "cleaning_funnel": quality_jobs.cleaning_funnel,
+    "clean_facilities": quality_jobs.clean_facilities,
+    "geocode_parse_google": geocode_jobs.geocode_parse_google,
+    "geocode_parse_nominatim": geocode_jobs.geocode_parse_nominatim,
+    "geocode_provider_outcomes": geocode_jobs.geocode_provider_outcomes,
+    "compose_geocode_query": geocode_jobs.compose_geocode_query,
+    "city_lookup_exact": geocode_jobs.city_lookup_exact,
+    "city_lookup_partial": geocode_jobs.city_lookup_partial,
+    "geocode_resume": geocode_jobs.geocode_resume,
+    "geocode_cascade": geocode_jobs.geocode_cascade,
+    "merge_corrections": geocode_jobs.merge_corrections,
+    "build_corrections": geocode_jobs.build_corrections,
+    "geocode_run_counts": geocode_jobs.geocode_run_counts,
+    "geocode_batch": geocode_jobs.geocode_batch,
 }
