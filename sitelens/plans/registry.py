@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sitelens.plans import activity_jobs, geocode_jobs, quality_jobs
+from sitelens.plans import activity_jobs, catalog_jobs, geocode_jobs, quality_jobs
 
 QUERIES = {
     "available_shifts": activity_jobs.available_shifts,
@@ -45,4 +45,12 @@ QUERIES = {
     "build_corrections": geocode_jobs.build_corrections,
     "geocode_run_counts": geocode_jobs.geocode_run_counts,
     "geocode_batch": geocode_jobs.geocode_batch,
+    "payload_shape_profile": catalog_jobs.payload_shape_profile,
+    "decode_json_records": catalog_jobs.decode_json_records,
+    "decode_json_rows_cols": catalog_jobs.decode_json_rows_cols,
+    "card_fetch_latest": catalog_jobs.card_fetch_latest,
+    "catalog_flatten": catalog_jobs.catalog_flatten,
+    "catalog_head": catalog_jobs.catalog_head,
+    "catalog_keyword_search": catalog_jobs.catalog_keyword_search,
+    "catalog_discovery": catalog_jobs.catalog_discovery,
 }
