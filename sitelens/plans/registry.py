@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sitelens.plans import activity_jobs, catalog_jobs, geocode_jobs, quality_jobs
+from sitelens.plans import activity_jobs, catalog_jobs, geocode_jobs, marker_jobs, quality_jobs
 
 QUERIES = {
     "available_shifts": activity_jobs.available_shifts,
@@ -53,4 +53,22 @@ QUERIES = {
     "catalog_head": catalog_jobs.catalog_head,
     "catalog_keyword_search": catalog_jobs.catalog_keyword_search,
     "catalog_discovery": catalog_jobs.catalog_discovery,
+    "marker_display_fields": marker_jobs.marker_display_fields,
+    "marker_filter": marker_jobs.marker_filter,
+    "visible_count": marker_jobs.visible_count,
+    "switch_visibility_matrix": marker_jobs.switch_visibility_matrix,
+    "viewport_bounds": marker_jobs.viewport_bounds,
+    "filter_city_specialization": marker_jobs.filter_city_specialization,
+    "live_statistics": marker_jobs.live_statistics,
+    "approx_live_statistics": marker_jobs.approx_live_statistics,
+    "brand_activity_rollup": marker_jobs.brand_activity_rollup,
+    "city_activity_rollup": marker_jobs.city_activity_rollup,
+    "specialization_demand": marker_jobs.specialization_demand,
+    "skill_demand": marker_jobs.skill_demand,
+    "approx_salary_quantiles": marker_jobs.approx_salary_quantiles,
+    "approx_heavy_sites": marker_jobs.approx_heavy_sites,
+    "split_skills": marker_jobs.split_skills,
+    "brand_tag": marker_jobs.brand_tag_sites,
+    "truncate_text": marker_jobs.truncate_descriptions,
+    "facility_markers": marker_jobs.facility_markers,
 }
