@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from sitelens.plans import activity_jobs, catalog_jobs, geocode_jobs, marker_jobs, quality_jobs
+from sitelens.plans import (activity_jobs, catalog_jobs, geocode_jobs, marker_jobs, quality_jobs,
+                           stream_jobs)
 
 QUERIES = {
     "available_shifts": activity_jobs.available_shifts,
@@ -71,4 +72,7 @@ QUERIES = {
     "brand_tag": marker_jobs.brand_tag_sites,
     "truncate_text": marker_jobs.truncate_descriptions,
     "facility_markers": marker_jobs.facility_markers,
+    "shift_activity_stream": stream_jobs.shift_activity_stream,
+    "card_response_stream": stream_jobs.card_response_stream,
+    "geocode_response_stream": stream_jobs.geocode_response_stream,
 }
