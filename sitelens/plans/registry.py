@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from sitelens.plans import (activity_jobs, catalog_jobs, geocode_jobs, marker_jobs, quality_jobs,
-                           stream_jobs)
+from sitelens.plans import (activity_jobs, catalog_jobs, geocode_jobs, ingest_jobs, marker_jobs,
+                            quality_jobs, stream_jobs)
 
 QUERIES = {
     "available_shifts": activity_jobs.available_shifts,
@@ -75,4 +75,6 @@ QUERIES = {
     "shift_activity_stream": stream_jobs.shift_activity_stream,
     "card_response_stream": stream_jobs.card_response_stream,
     "geocode_response_stream": stream_jobs.geocode_response_stream,
+    "ingest_snapshot": ingest_jobs.ingest_snapshot,
+    "sheet_csv_roundtrip": ingest_jobs.sheet_csv_roundtrip,
 }
