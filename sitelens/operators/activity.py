@@ -102,8 +102,19 @@ def nest_shifts(shifts: DataFrame, as_of: str = AS_OF) -> DataFrame:
     is one output row, so its size is bounded by the busiest site's open
     shifts; the counts-only form is ``facility_activity_counts``.
     """
-    rows = open_shift_filter(shifts, as_of).select(
+    nested = _shift_elements(shifts, as_of).groupBy("key").agg(
+        F.array_sort(F.collect_list("shift")).alias("shifts"))
+    return nested.select("key", _drop_sort_id("shifts"))
+
+
+def _drop_sort_id(c: str):
+    return F.transform(c, lambda s: s.dropFields("sort_id")).alias(c)
+
+
+def _shift_elements(shifts: DataFrame, as_of: str) -> DataFrame:
+    return open_shift_filter(shifts, as_of).select(
         activity_key("facility_id").alias("key"),
+        F.col("category"),
         F.struct(
             F.col("id").alias("sort_id"),
             F.col("id").cast("string").alias("shift_id"),
@@ -113,12 +124,20 @@ def nest_shifts(shifts: DataFrame, as_of: str = AS_OF) -> DataFrame:
             F.col("category"),
             F.col("capacity"),
         ).alias("shift")).where(F.col("key").isNotNull())
-    nested = rows.groupBy("key").agg(F.array_sort(F.collect_list("shift")).alias("shifts"))
-    return nested.select("key", F.transform("shifts", lambda s: s.dropFields("sort_id")).alias("shifts"))
+
+
+def shift_rollup(shifts: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Per site key, the open-shift counts and the ordered shift list in one aggregation."""
+    agg = _shift_elements(shifts, as_of).groupBy("key").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("category") == NURSE).alias("enf"),
+        F.count_if(F.col("category") == ASSISTANT).alias("tcae"),
+        F.array_sort(F.collect_list("shift")).alias("shifts"))
+    return agg.select("key", "total", "enf", "tcae", _drop_sort_id("shifts"))
 
 
 def nest_offers(offers: DataFrame, description_limit: int = 100) -> DataFrame:
-    """Per site key, its published offers as a list ordered by offer id."""
+    """Per site key, the published-offer count and the offers as a list ordered by offer id."""
     from sitelens.functions.text import truncate_text
 
     rows = published_offers(offers).select(
@@ -130,8 +149,9 @@ def nest_offers(offers: DataFrame, description_limit: int = 100) -> DataFrame:
             "salary_period", "start_date", "status",
             truncate_text("job_description", description_limit).alias("job_description"),
         ).alias("offer")).where(F.col("key").isNotNull())
-    nested = rows.groupBy("key").agg(F.array_sort(F.collect_list("offer")).alias("offers"))
-    return nested.select("key", F.transform("offers", lambda s: s.dropFields("sort_id")).alias("offers"))
+    nested = rows.groupBy("key").agg(F.count(F.lit(1)).alias("offer_count"),
+                                     F.array_sort(F.collect_list("offer")).alias("offers"))
+    return nested.select("key", "offer_count", _drop_sort_id("offers"))
 
 
 def orphan_activity(facilities: DataFrame, shifts: DataFrame, offers: DataFrame,
@@ -169,15 +189,17 @@ def orphan_activity(facilities: DataFrame, shifts: DataFrame, offers: DataFrame,
 def shift_duplicate_audit(shifts: DataFrame) -> DataFrame:
     """Shift ids landed more than once: copies, distinct variants, statuses.
 
-    Variants compare whole rows with nulls equal to nulls. One shuffle on id:
-    the distinct-row count is pre-deduplicated map-side.
+    Variants compare whole rows with nulls equal to nulls. Repeated ids are
+    found first by an id-only count (a narrow shuffle of ids), so only the few
+    rows of repeated ids take part in the whole-row comparison.
     """
+    repeated = (shifts.groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
+                .where(F.col("copies") > 1))
+    dup_rows = shifts.join(repeated.select("id"), "id", "left_semi")
     whole_row = F.struct(*[F.col(c) for c in shifts.columns])
-    return (shifts.groupBy("id")
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 F.count_distinct(whole_row).alias("variants"),
-                 F.array_sort(F.collect_set("status")).alias("statuses"))
-            .where(F.col("copies") > 1))
+    detail = dup_rows.groupBy("id").agg(F.count_distinct(whole_row).alias("variants"),
+                                        F.array_sort(F.collect_set("status")).alias("statuses"))
+    return repeated.join(detail, "id").select("id", "copies", "variants", "statuses")
 
 
 def top_sites_by_open_shifts(counts: DataFrame, n: int = 20) -> DataFrame:

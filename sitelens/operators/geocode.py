@@ -152,14 +152,17 @@ def city_lookup_exact(sites: DataFrame, gazetteer: DataFrame, city: str = "city"
             .select("id", F.col(city).alias("city"), "latitude", "longitude", "g_city"))
 
 
-def partial_city_matches(cities: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def partial_city_matches(cities: DataFrame, gazetteer: DataFrame,
+                         points: DataFrame | None = None) -> DataFrame:
     """For distinct lower-cased city texts ``c``: the lowest-ord gazetteer city
     ``g`` with ``g`` in ``c`` or ``c`` in ``g``.
 
     This is the library's one non-equi join: a nested loop against the
-    broadcast gazetteer, run on distinct city texts only.
+    broadcast gazetteer, run on distinct city texts only. ``points`` passes
+    gazetteer points that were already reduced and size-checked.
     """
-    points = _maybe_broadcast(gazetteer_points(gazetteer), MAX_BROADCAST_GAZETTEER)
+    if points is None:
+        points = _maybe_broadcast(gazetteer_points(gazetteer), MAX_BROADCAST_GAZETTEER)
     cond = (F.instr(F.col("c"), F.col("g_city")) > 0) | (F.instr(F.col("g_city"), F.col("c")) > 0)
     best = F.struct("ord", "g_city", "latitude", "longitude")
     return (cities.join(points, cond, "inner")
@@ -179,18 +182,6 @@ def city_lookup_partial(sites: DataFrame, gazetteer: DataFrame, city: str = "cit
 
 # --- cascade ------------------------------------------------------------------------------
 
-def _shape(tier_rows: DataFrame, tier: str, place: Column) -> DataFrame:
-    return tier_rows.select(
-        F.col("id").alias("site_id"),
-        F.col("name").alias("Nombre_Original"), F.col("name").alias("Nombre_Correcto"),
-        F.col("city").alias("Ciudad"), F.lit(UNDETERMINED).alias("Tipo"),
-        F.col("address").alias("Direccion"),
-        F.col("latitude").cast("double").alias("Latitud_Corregida"),
-        F.col("longitude").cast("double").alias("Longitud_Corregida"),
-        F.concat(F.lit(PROVENANCE[tier]), F.coalesce(place, F.lit(""))).alias("Fuente_Problema"),
-        F.lit(tier).alias("tier"))
-
-
 def geocode_cascade(worklist: DataFrame, responses: DataFrame | None, gazetteer: DataFrame,
                     providers: tuple[str, ...] = (GOOGLE, NOMINATIM),
                     country: str = "Spain") -> tuple[DataFrame, DataFrame]:
@@ -198,26 +189,62 @@ def geocode_cascade(worklist: DataFrame, responses: DataFrame | None, gazetteer:
 
     ``worklist`` has ``id, name, address, city``. Returns (corrections,
     rejects): one correction-shaped row per site with a hit, and the sites
-    every tier missed. Each tier only sees the previous tier's misses. With
-    no responses (no remote provider) the local tiers still run.
+    every tier missed. Each tier only sees the previous tiers' misses: the
+    equi-lookups (one row per query text or city) are chained left joins
+    whose condition includes "no hit so far", so sites flow through once with
+    no anti-join chain, and the substring tier runs on the distinct city texts
+    of the remaining misses only. With no responses (no remote provider) the
+    local tiers still run.
     """
-    pending = with_query(worklist, country)
-    tiers = []
+    rows = with_query(worklist, country)
+    points = _maybe_broadcast(gazetteer_points(gazetteer), MAX_BROADCAST_GAZETTEER)
+    tiers: list[tuple[str, str]] = []
+    missed = F.lit(True)
     if responses is not None:
         parsed = parsed_responses(responses)
         for provider in providers:
-            hits = latest_hits(parsed.where(F.col("provider") == provider))
-            got = pending.join(hits.select("query", "latitude", "longitude", "place"), "query", "inner")
-            tiers.append(_shape(got, provider, F.col("place")))
-            pending = pending.join(hits.select("query"), "query", "left_anti")
-    exact = city_lookup_exact(pending, gazetteer).select("id", "latitude", "longitude")
-    tiers.append(_shape(pending.join(exact, "id"), "city_exact", F.col("city")))
-    pending = pending.join(exact.select("id"), "id", "left_anti")
-    partial = city_lookup_partial(pending, gazetteer).select("id", "latitude", "longitude")
-    tiers.append(_shape(pending.join(partial, "id"), "city_partial", F.col("city")))
-    rejects = pending.join(partial.select("id"), "id", "left_anti").select(
-        "id", "name", "address", "city", "query")
-    out = tiers[0]
-    for t in tiers[1:]:
-        out = out.unionByName(t)
-    return out, rejects
+            hits = latest_hits(parsed.where(F.col("provider") == provider)).select(
+                F.col("query").alias(f"{provider}_query"), F.col("latitude").alias(f"{provider}_lat"),
+                F.col("longitude").alias(f"{provider}_lon"), F.col("place").alias(f"{provider}_place"))
+            rows = rows.join(hits, missed & (F.col("query") == F.col(f"{provider}_query")), "left")
+            tiers.append((provider, f"{provider}_place"))
+            missed = missed & F.col(f"{provider}_query").isNull()
+    exact = points.select(F.col("g_city").alias("city_exact_query"),
+                          F.col("latitude").alias("city_exact_lat"),
+                          F.col("longitude").alias("city_exact_lon"))
+    rows = rows.join(exact, missed & (F.col("city") != "")
+                     & (F.lower(F.col("city")) == F.col("city_exact_query")), "left")
+    missed = missed & F.col("city_exact_query").isNull()
+    rows = rows.withColumn("_missed", missed)
+    remaining = rows.where("_missed").select(F.lower("city").alias("c")).where(
+        F.col("c").isNotNull() & (F.col("c") != "")).distinct()
+    partial = partial_city_matches(remaining, gazetteer, points).select(
+        F.col("c").alias("city_partial_query"), F.col("latitude").alias("city_partial_lat"),
+        F.col("longitude").alias("city_partial_lon"))
+    rows = rows.join(partial, F.col("_missed") & (F.lower(F.col("city")) == F.col("city_partial_query")), "left")
+    tiers += [("city_exact", "city"), ("city_partial", "city")]
+    tier = F.lit(None).cast("string")
+    for name, _ in reversed(tiers):
+        tier = F.when(F.col(f"{name}_query").isNotNull(), F.lit(name)).otherwise(tier)
+    rows = rows.withColumn("tier", tier)
+
+    def pick(suffix_or_place: str, place: bool = False) -> Column:
+        out = F.lit(None).cast("string" if place else "double")
+        for name, place_col in reversed(tiers):
+            val = F.col(place_col) if place else F.col(f"{name}_{suffix_or_place}")
+            out = F.when(F.col("tier") == name, val).otherwise(out)
+        return out
+
+    prefix = F.lit(None).cast("string")
+    for name, _ in tiers:
+        prefix = F.when(F.col("tier") == name, F.lit(PROVENANCE[name])).otherwise(prefix)
+    hits = rows.where(F.col("tier").isNotNull()).select(
+        F.col("id").alias("site_id"),
+        F.col("name").alias("Nombre_Original"), F.col("name").alias("Nombre_Correcto"),
+        F.col("city").alias("Ciudad"), F.lit(UNDETERMINED).alias("Tipo"),
+        F.col("address").alias("Direccion"),
+        pick("lat").alias("Latitud_Corregida"), pick("lon").alias("Longitud_Corregida"),
+        F.concat(prefix, F.coalesce(pick("", place=True), F.lit(""))).alias("Fuente_Problema"),
+        "tier")
+    rejects = rows.where(F.col("tier").isNull()).select("id", "name", "address", "city", "query")
+    return hits, rejects

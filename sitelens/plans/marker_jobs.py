@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.functions.keys import site_key
 from sitelens.functions.lookup import brand_tag, load_rules
 from sitelens.functions.text import split_list, truncate_text
 from sitelens.operators import activity, markers
@@ -112,16 +111,18 @@ def build_markers(t: TableSet) -> DataFrame:
     rules = load_rules(t.brand_rule, "keyword", "logo")
     sites = markers.marker_display_fields(t.facility_raw).withColumn(
         "logo_path", brand_tag("name", rules))
-    counts = _counts(t).select(site_key("id").alias("id"), "total", "enf", "tcae", "offers")
-    shifts = activity.nest_shifts(t.shift_feed).withColumnRenamed("key", "id")
-    offers = activity.nest_offers(t.offer_feed).select(F.col("key").alias("id"),
+    shifts = activity.shift_rollup(t.shift_feed).withColumnRenamed("key", "id")
+    offers = activity.nest_offers(t.offer_feed).select(F.col("key").alias("id"), "offer_count",
                                                        F.col("offers").alias("offer_list"))
-    joined = sites.join(counts, "id", "left").join(shifts, "id", "left").join(offers, "id", "left")
+    joined = sites.join(shifts, "id", "left").join(offers, "id", "left")
     empty_shifts = F.array().cast(shifts.schema["shifts"].dataType)
     empty_offers = F.array().cast(offers.schema["offer_list"].dataType)
+    zero = F.lit(0).cast("bigint")
+    stats = F.struct(F.coalesce("total", zero).alias("total"), F.coalesce("enf", zero).alias("enf"),
+                     F.coalesce("tcae", zero).alias("tcae"), F.coalesce("offer_count", zero).alias("offers"))
     return joined.select(
         "id", "name", "city", "address", "latitude", "longitude", "logo_path",
-        F.struct("total", "enf", "tcae", "offers").alias("shift_stats"),
+        stats.alias("shift_stats"),
         F.coalesce(F.col("shifts"), empty_shifts).alias("shifts"),
         F.coalesce(F.col("offer_list"), empty_offers).alias("offers"))
 
