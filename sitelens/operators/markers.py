@@ -131,11 +131,13 @@ def live_statistics(facilities: DataFrame) -> DataFrame:
 
 
 def approx_live_statistics(facilities: DataFrame, shifts: DataFrame, as_of: str = activity.AS_OF,
-                           rsd: float = 0.01) -> DataFrame:
+                           lg_k: int = 14) -> DataFrame:
     """Approximate distinct cities, specialization items and active shift keys; one row.
 
-    HyperLogLog++ sketches merge map-side, so the cost is one small sketch per
-    task regardless of cardinality; ``rsd`` 0.01 keeps estimates well within 5%.
+    DataSketches HLL sketches (``2**lg_k`` buckets; lg_k 14 gives about 0.8%
+    relative error) are built per task and merged, so the cost is one compact
+    sketch per task whatever the cardinality, and sketches of separate runs
+    could be unioned later.
     """
     city = F.when(F.col("address_city") != "", F.col("address_city"))
     site_vals = facilities.select(
@@ -147,7 +149,7 @@ def approx_live_statistics(facilities: DataFrame, shifts: DataFrame, as_of: str
     vals = site_vals.unionByName(keys)
 
     def est(kind: str) -> Column:
-        return F.approx_count_distinct(F.when(F.col("kind") == kind, F.col("value")), rsd)
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("kind") == kind, F.col("value")), lg_k))
 
     return vals.agg(est("city").cast("double").alias("cities"),
                     est("spec").cast("double").alias("specializations"),
