@@ -32,7 +32,7 @@ def _move_in(paths, landing, upto):
 
 
 def _rows(df, cols):
-    return sorted(norm(tuple(r)) for r in df.select(*cols).collect())
+    return sorted((norm(tuple(r)) for r in df.select(*cols).collect()), key=repr)
 
 
 def _resume_case(spark, root, name, run, batch_answer, cols):
