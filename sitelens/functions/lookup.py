@@ -29,7 +29,7 @@ def load_rules(rules: DataFrame, key: str, value: str, order: str = "ord",
                max_rules: int = MAX_RULES) -> list[tuple[str, str]]:
     """Read a small ordered rule table as (key, value) pairs, earliest first.
 
-    The table is a fixed reference list; its size is checked before anything
+    The table is a fixed lookup list; its size is checked before anything
     is brought to the driver.
     """
     head = rules.select(order, key, value).orderBy(order).limit(max_rules + 1).collect()

@@ -34,7 +34,7 @@ MAX_BROADCAST_GAZETTEER = 100_000
 
 
 def _maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a reference table only after checking it is small."""
+    """Broadcast a lookup table only after checking it is small."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
