@@ -71,15 +71,41 @@ def switch_visibility_matrix(counts: DataFrame) -> DataFrame:
     return agg.select(F.inline(rows))
 
 
+# Candidate columns for each marker field, corrected ones first: a merged
+# correction table, a cleaned site table and a raw site table all work.
+DISPLAY_CANDIDATES = {
+    "id": ("facility_id", "id"),
+    "name": ("Nombre_Correcto", "facility_name", "name"),
+    "city": ("Ciudad", "address_city", "city"),
+    "address": ("Direccion", "address"),
+    "latitude": ("Latitud_Corregida", "latitude", "address_latitude"),
+    "longitude": ("Longitud_Corregida", "longitude", "address_longitude"),
+}
+
+
+def _first_of(df: DataFrame, field: str) -> Column:
+    present = [F.col(c) for c in DISPLAY_CANDIDATES[field] if c in df.columns]
+    if not present:
+        return F.lit(None)
+    return present[0] if len(present) == 1 else F.coalesce(*present)
+
+
 def marker_display_fields(facilities: DataFrame) -> DataFrame:
-    """The text and point a marker shows: ``N/A`` for missing text, null points kept null."""
+    """The text and point a marker shows: ``N/A`` for missing text, null points kept null.
+
+    Columns are chosen when the plan is built from those the table has,
+    corrected ones first; non-numeric points read as null.
+    """
+    def point(field: str) -> Column:
+        return nan_to_null(_first_of(facilities, field).cast("string").try_cast("double"))
+
     return facilities.select(
-        F.col("id").cast("string").alias("id"),
-        F.coalesce("name", F.lit(NA)).alias("name"),
-        F.coalesce("address_city", F.lit(NA)).alias("city"),
-        F.coalesce("address", F.lit(NA)).alias("address"),
-        nan_to_null("address_latitude").alias("latitude"),
-        nan_to_null("address_longitude").alias("longitude"))
+        _first_of(facilities, "id").cast("string").alias("id"),
+        F.coalesce(_first_of(facilities, "name").cast("string"), F.lit(NA)).alias("name"),
+        F.coalesce(_first_of(facilities, "city").cast("string"), F.lit(NA)).alias("city"),
+        F.coalesce(_first_of(facilities, "address").cast("string"), F.lit(NA)).alias("address"),
+        point("latitude").alias("latitude"),
+        point("longitude").alias("longitude"))
 
 
 def has_point() -> Column:

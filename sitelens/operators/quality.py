@@ -248,14 +248,36 @@ def repair_text_columns(df: DataFrame, exclude: tuple[str, ...] = IDENTIFIER_COL
     return df.withColumns(targets) if targets else df
 
 
+NAME_CANDIDATES = ("facility_name", "name", "Name", "public_name")
+
+
+def first_present_name(df: DataFrame, candidates: tuple[str, ...] = NAME_CANDIDATES) -> Column:
+    """The first non-null of the name columns that exist; empty text counts as no name."""
+    present = [F.col(c) for c in candidates if c in df.columns]
+    if not present:
+        return F.lit(None).cast("string")
+    return F.nullif(F.coalesce(*present), F.lit(""))
+
+
+def drop_missing_coordinates(df: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """Drop rows whose latitude or longitude is null or NaN."""
+    return df.where(nan_to_null(lat).isNotNull() & nan_to_null(lon).isNotNull())
+
+
+def filter_bounding_box(df: DataFrame, box: Box = SPAIN, lat: str = "latitude",
+                        lon: str = "longitude") -> DataFrame:
+    """Keep rows whose point lies inside ``box`` (inclusive)."""
+    return df.where(box.contains(F.col(lat), F.col(lon)))
+
+
 def clean_sites(facilities: DataFrame, sheet: DataFrame, box: Box = SPAIN) -> DataFrame:
     """Standardised, repaired, overridden sites with a point status, before filtering.
 
     Adds ``_status``: ``no_coordinates``, ``outside_box`` or ``kept``.
     """
     std = ensure_coordinate_columns(resolve_column_aliases(normalize_column_names(facilities)))
-    repaired = repair_text_columns(std)
-    over = apply_overrides(repaired, sheet, name="facility_name", lat="latitude", lon="longitude")
+    repaired = repair_text_columns(std).withColumn("_match_name", first_present_name(std))
+    over = apply_overrides(repaired, sheet, name="_match_name", lat="latitude", lon="longitude")
     lat, lon = F.col("latitude"), F.col("longitude")
     status = (F.when(lat.isNull() | lon.isNull(), F.lit("no_coordinates"))
               .when(~box.contains(lat, lon), F.lit("outside_box"))
