@@ -95,16 +95,25 @@ def facility_activity_counts(facilities: DataFrame, shifts: DataFrame, offers: D
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("total", "enf", "tcae", "offers")])
 
 
-def nest_shifts(shifts: DataFrame, as_of: str = AS_OF) -> DataFrame:
+def nest_shifts(shifts: DataFrame, as_of: str = AS_OF, page_width: int | None = None) -> DataFrame:
     """Per site key, its open shifts as a list ordered by shift id.
 
     Times are shown in Madrid time from the raw texts. The whole list of a key
     is one output row, so its size is bounded by the busiest site's open
     shifts; the counts-only form is ``facility_activity_counts``.
+
+    With ``page_width`` the lists are split into pages of shift-id ranges
+    (``page = id div page_width``): one row per (key, page), pages in id order,
+    so a very busy site's list is built by many tasks and no row grows past a
+    page. Reading the pages in order gives the same list.
     """
-    nested = _shift_elements(shifts, as_of).groupBy("key").agg(
-        F.array_sort(F.collect_list("shift")).alias("shifts"))
-    return nested.select("key", _drop_sort_id("shifts"))
+    elements = _shift_elements(shifts, as_of)
+    keys = ["key"]
+    if page_width:
+        elements = elements.withColumn("page", F.floor(F.col("shift.sort_id") / page_width).cast("bigint"))
+        keys.append("page")
+    nested = elements.groupBy(*keys).agg(F.array_sort(F.collect_list("shift")).alias("shifts"))
+    return nested.select(*keys, _drop_sort_id("shifts"))
 
 
 def _drop_sort_id(c: str):

@@ -3,9 +3,10 @@
 Distinct queries are spread over ``partitions`` tasks and each task calls the
 provider through ``mapInPandas``, pausing between requests; the overall rate
 is therefore ``partitions / pause_seconds`` requests per second, which is how
-a provider quota is honoured. Answers are written to a responses table as
-soon as a provider pass finishes, and only that saved copy is parsed, so a
-downstream failure or re-run never repeats a call. Each provider is asked
+a provider quota is honoured. Answers are written to a responses table in
+fixed hash chunks, each committed before the next is fetched, and only the
+saved copy is parsed: a downstream failure never repeats a call, and a
+restarted run skips the chunks already committed. Each provider is asked
 only for the queries earlier providers missed.
 
 The transport is injected: a callable ``(url, params, headers, timeout) ->
@@ -92,22 +93,42 @@ def _fetcher(provider: Provider, transport: Transport, pause_seconds: float):
     return fetch
 
 
+def _committed(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def fetch_responses(queries: DataFrame, provider: Provider, transport: Transport,
                     out_path: str, partitions: int, pause_seconds: float,
-                    id_base: int = 0) -> DataFrame:
-    """Ask ``provider`` for each distinct query once; write and return the responses."""
+                    id_base: int = 0, chunks: int = 16) -> DataFrame:
+    """Ask ``provider`` for each distinct query once; write and return the responses.
+
+    Queries are split into ``chunks`` fixed hash buckets, each fetched and
+    committed as its own folder before the next starts. A run restarted on the
+    same ``out_path`` skips committed buckets, so a stop costs at most one
+    bucket's calls; a lost executor repeats only its own task's calls.
+    """
+    spark = queries.sparkSession
+    bucket = F.pmod(F.xxhash64("query"), F.lit(chunks))
     numbered = queries.select(
         (F.lit(id_base) + F.xxhash64("query").bitwiseAND(F.lit(0x7FFFFFFFFFFF))).alias("request_id"),
-        "query")
-    fetched = numbered.repartition(partitions, "query").mapInPandas(
-        _fetcher(provider, transport, pause_seconds), RESPONSE_SCHEMA)
-    fetched.write.mode("overwrite").parquet(out_path)
-    return queries.sparkSession.read.parquet(out_path)
+        "query", bucket.alias("_bucket"))
+    for i in range(chunks):
+        path = f"{out_path}/chunk={i}"
+        if _committed(spark, path):
+            continue
+        (numbered.where(F.col("_bucket") == i).drop("_bucket")
+         .repartition(partitions, "query")
+         .mapInPandas(_fetcher(provider, transport, pause_seconds), RESPONSE_SCHEMA)
+         .write.mode("overwrite").parquet(path))
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(out_path).drop("chunk")
 
 
 def geocode_batch(worklist: DataFrame, gazetteer: DataFrame, providers: list[Provider],
                   transport: Transport, out_dir: str, partitions: int = 8,
-                  pause_seconds: float = 0.1, country: str = "Spain") -> tuple[DataFrame, DataFrame]:
+                  pause_seconds: float = 0.1, country: str = "Spain",
+                  chunks: int = 16) -> tuple[DataFrame, DataFrame]:
     """Geocode the worklist live: providers in order, then the city lookups.
 
     Returns (corrections, rejects) shaped as ``geocode.geocode_cascade``.
@@ -116,7 +137,7 @@ def geocode_batch(worklist: DataFrame, gazetteer: DataFrame, providers: list[Pro
     saved = None
     for i, provider in enumerate(providers):
         got = fetch_responses(pending, provider, transport, f"{out_dir}/responses/{provider.name}",
-                              partitions, pause_seconds, id_base=i << 48)
+                              partitions, pause_seconds, id_base=i << 48, chunks=chunks)
         saved = got if saved is None else saved.unionByName(got)
         hits = G.latest_hits(G.parsed_responses(got)).select("query")
         pending = pending.join(hits, "query", "left_anti")

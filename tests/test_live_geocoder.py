@@ -68,3 +68,31 @@ def test_batch_without_providers_runs_local_tiers(spark, sf01):
     tiers = {r.tier for r in hits.select("tier").distinct().collect()}
     assert tiers <= {"city_exact", "city_partial"} and "city_exact" in tiers
     assert hits.count() + rejects.count() == worklist.count()
+
+
+def test_restart_skips_committed_chunks(spark, sf01):
+    t = TableSet(spark, sf01)
+    worklist = quality.geocode_worklist(t.facility_raw, t.coord_override)
+    queries = live_geocoder.G.with_query(worklist).select("query").distinct()
+    out = os.path.join(tempfile.mkdtemp(prefix="geocode-resume-"), "google")
+    provider = live_geocoder.google("made-up-key")
+    first = live_geocoder.fetch_responses(queries, provider, fake_transport, out, 2, 0.0, chunks=4)
+    stamps = {r.query: r.requested_at for r in first.collect()}
+
+    def failing(url, params, headers, timeout):
+        raise AssertionError("a committed chunk was fetched again")
+
+    again = live_geocoder.fetch_responses(queries, provider, failing, out, 2, 0.0, chunks=4)
+    assert {r.query: r.requested_at for r in again.collect()} == stamps
+    assert len(stamps) == queries.count()
+
+
+def test_paged_shift_lists_concatenate_to_the_whole_list(spark, odd):
+    from sitelens.operators import activity
+
+    shifts = spark.read.parquet(os.path.join(odd, "shift_feed.parquet"))
+    whole = {r.key: r.shifts for r in activity.nest_shifts(shifts).collect()}
+    pages = {}
+    for r in activity.nest_shifts(shifts, page_width=5000).orderBy("key", "page").collect():
+        pages.setdefault(r.key, []).extend(r.shifts)
+    assert pages == whole
