@@ -41,6 +41,25 @@ def _maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 # --- provider responses -------------------------------------------------------------------
 
+def _google_hit(v: Column) -> Column:
+    lat_v = J.get(v, "$.results[0].geometry.location.lat")
+    lng_v = J.get(v, "$.results[0].geometry.location.lng")
+    hit = ((F.col("http_status") == 200) & J.is_object(v)
+           & (J.text(v, "$.status") == "OK")
+           & J.is_number(lat_v) & J.is_number(lng_v))
+    return F.coalesce(hit, F.lit(False))
+
+
+def _nominatim_first(v: Column) -> Column:
+    return F.when(J.is_array(v), J.get(v, "$[0]"))
+
+
+def _nominatim_hit(v: Column) -> Column:
+    first = _nominatim_first(v)
+    numeric = J.text(first, "$.lat").rlike(J.DECIMAL_TEXT) & J.text(first, "$.lon").rlike(J.DECIMAL_TEXT)
+    return F.coalesce((F.col("http_status") == 200) & numeric, F.lit(False))
+
+
 def parse_google(responses: DataFrame) -> DataFrame:
     """Google responses -> hits with the first result's point and formatted address.
 
@@ -51,10 +70,7 @@ def parse_google(responses: DataFrame) -> DataFrame:
     v = J.parse("body")
     lat_v = J.get(v, "$.results[0].geometry.location.lat")
     lng_v = J.get(v, "$.results[0].geometry.location.lng")
-    hit = ((F.col("http_status") == 200) & J.is_object(v)
-           & (J.text(v, "$.status") == "OK")
-           & J.is_number(lat_v) & J.is_number(lng_v))
-    hit = F.coalesce(hit, F.lit(False))
+    hit = _google_hit(v)
     return responses.where(F.col("provider") == GOOGLE).select(
         "request_id", "query", hit.alias("hit"),
         F.when(hit, F.try_variant_get(lat_v, "$", "double")).alias("latitude"),
@@ -70,10 +86,9 @@ def parse_nominatim(responses: DataFrame) -> DataFrame:
     are strings or numbers reading as decimal numbers.
     """
     v = J.parse("body")
-    first = F.when(J.is_array(v), J.get(v, "$[0]"))
+    first = _nominatim_first(v)
     lat_t, lon_t = J.text(first, "$.lat"), J.text(first, "$.lon")
-    numeric = lat_t.rlike(J.DECIMAL_TEXT) & lon_t.rlike(J.DECIMAL_TEXT)
-    hit = F.coalesce((F.col("http_status") == 200) & numeric, F.lit(False))
+    hit = _nominatim_hit(v)
     return responses.where(F.col("provider") == NOMINATIM).select(
         "request_id", "query", hit.alias("hit"),
         F.when(hit, F.trim(lat_t).cast("double")).alias("latitude"),
@@ -104,14 +119,15 @@ def latest_hits(parsed: DataFrame, by: tuple[str, ...] = ("query",)) -> DataFram
 
 def provider_outcomes(responses: DataFrame) -> DataFrame:
     """Requests and distinct queries per (provider, outcome): hit, miss, error, no_answer."""
-    parsed = parsed_responses(responses).select("request_id", "hit")
-    outcome = (F.when(F.col("hit"), F.lit("hit"))
+    v = J.parse("body")
+    hit = (F.when(F.col("provider") == GOOGLE, _google_hit(v))
+           .when(F.col("provider") == NOMINATIM, _nominatim_hit(v))
+           .otherwise(F.lit(False)))
+    outcome = (F.when(hit, F.lit("hit"))
                .when(F.col("http_status").isNull(), F.lit("no_answer"))
                .when(F.col("http_status") != 200, F.lit("error"))
                .otherwise(F.lit("miss")))
-    return (responses.join(parsed, "request_id", "left")
-            .withColumn("hit", F.coalesce("hit", F.lit(False)))
-            .groupBy("provider", outcome.alias("outcome"))
+    return (responses.groupBy("provider", outcome.alias("outcome"))
             .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("query").alias("queries")))
 
 
@@ -144,9 +160,15 @@ def gazetteer_points(gazetteer: DataFrame) -> DataFrame:
             .select(F.col("city").alias("g_city"), "g.ord", "g.latitude", "g.longitude"))
 
 
-def city_lookup_exact(sites: DataFrame, gazetteer: DataFrame, city: str = "city") -> DataFrame:
+def checked_points(gazetteer: DataFrame) -> DataFrame:
+    """Gazetteer points, marked for broadcast once their size is checked."""
+    return _maybe_broadcast(gazetteer_points(gazetteer), MAX_BROADCAST_GAZETTEER)
+
+
+def city_lookup_exact(sites: DataFrame, gazetteer: DataFrame, city: str = "city",
+                      points: DataFrame | None = None) -> DataFrame:
     """Sites whose lower-cased city is exactly a gazetteer city; no trimming or folding."""
-    points = _maybe_broadcast(gazetteer_points(gazetteer), MAX_BROADCAST_GAZETTEER)
+    points = checked_points(gazetteer) if points is None else points
     return (sites.where(F.col(city).isNotNull() & (F.col(city) != ""))
             .join(points, F.lower(F.col(city)) == F.col("g_city"), "inner")
             .select("id", F.col(city).alias("city"), "latitude", "longitude", "g_city"))
@@ -162,7 +184,7 @@ def partial_city_matches(cities: DataFrame, gazetteer: DataFrame,
     gazetteer points that were already reduced and size-checked.
     """
     if points is None:
-        points = _maybe_broadcast(gazetteer_points(gazetteer), MAX_BROADCAST_GAZETTEER)
+        points = checked_points(gazetteer)
     cond = (F.instr(F.col("c"), F.col("g_city")) > 0) | (F.instr(F.col("g_city"), F.col("c")) > 0)
     best = F.struct("ord", "g_city", "latitude", "longitude")
     return (cities.join(points, cond, "inner")
@@ -170,12 +192,13 @@ def partial_city_matches(cities: DataFrame, gazetteer: DataFrame,
             .select("c", F.col("m.g_city").alias("matched"), "m.latitude", "m.longitude"))
 
 
-def city_lookup_partial(sites: DataFrame, gazetteer: DataFrame, city: str = "city") -> DataFrame:
+def city_lookup_partial(sites: DataFrame, gazetteer: DataFrame, city: str = "city",
+                        points: DataFrame | None = None) -> DataFrame:
     """Sites the exact lookup misses, matched by substring either way; first ord wins."""
-    named = sites.where(F.col(city).isNotNull() & (F.col(city) != ""))
-    misses = named.join(city_lookup_exact(named, gazetteer, city).select("id"), "id", "left_anti")
-    misses = misses.withColumn("c", F.lower(F.col(city)))
-    matches = partial_city_matches(misses.select("c").distinct(), gazetteer)
+    points = checked_points(gazetteer) if points is None else points
+    named = sites.where(F.col(city).isNotNull() & (F.col(city) != "")).withColumn("c", F.lower(F.col(city)))
+    misses = named.join(points.select(F.col("g_city").alias("c")), "c", "left_anti")
+    matches = partial_city_matches(misses.select("c").distinct(), gazetteer, points)
     return misses.join(matches, "c", "inner").select(
         "id", F.col(city).alias("city"), "matched", "latitude", "longitude")
 
@@ -197,7 +220,7 @@ def geocode_cascade(worklist: DataFrame, responses: DataFrame | None, gazetteer:
     local tiers still run.
     """
     rows = with_query(worklist, country)
-    points = _maybe_broadcast(gazetteer_points(gazetteer), MAX_BROADCAST_GAZETTEER)
+    points = checked_points(gazetteer)
     tiers: list[tuple[str, str]] = []
     missed = F.lit(True)
     if responses is not None:
