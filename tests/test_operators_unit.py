@@ -131,7 +131,7 @@ def test_switch_matrix_has_sixteen_rows_with_no_sites(spark):
 
 
 def _gazetteer(spark):
-    # Made-up gazetteer; 'mad' is listed twice and the earlier line wins.
+    # Made-up gazetteer; 'madrid' is listed twice and the earlier line wins.
     return spark.createDataFrame([(1, "madrid", 40.4, -3.7), (2, "palma", 39.6, 2.7),
                                   (3, "las palmas", 28.1, -15.4), (4, "hospitalet", 41.4, 2.1),
                                   (5, "madrid", 0.0, 0.0)], schemas.CITY_GAZETTEER)
@@ -181,3 +181,16 @@ def test_cascade_takes_the_first_tier_and_merge_keeps_manual_first(spark):
     assert merged["A"].facility_id == 9
     assert merged["B"].source == "nominatim"
     assert len(merged) == 3
+
+
+def test_corrected_and_worklist_partition_the_sites(spark, odd):
+    import os
+
+    fac = spark.read.parquet(os.path.join(odd, "facility_raw.parquet"))
+    sh = spark.read.parquet(os.path.join(odd, "coord_override.parquet"))
+    done = {r.id for r in quality.already_corrected(fac, sh).collect()}
+    todo = {r.id for r in quality.geocode_worklist(fac, sh).collect()}
+    assert done.isdisjoint(todo) and done | todo == {r.id for r in fac.collect()}
+    summary = quality.coordinate_quality_summary(fac, sh).first()
+    assert summary.total == sum(summary[c] for c in quality.CLASSES) == fac.count()
+    assert summary.corrected == len(done)
