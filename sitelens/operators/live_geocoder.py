@@ -128,13 +128,18 @@ def fetch_responses(queries: DataFrame, provider: Provider, transport: Transport
 def geocode_batch(worklist: DataFrame, gazetteer: DataFrame, providers: list[Provider],
                   transport: Transport, out_dir: str, partitions: int = 8,
                   pause_seconds: float = 0.1, country: str = "Spain",
-                  chunks: int = 16) -> tuple[DataFrame, DataFrame]:
+                  chunks: int = 16, prior: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Geocode the worklist live: providers in order, then the city lookups.
 
+    ``prior`` holds responses saved by earlier runs: queries they answered are
+    not asked again (the owed queries are those of ``geocode.geocode_resume``),
+    and the cascade reads the prior and the new responses together.
     Returns (corrections, rejects) shaped as ``geocode.geocode_cascade``.
     """
     pending = G.with_query(worklist, country).select("query").distinct()
-    saved = None
+    saved = prior
+    if prior is not None:
+        pending = pending.join(G.answered_queries(prior), "query", "left_anti")
     for i, provider in enumerate(providers):
         got = fetch_responses(pending, provider, transport, f"{out_dir}/responses/{provider.name}",
                               partitions, pause_seconds, id_base=i << 48, chunks=chunks)

@@ -96,3 +96,16 @@ def test_paged_shift_lists_concatenate_to_the_whole_list(spark, odd):
     for r in activity.nest_shifts(shifts, page_width=5000).orderBy("key", "page").collect():
         pages.setdefault(r.key, []).extend(r.shifts)
     assert pages == whole
+
+
+def test_prior_answers_are_not_asked_again(spark, sf01):
+    t = TableSet(spark, sf01)
+    worklist = quality.geocode_worklist(t.facility_raw, t.coord_override)
+    prior = t.geocode_response
+    out = tempfile.mkdtemp(prefix="geocode-prior-")
+    hits, _ = live_geocoder.geocode_batch(worklist, t.city_gazetteer, [live_geocoder.google("made-up-key")],
+                                          fake_transport, out, partitions=2, pause_seconds=0.0, prior=prior)
+    asked = {r.query for r in spark.read.parquet(os.path.join(out, "responses", "google")).collect()}
+    answered = {r.query for r in live_geocoder.G.answered_queries(prior).collect()}
+    assert asked and asked.isdisjoint(answered)
+    assert hits.count() > 0
