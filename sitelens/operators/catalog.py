@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.functions import json as J
+from sitelens.functions import variant_json as J
 
 CARD_QUERY = "card_query_json"
 CARD_LIST = "card_list"

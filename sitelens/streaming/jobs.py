@@ -11,32 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sitelens import schemas
-from sitelens.functions import json as J
-from sitelens.functions.keys import activity_key
+from sitelens.functions import variant_json as J
 from sitelens.operators import activity, catalog, geocode
 from sitelens.streaming.changelog import current_state, read_landing, run_until_caught_up
 
-SHIFT_STATE = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "key", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "total", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "enf", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "tcae", "type": "long", "nullable": True, "metadata": {}}]})
-
-CARD_STATE = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "card_id", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "fetch_id", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "fetched_at", "type": "timestamp", "nullable": True, "metadata": {}},
-    {"name": "records", "type": "long", "nullable": True, "metadata": {}}]})
-
-HIT_STATE = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "query", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "provider", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "latitude", "type": "double", "nullable": True, "metadata": {}},
-    {"name": "longitude", "type": "double", "nullable": True, "metadata": {}},
-    {"name": "requested_at", "type": "timestamp", "nullable": True, "metadata": {}}]})
+SHIFT_STATE = schemas.flat_schema("key STRING, total BIGINT, enf BIGINT, tcae BIGINT")
+CARD_STATE = schemas.flat_schema("card_id BIGINT, fetch_id BIGINT, fetched_at TIMESTAMP, records BIGINT")
+HIT_STATE = schemas.flat_schema(
+    "query STRING, provider STRING, latitude DOUBLE, longitude DOUBLE, requested_at TIMESTAMP")
 
 
 # --- open shifts per site -----------------------------------------------------------------

@@ -5,7 +5,6 @@ import os
 import random
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from sitelens.functions.keys import clean_id
 from sitelens.functions.lookup import brand_tag, specialization_colour
