@@ -128,6 +128,18 @@ def decode_rows_cols(fetches: DataFrame) -> DataFrame:
             .select("fetch_id", cols.alias("columns"), rows.alias("rows")))
 
 
+def records_to_table(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Decoded record fields (``fetch_id, pos, key, value``) -> one row per record.
+
+    Columns are the union of keys, as text. Passing ``columns`` fixes the
+    output schema and skips the pass that finds the distinct keys (Spark
+    bounds that pass by ``spark.sql.pivotMaxValues``).
+    """
+    grouped = records.groupBy("fetch_id", "pos")
+    pivoted = grouped.pivot("key", columns) if columns is not None else grouped.pivot("key")
+    return pivoted.agg(F.first("value"))
+
+
 def card_fetch_latest(fetches: DataFrame) -> DataFrame:
     """Per saved query: fetches, failures, last fetch time, and the latest usable fetch.
 

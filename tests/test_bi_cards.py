@@ -39,3 +39,14 @@ def test_cards_are_fetched_in_parallel_and_decoded(spark):
     assert rc.columns == ["ID"] and rc.rows == [["7"], ["8"]]
     latest = {r.card_id: r for r in catalog.card_fetch_latest(landed).collect()}
     assert latest[14].failures == 1 and latest[14].usable_fetch_id is None
+
+
+def test_records_become_a_wide_table(spark):
+    # Made-up decoded fields of two records with different keys.
+    fields = spark.createDataFrame(
+        [(1, 0, "id", "7"), (1, 0, "name", "A"), (1, 1, "id", "8"), (1, 1, "city", None)],
+        "fetch_id long, pos int, key string, value string")
+    wide = catalog.records_to_table(fields).orderBy("pos").collect()
+    assert [(r.id, r.name, r.city) for r in wide] == [("7", "A", None), ("8", None, None)]
+    fixed = catalog.records_to_table(fields, ["id", "zip"])
+    assert fixed.columns == ["fetch_id", "pos", "id", "zip"]
