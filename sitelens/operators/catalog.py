@@ -128,6 +128,22 @@ def decode_rows_cols(fetches: DataFrame) -> DataFrame:
             .select("fetch_id", cols.alias("columns"), rows.alias("rows")))
 
 
+def rows_cols_to_fields(decoded: DataFrame) -> DataFrame:
+    """``decode_rows_cols`` output -> (fetch_id, pos, key, value), keys being column names."""
+    cells = decoded.select("fetch_id", "columns", F.posexplode("rows").alias("pos", "row"))
+    pairs = F.transform(F.sequence(F.lit(0), F.size("columns") - 1),
+                        lambda i: F.struct(F.element_at("columns", i + 1).alias("key"),
+                                           F.try_element_at("row", i + 1).alias("value")))
+    return (cells.where(F.size("columns") > 0)
+            .select("fetch_id", F.col("pos").cast("int").alias("pos"), F.explode(pairs).alias("kv"))
+            .select("fetch_id", "pos", "kv.key", "kv.value"))
+
+
+def card_fields(fetches: DataFrame) -> DataFrame:
+    """Every usable card body, either form, as (fetch_id, pos, key, value) field rows."""
+    return decode_records(fetches).unionByName(rows_cols_to_fields(decode_rows_cols(fetches)))
+
+
 def records_to_table(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Decoded record fields (``fetch_id, pos, key, value``) -> one row per record.
 

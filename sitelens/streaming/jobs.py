@@ -64,18 +64,8 @@ def _decoded_writer(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         bodies = batch.select("card_id", "fetch_id", F.lit(catalog.CARD_QUERY).alias("endpoint"),
                               F.lit(200).alias("http_status"), "body")
-        records = catalog.decode_records(bodies).join(
-            bodies.select("fetch_id", "card_id"), "fetch_id")
-        v = J.parse("body")
-        rows_cols = bodies.where(~J.is_array(v))
-        decoded_rc = catalog.decode_rows_cols(rows_cols).join(bodies.select("fetch_id", "card_id"), "fetch_id")
-        cells = decoded_rc.select("card_id", "fetch_id", F.posexplode("rows").alias("pos", "row"), "columns")
-        rc_fields = cells.select("card_id", "fetch_id", F.col("pos").cast("int").alias("pos"),
-                                 F.explode(F.arrays_zip(F.col("columns").alias("key"),
-                                                        F.col("row").alias("value"))).alias("kv"))
-        rc_rows = rc_fields.select("card_id", "fetch_id", "pos", F.col("kv.key").alias("key"),
-                                   F.col("kv.value").alias("value"))
-        (records.select("card_id", "fetch_id", "pos", "key", "value").unionByName(rc_rows)
+        fields = catalog.card_fields(bodies).join(bodies.select("fetch_id", "card_id"), "fetch_id")
+        (fields.select("card_id", "fetch_id", "pos", "key", "value")
          .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").parquet(f"{out_dir}/decoded/batch_id={batch_id}"))
     return write

@@ -50,3 +50,38 @@ def test_records_become_a_wide_table(spark):
     assert [(r.id, r.name, r.city) for r in wide] == [("7", "A", None), ("8", None, None)]
     fixed = catalog.records_to_table(fields, ["id", "zip"])
     assert fixed.columns == ["fetch_id", "pos", "id", "zip"]
+
+
+def test_snapshot_lands_from_cards(spark):
+    from sitelens.plans.ingest_jobs import land_from_cards
+
+    # Made-up cards: sites as records, shifts as rows and columns, offers failing.
+    api = _api_folder({
+        21: '[{"id": 1, "name": "Clínica A", "address_latitude": 40.5, "address_longitude": -3.5},'
+            ' {"id": 2, "name": "B", "total_review": "n/a"}]',
+        22: '{"data": {"cols": [{"display_name": "Facility ID"}, {"display_name": "ID"},'
+            ' {"display_name": "Start Time UTC"}, {"display_name": "Status"},'
+            ' {"display_name": "External Visible"}, {"display_name": "Category"}],'
+            ' "rows": [["1", 10, "2026-01-01T08:00:00Z", "PUBLISHED", true, "ENF"],'
+            ' ["1", 11, "2024-01-01T08:00:00Z", "PUBLISHED", true, "ENF"]]}}',
+    })
+    out = os.path.join(tempfile.mkdtemp(prefix="cards-ingest-"), "run")
+    counts = land_from_cards(spark, f"file://{api}", {"facilities": 21, "shifts": 22, "offers": 23}, out)
+    assert counts == {"raw_facilities": 2, "raw_shifts": 2, "raw_offers": 0,
+                      "available_shifts": 1, "available_offers": 0}
+    sites = {r.id: r for r in spark.read.parquet(os.path.join(out, "raw_facilities")).collect()}
+    assert sites[1].address_latitude == 40.5 and sites[2].total_review is None
+    shifts = spark.read.parquet(os.path.join(out, "available_shifts")).collect()
+    assert [(s.facility_id, s.id, s.category) for s in shifts] == [("1", 10, "ENF")]
+
+
+def test_snapshot_from_cards_needs_the_facility_card(spark):
+    import pytest
+
+    from sitelens.plans.ingest_jobs import land_from_cards
+
+    api = _api_folder({22: "[]"})
+    out = os.path.join(tempfile.mkdtemp(prefix="cards-ingest-"), "run")
+    with pytest.raises(RuntimeError):
+        land_from_cards(spark, f"file://{api}", {"facilities": 21, "shifts": 22}, out)
+    assert not os.path.exists(os.path.join(out, "raw_facilities"))
