@@ -18,12 +18,6 @@ AS_OF = "2025-07-01T00:00:00Z"
 NURSE = "ENF"
 ASSISTANT = "TCAE"
 
-AVAILABLE_SHIFT_COLUMNS = [
-    "facility_id", "id", "start_time_utc", "finish_time_utc", "specialization",
-    "specialization_display_text", "category", "capacity", "facility_name",
-]
-
-
 def _as_of(as_of: str):
     return parse_utc(F.lit(as_of))
 

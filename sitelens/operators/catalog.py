@@ -56,10 +56,6 @@ def _rows_cols(v: Column) -> Column:
             & J.is_array(J.get(data, "$.cols")) & J.is_array(J.get(data, "$.rows")))
 
 
-def with_parsed(fetches: DataFrame) -> DataFrame:
-    return fetches.withColumn("v", J.parse("body"))
-
-
 def usable_fetch(v: Column) -> Column:
     """A card fetch is usable with HTTP 200 and a record list or a rows-and-columns object."""
     return F.coalesce((F.col("http_status") == 200) & (J.is_array(v) | _rows_cols(v)), F.lit(False))

@@ -205,23 +205,27 @@ def city_lookup_partial(sites: DataFrame, gazetteer: DataFrame, city: str = "cit
 
 # --- cascade ------------------------------------------------------------------------------
 
-def geocode_cascade(worklist: DataFrame, responses: DataFrame | None, gazetteer: DataFrame,
-                    providers: tuple[str, ...] = (GOOGLE, NOMINATIM),
-                    country: str = "Spain") -> tuple[DataFrame, DataFrame]:
-    """Geocode each worklist site by the first tier that hits.
-
-    ``worklist`` has ``id, name, address, city``. Returns (corrections,
-    rejects): one correction-shaped row per site with a hit, and the sites
-    every tier missed. Each tier only sees the previous tiers' misses: the
-    equi-lookups (one row per query text or city) are chained left joins
-    whose condition includes "no hit so far", so sites flow through once with
-    no anti-join chain, and the substring tier runs on the distinct city texts
-    of the remaining misses only. With no responses (no remote provider) the
-    local tiers still run.
+CORRECTION_FIELDS = ["site_id", "Nombre_Original", "Nombre_Correcto", "Ciudad", "Tipo", "Direccion",
+                     "Latitud_Corregida", "Longitud_Corregida", "Fuente_Problema", "tier"]
+REJECT_FIELDS = ["id", "name", "address", "city", "query"]
+
+
+def geocode_outcomes(worklist: DataFrame, responses: DataFrame | None, gazetteer: DataFrame,
+                     providers: tuple[str, ...] = (GOOGLE, NOMINATIM),
+                     country: str = "Spain") -> DataFrame:
+    """Every worklist site with the tier that geocoded it (null when all missed).
+
+    ``worklist`` has ``id, name, address, city``. Each tier only sees the
+    previous tiers' misses: the equi-lookups (one row per query text or city)
+    are chained left joins whose condition includes "no hit so far", so sites
+    flow through once with no anti-join chain, and the substring tier runs on
+    the distinct city texts of the remaining misses only. With no responses
+    (no remote provider) the local tiers still run. Rows carry both the
+    correction-shaped fields and the reject fields.
     """
     rows = with_query(worklist, country)
     points = checked_points(gazetteer)
-    tiers: list[tuple[str, str]] = []
+    place_of: dict[str, str] = {}
     missed = F.lit(True)
     if responses is not None:
         parsed = parsed_responses(responses)
@@ -230,7 +234,7 @@ def geocode_cascade(worklist: DataFrame, responses: DataFrame | None, gazetteer:
                 F.col("query").alias(f"{provider}_query"), F.col("latitude").alias(f"{provider}_lat"),
                 F.col("longitude").alias(f"{provider}_lon"), F.col("place").alias(f"{provider}_place"))
             rows = rows.join(hits, missed & (F.col("query") == F.col(f"{provider}_query")), "left")
-            tiers.append((provider, f"{provider}_place"))
+            place_of[provider] = f"{provider}_place"
             missed = missed & F.col(f"{provider}_query").isNull()
     exact = points.select(F.col("g_city").alias("city_exact_query"),
                           F.col("latitude").alias("city_exact_lat"),
@@ -244,30 +248,43 @@ def geocode_cascade(worklist: DataFrame, responses: DataFrame | None, gazetteer:
     partial = partial_city_matches(remaining, gazetteer, points).select(
         F.col("c").alias("city_partial_query"), F.col("latitude").alias("city_partial_lat"),
         F.col("longitude").alias("city_partial_lon"))
-    rows = rows.join(partial, F.col("_missed") & (F.lower(F.col("city")) == F.col("city_partial_query")), "left")
-    tiers += [("city_exact", "city"), ("city_partial", "city")]
+    rows = rows.join(partial, F.col("_missed") & (F.lower(F.col("city")) == F.col("city_partial_query")),
+                     "left")
+    place_of.update(city_exact="city", city_partial="city")
+
     tier = F.lit(None).cast("string")
-    for name, _ in reversed(tiers):
+    for name in reversed(list(place_of)):
         tier = F.when(F.col(f"{name}_query").isNotNull(), F.lit(name)).otherwise(tier)
     rows = rows.withColumn("tier", tier)
 
-    def pick(suffix_or_place: str, place: bool = False) -> Column:
-        out = F.lit(None).cast("string" if place else "double")
-        for name, place_col in reversed(tiers):
-            val = F.col(place_col) if place else F.col(f"{name}_{suffix_or_place}")
-            out = F.when(F.col("tier") == name, val).otherwise(out)
+    def by_tier(column_of) -> Column:
+        out = F.lit(None)
+        for name in reversed(list(place_of)):
+            out = F.when(F.col("tier") == name, column_of(name)).otherwise(out)
         return out
 
-    prefix = F.lit(None).cast("string")
-    for name, _ in tiers:
-        prefix = F.when(F.col("tier") == name, F.lit(PROVENANCE[name])).otherwise(prefix)
-    hits = rows.where(F.col("tier").isNotNull()).select(
+    provenance = F.concat(by_tier(lambda name: F.lit(PROVENANCE[name])),
+                          F.coalesce(by_tier(lambda name: F.col(place_of[name])), F.lit("")))
+    return rows.select(
         F.col("id").alias("site_id"),
         F.col("name").alias("Nombre_Original"), F.col("name").alias("Nombre_Correcto"),
         F.col("city").alias("Ciudad"), F.lit(UNDETERMINED).alias("Tipo"),
         F.col("address").alias("Direccion"),
-        pick("lat").alias("Latitud_Corregida"), pick("lon").alias("Longitud_Corregida"),
-        F.concat(prefix, F.coalesce(pick("", place=True), F.lit(""))).alias("Fuente_Problema"),
-        "tier")
-    rejects = rows.where(F.col("tier").isNull()).select("id", "name", "address", "city", "query")
+        by_tier(lambda name: F.col(f"{name}_lat")).cast("double").alias("Latitud_Corregida"),
+        by_tier(lambda name: F.col(f"{name}_lon")).cast("double").alias("Longitud_Corregida"),
+        provenance.alias("Fuente_Problema"), "tier",
+        "id", "name", "address", "city", "query")
+
+
+def split_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(corrections for sites some tier geocoded, rejects every tier missed)."""
+    hits = outcomes.where(F.col("tier").isNotNull()).select(*CORRECTION_FIELDS)
+    rejects = outcomes.where(F.col("tier").isNull()).select(*REJECT_FIELDS)
     return hits, rejects
+
+
+def geocode_cascade(worklist: DataFrame, responses: DataFrame | None, gazetteer: DataFrame,
+                    providers: tuple[str, ...] = (GOOGLE, NOMINATIM),
+                    country: str = "Spain") -> tuple[DataFrame, DataFrame]:
+    """Geocode each worklist site by the first tier that hits: (corrections, rejects)."""
+    return split_outcomes(geocode_outcomes(worklist, responses, gazetteer, providers, country))

@@ -71,8 +71,11 @@ def run_build_corrections(t: TableSet, out_dir: str) -> dict[str, str]:
     """
     spark = t.spark
     paths = {k: f"{out_dir}/{k}" for k in
-             ("geocoded", "rejects", "merged", "merged_sheet", "outcomes", "report")}
-    geocoded, rejects = cascade(t)
+             ("cascade", "geocoded", "rejects", "merged", "merged_sheet", "outcomes", "report")}
+    worklist = quality.geocode_worklist(t.facility_raw, t.coord_override)
+    geocode.geocode_outcomes(worklist, t.geocode_response, t.city_gazetteer).write.mode(
+        "overwrite").parquet(paths["cascade"])
+    geocoded, rejects = geocode.split_outcomes(spark.read.parquet(paths["cascade"]))
     geocoded.write.mode("overwrite").parquet(paths["geocoded"])
     rejects.write.mode("overwrite").parquet(paths["rejects"])
     geocoded = spark.read.parquet(paths["geocoded"])
