@@ -177,28 +177,42 @@ def sheet_coordinate_check(sheet: DataFrame, box: Box = SPAIN) -> DataFrame:
     return sheet.select("sheet_row", "Nombre_Original", point_class(lat, lon, box).alias("class"))
 
 
-def colocated_groups(facilities: DataFrame) -> DataFrame:
-    """Exact points shared by two or more sites, with their ids ascending.
-
-    The id list is one row per point; partial aggregation builds it map-side,
-    but a point shared by very many sites still yields one long list.
+def _groups_with_ids(rows: DataFrame, keys: list[str], extra: list[Column],
+                     page_width: int | None) -> DataFrame:
+    """Groups of two or more rows with their ids ascending.
+
+    Without ``page_width`` each group is one row holding every id. With it,
+    ids are split into id-range pages (``page = id div page_width``), one row
+    per (group, page): a group as large as a third of the table is then
+    built by many tasks and no row outgrows a page. Group-level counts are
+    aggregated separately (partially, map-side) and joined to the pages.
     """
+    if not page_width:
+        return (rows.groupBy(*keys)
+                .agg(F.count(F.lit(1)).alias("sites"), *extra, F.array_sort(F.collect_list("id")).alias("ids"))
+                .where(F.col("sites") >= 2))
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("sites"), *extra).where(F.col("sites") >= 2)
+    paged = (rows.withColumn("page", F.floor(F.col("id") / page_width).cast("bigint"))
+             .groupBy(*keys, "page").agg(F.array_sort(F.collect_list("id")).alias("ids")))
+    return counts.join(paged, keys)
+
+
+def colocated_groups(facilities: DataFrame, page_width: int | None = None) -> DataFrame:
+    """Exact points shared by two or more sites, with their ids ascending."""
     lat, lon = nan_to_null("address_latitude"), nan_to_null("address_longitude")
     pts = facilities.select(lat.alias("latitude"), lon.alias("longitude"), "id").where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    return (pts.groupBy("latitude", "longitude")
-            .agg(F.count(F.lit(1)).alias("sites"), F.array_sort(F.collect_list("id")).alias("ids"))
-            .where(F.col("sites") >= 2))
+    out = _groups_with_ids(pts, ["latitude", "longitude"], [], page_width)
+    return out.select("latitude", "longitude", "sites", *(["page"] if page_width else []), "ids")
 
 
-def duplicate_name_audit(facilities: DataFrame) -> DataFrame:
+def duplicate_name_audit(facilities: DataFrame, page_width: int | None = None) -> DataFrame:
     """Site names that collide once case and white space are folded."""
-    return (facilities.where(F.col("name").isNotNull())
-            .groupBy(fold_name("name").alias("folded_name"))
-            .agg(F.count(F.lit(1)).alias("sites"),
-                 F.count_distinct("name").alias("spellings"),
-                 F.array_sort(F.collect_list("id")).alias("ids"))
-            .where(F.col("sites") >= 2))
+    named = facilities.where(F.col("name").isNotNull()).select(
+        fold_name("name").alias("folded_name"), "name", "id")
+    out = _groups_with_ids(named, ["folded_name"], [F.count_distinct("name").alias("spellings")],
+                           page_width)
+    return out.select("folded_name", "sites", "spellings", *(["page"] if page_width else []), "ids")
 
 
 # --- site table standardisation ----------------------------------------------------------

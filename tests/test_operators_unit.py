@@ -194,3 +194,17 @@ def test_corrected_and_worklist_partition_the_sites(spark, odd):
     summary = quality.coordinate_quality_summary(fac, sh).first()
     assert summary.total == sum(summary[c] for c in quality.CLASSES) == fac.count()
     assert summary.corrected == len(done)
+
+
+def test_paged_id_lists_cover_each_group(spark, odd):
+    import os
+
+    fac = spark.read.parquet(os.path.join(odd, "facility_raw.parquet"))
+    for audit, key in ((quality.colocated_groups, ("latitude", "longitude")),
+                       (quality.duplicate_name_audit, ("folded_name",))):
+        whole = {tuple(r[k] for k in key): (r.sites, r.ids) for r in audit(fac).collect()}
+        paged = {}
+        for r in audit(fac, page_width=50).orderBy(*key, "page").collect():
+            k = tuple(r[c] for c in key)
+            paged.setdefault(k, (r.sites, []))[1].extend(r.ids)
+        assert paged == whole
