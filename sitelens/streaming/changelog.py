@@ -53,15 +53,61 @@ def run_until_caught_up(updates: DataFrame, out_dir: str, checkpoint: str,
         raise query.exception()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    return spark.read.parquet(path) if _exists(spark, path) else None
+
+
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[DataFrame | None, int]:
+    snaps = _read_or_none(spark, f"{out_dir}/snapshots")
+    if snaps is None:
+        return None, -1
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
 def current_state(spark: SparkSession, out_dir: str, keys: list[str], schema: StructType) -> DataFrame:
-    """The newest row per key across the change log (empty before the first batch)."""
-    path = f"{out_dir}/changes"
-    try:
-        log = spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
+    """The newest row per key: the latest snapshot, updated by the batches logged after it.
+
+    Batches already folded into the snapshot are pruned by their ``batch_id``
+    partition, so reading stays proportional to the state plus recent batches.
+    """
     values = [f.name for f in schema.fields if f.name not in keys]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("s"))
+    snapshot, upto = _latest_snapshot(spark, out_dir)
+    log = _read_or_none(spark, f"{out_dir}/changes")
+    parts = []
+    if snapshot is not None:
+        parts.append(snapshot.select(*keys, *values, F.lit(upto).cast("bigint").alias("batch_id")))
+    if log is not None:
+        parts.append(log.where(F.col("batch_id") > upto).select(*keys, *values, "batch_id"))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("s"))
     return newest.select(*keys, *[F.col(f"s.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, out_dir: str, keys: list[str], schema: StructType,
+            every: int = 50) -> bool:
+    """Snapshot the current state once ``every`` batches have been logged since the last one.
+
+    The snapshot goes to ``snapshots/upto=N`` (N the newest folded batch); the
+    log itself is kept, and later reads skip the folded batches.
+    """
+    log = _read_or_none(spark, f"{out_dir}/changes")
+    if log is None:
+        return False
+    _, upto = _latest_snapshot(spark, out_dir)
+    newest = log.agg(F.max("batch_id")).first()[0]
+    if newest is None or newest - upto < every:
+        return False
+    state = current_state(spark, out_dir, keys, schema)
+    state.write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto={int(newest)}")
+    return True

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sitelens import schemas
 from sitelens.functions import variant_json as J
 from sitelens.operators import activity, catalog, geocode
-from sitelens.streaming.changelog import current_state, read_landing, run_until_caught_up
+from sitelens.streaming.changelog import compact, current_state, read_landing, run_until_caught_up
 
 SHIFT_STATE = schemas.flat_schema("key STRING, total BIGINT, enf BIGINT, tcae BIGINT")
 CARD_STATE = schemas.flat_schema("card_id BIGINT, fetch_id BIGINT, fetched_at TIMESTAMP, records BIGINT")
@@ -36,6 +36,7 @@ def shift_activity_stream(spark: SparkSession, folder: str, out_dir: str,
     """Bring the per-site open-shift counts up to date with every landed file."""
     stream = read_landing(spark, folder, pattern, schemas.SHIFT_FEED, files_per_batch)
     run_until_caught_up(shift_count_updates(stream, as_of), out_dir, f"{out_dir}/checkpoint")
+    compact(spark, out_dir, ["key"], SHIFT_STATE)
     return current_state(spark, out_dir, ["key"], SHIFT_STATE)
 
 
@@ -85,6 +86,7 @@ def card_response_stream(spark: SparkSession, folder: str, out_dir: str,
     stream = read_landing(spark, folder, pattern, schemas.CARD_RESPONSE, files_per_batch)
     run_until_caught_up(card_body_updates(stream), out_dir, f"{out_dir}/checkpoint",
                         extra=_decoded_writer(out_dir))
+    compact(spark, out_dir, ["card_id"], CARD_STATE)
     return current_state(spark, out_dir, ["card_id"], CARD_STATE)
 
 
@@ -103,4 +105,5 @@ def geocode_response_stream(spark: SparkSession, folder: str, out_dir: str,
                             files_per_batch: int | None = None) -> DataFrame:
     stream = read_landing(spark, folder, pattern, schemas.GEOCODE_RESPONSE, files_per_batch)
     run_until_caught_up(geocode_hit_updates(stream), out_dir, f"{out_dir}/checkpoint")
+    compact(spark, out_dir, ["query"], HIT_STATE)
     return current_state(spark, out_dir, ["query"], HIT_STATE)

@@ -85,3 +85,20 @@ def test_card_stream_resumes_and_writes_decoded_tables(spark, sf01):
     kept = {r.fetch_id for r in batch.collect()}
     assert {r.fetch_id for r in decoded.select("fetch_id").distinct().collect()} <= kept
     assert decoded.count() > 0
+
+
+def test_compacted_state_equals_the_full_log(spark, odd):
+    from sitelens.streaming.changelog import compact, current_state
+
+    shifts = spark.read.parquet(os.path.join(odd, "shift_feed.parquet"))
+    paths = _land_in_pieces(spark, shifts, "shift_feed", 6)
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-out-")
+    _move_in(paths, landing, 3)
+    jobs.shift_activity_stream(spark, landing, out, files_per_batch=1)
+    before = _rows(current_state(spark, out, ["key"], jobs.SHIFT_STATE), ["key", "total", "enf", "tcae"])
+    assert compact(spark, out, ["key"], jobs.SHIFT_STATE, every=1)
+    assert _rows(current_state(spark, out, ["key"], jobs.SHIFT_STATE), ["key", "total", "enf", "tcae"]) == before
+    _move_in(paths, landing, 6)
+    resumed = jobs.shift_activity_stream(spark, landing, out, files_per_batch=1)
+    batch = activity.shift_counts(activity.open_shift_filter(shifts))
+    assert _rows(resumed, ["key", "total", "enf", "tcae"]) == _rows(batch, ["key", "total", "enf", "tcae"])
