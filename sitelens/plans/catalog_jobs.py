@@ -29,31 +29,38 @@ def run_payload_profile(fetches: DataFrame, out_dir: str) -> dict[str, str]:
 
 
 def payload_shape_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Profile and route every landed body, writing rejects; return the profile."""
     paths = run_payload_profile(_fetches(spark, root), run_folder(spark, "payload_shape_profile"))
     return spark.read.parquet(paths["profile"]).drop("reason")
 
 
 def decode_json_records(spark: SparkSession, root: str) -> DataFrame:
+    """Record-list card bodies as one row per record field."""
     return catalog.decode_records(_fetches(spark, root))
 
 
 def decode_json_rows_cols(spark: SparkSession, root: str) -> DataFrame:
+    """Rows-and-columns card bodies as a header and text rows."""
     return catalog.decode_rows_cols(_fetches(spark, root))
 
 
 def card_fetch_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Per saved query, its fetch outcomes and latest usable fetch."""
     return catalog.card_fetch_latest(_fetches(spark, root))
 
 
 def catalog_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalog item flattened with defaults."""
     return catalog.catalog_flatten(_fetches(spark, root))
 
 
 def catalog_head(spark: SparkSession, root: str) -> DataFrame:
+    """The first twenty items of each catalog fetch."""
     return catalog.catalog_head(_fetches(spark, root))
 
 
 def catalog_keyword_search(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog items whose name suggests site or health data."""
     return catalog.catalog_keyword_search(_fetches(spark, root))
 
 
@@ -68,5 +75,6 @@ def run_catalog_discovery(fetches: DataFrame, out_dir: str) -> dict[str, str]:
 
 
 def catalog_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """The newest catalog's first twenty cards with relevance flags, also saved as CSV."""
     paths = run_catalog_discovery(_fetches(spark, root), run_folder(spark, "catalog_discovery"))
     return spark.read.parquet(paths["cards"])

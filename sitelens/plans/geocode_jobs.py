@@ -16,47 +16,57 @@ def _sites(t: TableSet) -> DataFrame:
 
 
 def geocode_parse_google(spark: SparkSession, root: str) -> DataFrame:
+    """Saved Google responses decoded into hits and misses."""
     return geocode.parse_google(TableSet(spark, root).geocode_response).drop("requested_at")
 
 
 def geocode_parse_nominatim(spark: SparkSession, root: str) -> DataFrame:
+    """Saved Nominatim responses decoded into hits and misses."""
     return geocode.parse_nominatim(TableSet(spark, root).geocode_response).drop("requested_at")
 
 
 def geocode_provider_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and distinct queries per provider and outcome."""
     return geocode.provider_outcomes(TableSet(spark, root).geocode_response)
 
 
 def compose_geocode_query(spark: SparkSession, root: str) -> DataFrame:
+    """The geocoder query text of each site."""
     return geocode.with_query(_sites(TableSet(spark, root))).select("id", "query")
 
 
 def city_lookup_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Sites whose lower-cased city is a gazetteer city, with its point."""
     t = TableSet(spark, root)
     return geocode.city_lookup_exact(_sites(t), t.city_gazetteer).drop("g_city")
 
 
 def city_lookup_partial(spark: SparkSession, root: str) -> DataFrame:
+    """Substring gazetteer matches for sites the exact lookup misses."""
     t = TableSet(spark, root)
     return geocode.city_lookup_partial(_sites(t), t.city_gazetteer)
 
 
 def geocode_resume(spark: SparkSession, root: str) -> DataFrame:
+    """Geocoder queries still owed after a stop."""
     t = TableSet(spark, root)
     worklist = quality.geocode_worklist(t.facility_raw, t.coord_override)
     return geocode.geocode_resume(worklist, t.geocode_response)
 
 
 def cascade(t: TableSet) -> tuple[DataFrame, DataFrame]:
+    """The cascade over the saved responses for the uncorrected sites of ``t``."""
     worklist = quality.geocode_worklist(t.facility_raw, t.coord_override)
     return geocode.geocode_cascade(worklist, t.geocode_response, t.city_gazetteer)
 
 
 def geocode_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Worklist sites geocoded by the first tier that hits, as corrections."""
     return cascade(TableSet(spark, root))[0]
 
 
 def merged_corrections(t: TableSet) -> DataFrame:
+    """The manual sheet merged with the cascade's corrections for ``t``."""
     return corrections.merge_corrections(t.coord_override, cascade(t)[0], t.facility_raw)
 
 
@@ -114,6 +124,7 @@ def merge_corrections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def geocode_run_counts(spark: SparkSession, root: str) -> DataFrame:
+    """One-row report of a correction build."""
     t = TableSet(spark, root)
     geocoded, _ = cascade(t)
     merged = corrections.merge_corrections(t.coord_override, geocoded, t.facility_raw)

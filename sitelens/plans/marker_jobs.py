@@ -24,80 +24,97 @@ def _counts(t: TableSet, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def marker_display_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The text and point each map marker shows."""
     return markers.marker_display_fields(TableSet(spark, root).facility_raw)
 
 
 def marker_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Sites visible with only-with-shifts on and the assistant category off."""
     return markers.marker_filter(_counts(TableSet(spark, root)), FILTERED_VIEW)
 
 
 def visible_count(spark: SparkSession, root: str) -> DataFrame:
+    """Markers with a point, and how many the filtered view shows."""
     counts = _counts(TableSet(spark, root), keep=("address_latitude", "address_longitude"))
     return markers.visible_count(counts, FILTERED_VIEW)
 
 
 def switch_visibility_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Visible sites under every setting of the four map switches."""
     return markers.switch_visibility_matrix(_counts(TableSet(spark, root)))
 
 
 def viewport_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """The map's initial extent around in-box points."""
     return markers.viewport_bounds(TableSet(spark, root).facility_raw)
 
 
 def filter_city_specialization(spark: SparkSession, root: str) -> DataFrame:
+    """Sites selected by the city and specialization multi-select filter."""
     return markers.filter_city_specialization(TableSet(spark, root).facility_raw,
                                               FILTER_CITIES, FILTER_SPECIALIZATIONS)
 
 
 def live_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Headline counts: sites, distinct cities, distinct specializations."""
     return markers.live_statistics(TableSet(spark, root).facility_raw)
 
 
 def approx_live_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Headline distinct counts from mergeable HLL sketches."""
     t = TableSet(spark, root)
     return markers.approx_live_statistics(t.facility_raw, t.shift_feed)
 
 
 def brand_activity_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Sites and activity per healthcare group logo."""
     t = TableSet(spark, root)
     rules = load_rules(t.brand_rule, "keyword", "logo")
     return markers.brand_activity_rollup(_counts(t, keep=("name",)), rules)
 
 
 def city_activity_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Sites and activity per resolved gazetteer city."""
     t = TableSet(spark, root)
     return markers.city_activity_rollup(_counts(t), markers.site_gazetteer_city(t.facility_raw,
                                                                                 t.city_gazetteer))
 
 
 def specialization_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Open shifts, places and sites per specialization label."""
     return markers.specialization_demand(TableSet(spark, root).shift_feed)
 
 
 def skill_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Published offers and sites per requested skill."""
     return markers.skill_demand(TableSet(spark, root).offer_feed)
 
 
 def approx_salary_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th percentile minimum salary per category and period."""
     return markers.approx_salary_quantiles(TableSet(spark, root).offer_feed)
 
 
 def approx_heavy_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Site keys holding a large share of open shifts."""
     return markers.heavy_sites(TableSet(spark, root).shift_feed)
 
 
 def split_skills(spark: SparkSession, root: str) -> DataFrame:
+    """Each offer's cleaned skill list."""
     offers = TableSet(spark, root).offer_feed
     return offers.select("id", split_list("skill").alias("skills"))
 
 
 def brand_tag_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Each site's brand logo."""
     t = TableSet(spark, root)
     rules = load_rules(t.brand_rule, "keyword", "logo")
     return t.facility_raw.select("id", brand_tag("name", rules).alias("logo"))
 
 
 def truncate_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Offer descriptions cut for the map popup."""
     offers = TableSet(spark, root).offer_feed
     return offers.select("id", truncate_text("job_description").alias("short"))
 

@@ -11,60 +11,72 @@ from sitelens.sources.tables import TableSet
 
 
 def already_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """Sites with a manual correction, matched by lower-cased name."""
     t = TableSet(spark, root)
     return quality.already_corrected(t.facility_raw, t.coord_override).select("id", "name")
 
 
 def geocode_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Sites to geocode: every site without a manual correction."""
     t = TableSet(spark, root)
     return quality.geocode_worklist(t.facility_raw, t.coord_override)
 
 
 def classify_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """One coordinate quality class per site."""
     t = TableSet(spark, root)
     return quality.classify_coordinates(t.facility_raw, t.coord_override).select("id", "class")
 
 
 def coordinate_problems(spark: SparkSession, root: str) -> DataFrame:
+    """Uncorrected sites with bad coordinates, with a reason."""
     t = TableSet(spark, root)
     return quality.coordinate_problems(t.facility_raw, t.coord_override)
 
 
 def coordinate_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One-row count of sites per coordinate class."""
     t = TableSet(spark, root)
     return quality.coordinate_quality_summary(t.facility_raw, t.coord_override)
 
 
 def correction_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected sites beside the first matching sheet line."""
     t = TableSet(spark, root)
     return quality.correction_audit(t.facility_raw, t.coord_override)
 
 
 def apply_coordinate_overrides(spark: SparkSession, root: str) -> DataFrame:
+    """Site points after exact-name manual overrides."""
     t = TableSet(spark, root)
     return quality.apply_overrides(t.facility_raw, t.coord_override).select(
         "id", "latitude", "longitude", "matched")
 
 
 def attach_facility_id(spark: SparkSession, root: str) -> DataFrame:
+    """Each sheet line with the site id of the same lower-cased name."""
     t = TableSet(spark, root)
     return quality.attach_facility_id(t.coord_override, t.facility_raw).select(
         "sheet_row", "Nombre_Original", "facility_id")
 
 
 def sheet_coordinate_check(spark: SparkSession, root: str) -> DataFrame:
+    """The sheet's own corrected points classed by the quality rules."""
     return quality.sheet_coordinate_check(TableSet(spark, root).coord_override)
 
 
 def colocated_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Points shared by two or more sites."""
     return quality.colocated_groups(TableSet(spark, root).facility_raw)
 
 
 def duplicate_name_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Site names that collide once case and white space are folded."""
     return quality.duplicate_name_audit(TableSet(spark, root).facility_raw)
 
 
 def repair_text_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The site table with every text column's mojibake repaired."""
     return quality.repair_text_columns(TableSet(spark, root).facility_raw)
 
 
@@ -75,6 +87,7 @@ def repair_mojibake_offers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Counts through site cleaning: initial, no point, outside the box, kept."""
     t = TableSet(spark, root)
     return quality.cleaning_funnel(quality.clean_sites(t.facility_raw, t.coord_override))
 
