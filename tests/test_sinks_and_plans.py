@@ -118,3 +118,25 @@ def test_results_do_not_depend_on_partitioning(spark, odd, name):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def _formatted(df):
+    jvm = df.sparkSession.sparkContext._jvm
+    return jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(
+        df._jdf.queryExecution(), "formatted")
+
+
+def test_activity_is_partially_aggregated_before_the_shuffle(spark, sf001):
+    text = _formatted(registry.QUERIES["facility_activity_counts"](spark, sf001))
+    assert "partial_count" in text
+    scans = text.split("Scan parquet")
+    shift_scan = [part for part in scans if "shift_feed.parquet" in part.split("\n\n")[0]][0]
+    assert ("ReadSchema: struct<facility_id:string,start_time_utc:string,category:string,"
+            "status:string,external_visible:boolean>") in shift_scan
+    assert "PushedFilters: [IsNotNull(status), EqualTo(status,PUBLISHED)]" in shift_scan
+
+
+def test_gazetteer_join_is_broadcast_after_its_size_check(spark, sf001):
+    plan = _plan(registry.QUERIES["city_lookup_exact"](spark, sf001))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert "SortMergeJoin" not in plan
