@@ -119,14 +119,18 @@ def truncate_descriptions(spark: SparkSession, root: str) -> DataFrame:
     return offers.select("id", truncate_text("job_description").alias("short"))
 
 
-def build_markers(t: TableSet) -> DataFrame:
-    """One nested marker per site: display fields, brand logo, counts, shift and offer lists.
-
-    The lists are built per key by aggregation and joined to the sites once,
-    beside the counts; no bounding box is applied.
+def build_markers(t: TableSet, sites: DataFrame | None = None) -> DataFrame:
+    """One nested marker per site row: display fields, brand logo, counts, shift and offer lists.
+
+    ``sites`` defaults to the raw site table; a merged correction table works
+    too (its corrected name, city, address and point are shown, and activity
+    joins on its attached ``facility_id``). The lists are built per key by
+    aggregation and joined to the sites once, beside the counts; no bounding
+    box is applied.
     """
     rules = load_rules(t.brand_rule, "keyword", "logo")
-    sites = markers.marker_display_fields(t.facility_raw).withColumn(
+    source = t.facility_raw if sites is None else sites
+    sites = markers.marker_display_fields(source).withColumn(
         "logo_path", brand_tag("name", rules))
     shifts = activity.shift_rollup(t.shift_feed).withColumnRenamed("key", "id")
     offers = activity.nest_offers(t.offer_feed).select(F.col("key").alias("id"), "offer_count",
@@ -144,11 +148,27 @@ def build_markers(t: TableSet) -> DataFrame:
         F.coalesce(F.col("offer_list"), empty_offers).alias("offers"))
 
 
-def facility_markers(spark: SparkSession, root: str) -> DataFrame:
-    """Build the markers, write them as JSON lines, and return them."""
-    out = run_folder(spark, "facility_markers")
-    built = build_markers(TableSet(spark, root))
+def _write_and_return(spark: SparkSession, built: DataFrame, job: str) -> DataFrame:
+    out = run_folder(spark, job)
     built.write.mode("overwrite").parquet(f"{out}/markers")
     result = spark.read.parquet(f"{out}/markers")
     write_markers(result, f"{out}/markers_json")
     return result
+
+
+def facility_markers(spark: SparkSession, root: str) -> DataFrame:
+    """Build one marker per site, write them as JSON lines, and return them."""
+    return _write_and_return(spark, build_markers(TableSet(spark, root)), "facility_markers")
+
+
+def correction_markers(spark: SparkSession, root: str) -> DataFrame:
+    """The published map: one marker per merged correction, with its site's activity.
+
+    The merged corrections (manual sheet first, then geocoded sites) are built
+    from the tables; corrections whose name matches no site keep a null id and
+    show zero activity.
+    """
+    from sitelens.plans.geocode_jobs import merged_corrections
+
+    t = TableSet(spark, root)
+    return _write_and_return(spark, build_markers(t, merged_corrections(t)), "correction_markers")

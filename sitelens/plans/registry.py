@@ -72,6 +72,7 @@ QUERIES = {
     "brand_tag": marker_jobs.brand_tag_sites,
     "truncate_text": marker_jobs.truncate_descriptions,
     "facility_markers": marker_jobs.facility_markers,
+    "correction_markers": marker_jobs.correction_markers,
     "shift_activity_stream": stream_jobs.shift_activity_stream,
     "card_response_stream": stream_jobs.card_response_stream,
     "geocode_response_stream": stream_jobs.geocode_response_stream,
