@@ -18,12 +18,15 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 # Settings the library relies on: UTC session time (the feeds are UTC), AQE for
-# runtime coalescing and skew splitting, and no UI server.
+# runtime coalescing and skew splitting, stream state kept in RocksDB (off the
+# JVM heap; the card stream holds each card's latest body), and no UI server.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
