@@ -71,8 +71,8 @@ s AS (
          category, capacity
   FROM shift_feed WHERE status = 'PUBLISHED' AND coalesce(external_visible, false) AND CASE WHEN regexp_matches(start_time_utc, '^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:\d{2})?$') THEN try_cast(CASE WHEN regexp_matches(start_time_utc, '(Z|[+-]\d{2}:\d{2})$') THEN start_time_utc ELSE start_time_utc || 'Z' END AS TIMESTAMPTZ) END > TIMESTAMPTZ '2025-07-01 00:00:00+00'),
 sa AS (
-  SELECT key, count(*)::BIGINT AS total, count_if(category = 'ENF')::BIGINT AS enf,
-         count_if(category = 'TCAE')::BIGINT AS tcae,
+  SELECT key, count(*)::BIGINT AS total, count(*) FILTER (WHERE category = 'ENF')::BIGINT AS enf,
+         count(*) FILTER (WHERE category = 'TCAE')::BIGINT AS tcae,
          list({'shift_id': shift_id, 'start_time': start_time, 'finish_time': finish_time, 'specialization': specialization, 'category': category, 'capacity': capacity} ORDER BY id, shift_id NULLS FIRST, start_time NULLS FIRST, finish_time NULLS FIRST, specialization NULLS FIRST, category NULLS FIRST, capacity NULLS FIRST) AS shifts
   FROM s WHERE key IS NOT NULL GROUP BY key),
 o AS (
