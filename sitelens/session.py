@@ -9,7 +9,6 @@ setting gets a fresh private folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,25 +45,26 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and stream checkpoints.
 
     Read from ``spark.checkpoint.dir``; falls back to the context's checkpoint
-    folder. A local session with neither gets a private folder, which is then
-    recorded in the session so later jobs reuse it.
+    folder. A local session with neither gets one private folder per
+    application, reused by later jobs of the same session.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at shared storage for this cluster")
-    root = tempfile.mkdtemp(prefix="sitelens-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return root
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="sitelens-")
+    return _LOCAL_ROOTS[app]
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
