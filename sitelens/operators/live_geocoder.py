@@ -134,7 +134,8 @@ def geocode_batch(worklist: DataFrame, gazetteer: DataFrame, providers: list[Pro
     ``prior`` holds responses saved by earlier runs: queries they answered are
     not asked again (the owed queries are those of ``geocode.geocode_resume``),
     and the cascade reads the prior and the new responses together.
-    Returns (corrections, rejects) shaped as ``geocode.geocode_cascade``.
+    Every site's outcome is written once under ``out_dir/outcomes``; returns
+    (corrections, rejects) read from it, shaped as ``geocode.geocode_cascade``.
     """
     pending = G.with_query(worklist, country).select("query").distinct()
     saved = prior
@@ -147,4 +148,7 @@ def geocode_batch(worklist: DataFrame, gazetteer: DataFrame, providers: list[Pro
         hits = G.latest_hits(G.parsed_responses(got)).select("query")
         pending = pending.join(hits, "query", "left_anti")
     names = tuple(p.name for p in providers)
-    return G.geocode_cascade(worklist, saved, gazetteer, providers=names, country=country)
+    spark = worklist.sparkSession
+    G.geocode_outcomes(worklist, saved, gazetteer, providers=names, country=country).write.mode(
+        "overwrite").parquet(f"{out_dir}/outcomes")
+    return G.split_outcomes(spark.read.parquet(f"{out_dir}/outcomes"))
