@@ -171,6 +171,33 @@ def attach_facility_id(sheet: DataFrame, facilities: DataFrame, name: str = "Nom
             .join(ids, "_id_key", "left").drop("_id_key"))
 
 
+def stale_corrections(sheet: DataFrame, facilities: DataFrame, box: Box = SPAIN) -> DataFrame:
+    """Sheet lines that may no longer be needed, so the hand-kept sheet does not drift.
+
+    A line matches the sites whose lower-cased name equals its lower-cased
+    original name. ``no_site``: it matches none (or has no name);
+    ``site_now_good``: every matched site's own point is now of class good;
+    ``needed``: some matched site still has a bad point. ``sites`` and
+    ``good_sites`` count the matched sites. Sites are reduced to one row per
+    name before the join, so a name shared by many sites costs one row.
+    """
+    lat, lon = nan_to_null("address_latitude"), nan_to_null("address_longitude")
+    per_name = (facilities.where(F.col("name").isNotNull())
+                .select(F.lower("name").alias("name_key"),
+                        (point_class(lat, lon, box) == "good").alias("good"))
+                .groupBy("name_key")
+                .agg(F.count(F.lit(1)).alias("sites"), F.count_if("good").alias("good_sites")))
+    joined = (sheet.select("sheet_row", "Nombre_Original", F.lower("Nombre_Original").alias("name_key"))
+              .join(per_name, "name_key", "left"))
+    sites = F.coalesce("sites", F.lit(0))
+    good = F.coalesce("good_sites", F.lit(0))
+    status = (F.when(sites == 0, F.lit("no_site"))
+              .when(good == sites, F.lit("site_now_good"))
+              .otherwise(F.lit("needed")))
+    return joined.select("sheet_row", "Nombre_Original", sites.cast("bigint").alias("sites"),
+                         good.cast("bigint").alias("good_sites"), status.alias("status"))
+
+
 def sheet_coordinate_check(sheet: DataFrame, box: Box = SPAIN) -> DataFrame:
     """The sheet's own corrected points classed by the point rules."""
     lat, lon = nan_to_null("Latitud_Corregida"), nan_to_null("Longitud_Corregida")

@@ -60,6 +60,12 @@ def attach_facility_id(spark: SparkSession, root: str) -> DataFrame:
         "sheet_row", "Nombre_Original", "facility_id")
 
 
+def stale_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Sheet lines whose sites now have good points or no longer exist."""
+    t = TableSet(spark, root)
+    return quality.stale_corrections(t.coord_override, t.facility_raw)
+
+
 def sheet_coordinate_check(spark: SparkSession, root: str) -> DataFrame:
     """The sheet's own corrected points classed by the quality rules."""
     return quality.sheet_coordinate_check(TableSet(spark, root).coord_override)

@@ -28,6 +28,7 @@ QUERIES = {
     "apply_coordinate_overrides": quality_jobs.apply_coordinate_overrides,
     "attach_facility_id": quality_jobs.attach_facility_id,
     "sheet_coordinate_check": quality_jobs.sheet_coordinate_check,
+    "stale_corrections": quality_jobs.stale_corrections,
     "colocated_groups": quality_jobs.colocated_groups,
     "duplicate_name_audit": quality_jobs.duplicate_name_audit,
     "repair_text_columns": quality_jobs.repair_text_columns,

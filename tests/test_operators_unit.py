@@ -208,3 +208,13 @@ def test_paged_id_lists_cover_each_group(spark, odd):
             k = tuple(r[c] for c in key)
             paged.setdefault(k, (r.sites, []))[1].extend(r.ids)
         assert paged == whole
+
+
+def test_stale_corrections(spark):
+    fac = facilities(spark, [(1, "Good Site", "x", 40.0, -3.0), (2, "Bad Site", "x", 0.0, 0.0),
+                             (3, "Mixed", "x", 40.0, -3.0), (4, "MIXED", "x", None, -3.0)])
+    sh = sheet(spark, [(1, "good site", 40.0, -3.0), (2, "Bad Site", 40.0, -3.0), (3, "mixed", 40.0, -3.0),
+                       (4, "Gone", 40.0, -3.0), (5, None, 40.0, -3.0)])
+    got = {r.sheet_row: (r.sites, r.good_sites, r.status) for r in quality.stale_corrections(sh, fac).collect()}
+    assert got == {1: (1, 1, "site_now_good"), 2: (1, 0, "needed"), 3: (2, 1, "needed"),
+                   4: (0, 0, "no_site"), 5: (0, 0, "no_site")}
