@@ -58,3 +58,27 @@ def format_local_time(c: Column | str, zone: str = DISPLAY_ZONE) -> Column:
     c = _col(c)
     return F.when(c.isNull(), F.lit("N/A")).otherwise(
         F.coalesce(local_display(parse_utc(c), zone), c))
+
+
+# Start-date phrases that mean "as soon as possible" (compared lower-cased and trimmed).
+IMMEDIATE_PHRASES = ["incorporación inmediata"]
+
+
+def parse_start_date(c: Column | str) -> Column:
+    """An offer's start text as a date: ``YYYY-MM-DD`` or ``DD/MM/YYYY``; else null.
+
+    Each row is parsed on its own and impossible dates are null.
+    """
+    c = _col(c)
+    return (F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
+            .when(c.rlike(r"^\d{2}/\d{2}/\d{4}\z"), F.try_to_date(c, "dd/MM/yyyy")))
+
+
+def start_date_kind(c: Column | str) -> Column:
+    """``date``, ``immediate``, ``missing`` (null or blank) or ``unknown`` text."""
+    c = _col(c)
+    phrase = F.lower(F.trim(c))
+    return (F.when(parse_start_date(c).isNotNull(), F.lit("date"))
+            .when(phrase.isin(IMMEDIATE_PHRASES), F.lit("immediate"))
+            .when(c.isNull() | (F.trim(c) == ""), F.lit("missing"))
+            .otherwise(F.lit("unknown")))

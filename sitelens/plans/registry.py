@@ -19,6 +19,7 @@ QUERIES = {
     "parse_utc": activity_jobs.parse_utc_values,
     "format_local_time": activity_jobs.format_local_time_values,
     "specialization_color": activity_jobs.specialization_colour_values,
+    "offer_start_dates": activity_jobs.offer_start_dates,
     "already_corrected": quality_jobs.already_corrected,
     "geocode_worklist": quality_jobs.geocode_worklist,
     "classify_coordinates": quality_jobs.classify_coordinates,

@@ -145,3 +145,15 @@ def test_repair_text_columns_against_pandas(spark, odd):
         if want[c].dtype == object and c != "id":
             want[c] = want[c].map(python_repair)
     pd.testing.assert_frame_equal(got, want)
+
+
+def test_offer_start_dates(spark):
+    from sitelens.functions.time import parse_start_date, start_date_kind
+
+    values = ["2026-05-22", "22/05/2026", "2025-02-31", "31/02/2025", "1/1/2024", " Incorporación inmediata ",
+              "INCORPORACIÓN INMEDIATA", "pronto", "", None]
+    rows = _one_col(spark, values).select(parse_start_date("s").alias("d"), start_date_kind("s").alias("k")).collect()
+    assert [r.d for r in rows[:2]] == [dt.date(2026, 5, 22), dt.date(2026, 5, 22)]
+    assert all(r.d is None for r in rows[2:])
+    assert [r.k for r in rows] == ["date", "date", "unknown", "unknown", "unknown", "immediate", "immediate",
+                                   "unknown", "missing", "missing"]
