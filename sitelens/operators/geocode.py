@@ -218,8 +218,8 @@ def geocode_outcomes(worklist: DataFrame, responses: DataFrame | None, gazetteer
     ``worklist`` has ``id, name, address, city``. Each tier only sees the
     previous tiers' misses: the equi-lookups (one row per query text or city)
     are chained left joins whose condition includes "no hit so far", so sites
-    flow through once with no anti-join chain, and the substring tier runs on
-    the distinct city texts of the remaining misses only. With no responses
+    flow through once with no anti-join chain; the substring tier's table is
+    matched once per distinct city text of the worklist. With no responses
     (no remote provider) the local tiers still run. Rows carry both the
     correction-shaped fields and the reject fields.
     """
@@ -242,14 +242,15 @@ def geocode_outcomes(worklist: DataFrame, responses: DataFrame | None, gazetteer
     rows = rows.join(exact, missed & (F.col("city") != "")
                      & (F.lower(F.col("city")) == F.col("city_exact_query")), "left")
     missed = missed & F.col("city_exact_query").isNull()
-    rows = rows.withColumn("_missed", missed)
-    remaining = rows.where("_missed").select(F.lower("city").alias("c")).where(
-        F.col("c").isNotNull() & (F.col("c") != "")).distinct()
-    partial = partial_city_matches(remaining, gazetteer, points).select(
+    # The substring tier's lookup table: distinct city texts of the worklist that
+    # are not gazetteer cities, matched once each; the join applies it to misses only.
+    cities = (worklist.select(F.lower("city").alias("c"))
+              .where(F.col("c").isNotNull() & (F.col("c") != "")).distinct()
+              .join(points.select(F.col("g_city").alias("c")), "c", "left_anti"))
+    partial = partial_city_matches(cities, gazetteer, points).select(
         F.col("c").alias("city_partial_query"), F.col("latitude").alias("city_partial_lat"),
         F.col("longitude").alias("city_partial_lon"))
-    rows = rows.join(partial, F.col("_missed") & (F.lower(F.col("city")) == F.col("city_partial_query")),
-                     "left")
+    rows = rows.join(partial, missed & (F.lower(F.col("city")) == F.col("city_partial_query")), "left")
     place_of.update(city_exact="city", city_partial="city")
 
     tier = F.lit(None).cast("string")
