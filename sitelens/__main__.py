@@ -23,7 +23,9 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     if args.command == "list":
-        print("\n".join(sorted(QUERIES)))
+        for name in sorted(QUERIES):
+            doc = (QUERIES[name].__doc__ or "").strip().splitlines()
+            print(f"{name:30} {doc[0] if doc else ''}")
         return
     spark = build_session(args.master)
     QUERIES[args.query](spark, args.tables).write.mode("overwrite").parquet(args.output)
