@@ -20,3 +20,10 @@ def test_cli_lists_and_runs_a_job(spark, sf001):
     written = spark.read.parquet(out)
     assert written.columns == ["id", "total", "enf", "tcae", "offers"]
     assert written.count() == spark.read.parquet(os.path.join(sf001, "facility_raw.parquet")).count()
+
+
+def test_every_job_describes_itself():
+    from sitelens.plans.registry import QUERIES
+
+    undocumented = [name for name, job in QUERIES.items() if not (job.__doc__ or "").strip()]
+    assert not undocumented
