@@ -95,6 +95,21 @@ def land_from_cards(spark: SparkSession, url: str, cards: dict[str, int], out_di
     return ingest_tables(tables["facilities"], tables["shifts"], tables["offers"], out_dir, as_of)
 
 
+def card_landing_report(fetched: DataFrame, cards: dict[str, int]) -> DataFrame:
+    """Per requested dataset: its card, fetches, failures and the fetch it was decoded from.
+
+    ``landed`` is false for a card with no usable fetch, whose dataset lands
+    empty; this is how a failed optional card is reported rather than hidden.
+    """
+    spark = fetched.sparkSession
+    wanted = spark.createDataFrame(list(cards.items()), "dataset string, card_id bigint")
+    latest = catalog.card_fetch_latest(fetched)
+    return (wanted.join(latest, "card_id", "left")
+            .select("dataset", "card_id", F.coalesce("fetches", F.lit(0)).alias("fetches"),
+                    F.coalesce("failures", F.lit(0)).alias("failures"), "usable_fetch_id",
+                    F.col("usable_fetch_id").isNotNull().alias("landed")))
+
+
 def ingest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Run the ingest into a fresh folder; report rows per written dataset."""
     counts = run_ingest(spark, root, run_folder(spark, "ingest_snapshot"))

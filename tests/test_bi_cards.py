@@ -85,3 +85,15 @@ def test_snapshot_from_cards_needs_the_facility_card(spark):
     with pytest.raises(RuntimeError):
         land_from_cards(spark, f"file://{api}", {"facilities": 21, "shifts": 22}, out)
     assert not os.path.exists(os.path.join(out, "raw_facilities"))
+
+
+def test_card_landing_report_flags_failed_cards(spark):
+    from sitelens.plans.ingest_jobs import card_landing_report
+
+    # Made-up API folder with one good card; card 32 has no answer.
+    api = _api_folder({31: '[{"id": 1}]'})
+    out = os.path.join(tempfile.mkdtemp(prefix="bi-landing-"), "cards")
+    landed = land_cards(spark, f"file://{api}", [31, 32], out)
+    report = {r.dataset: r for r in card_landing_report(landed, {"facilities": 31, "offers": 32}).collect()}
+    assert report["facilities"].landed and report["facilities"].fetches == 1
+    assert not report["offers"].landed and report["offers"].failures == 1
