@@ -1,10 +1,10 @@
 """Exact n-gram Jaccard join over a token-group matrix.
 
-A document is the set of its shingles (runs of five words). Documents that are
-surely alike are put into groups, and the matrix holds each group's shingles
-once, whatever the number of its members. A document is compared with a group
-first: the number of shingles that it shares with the whole group bounds what
-it can share with any member. Only groups that pass are opened.
+A document is the set of its shingles (runs of five words). Similar documents
+are put into groups, and the matrix holds each group's shingles once, whatever
+the number of its members. A document is compared with a group first: the
+number of shingles that it shares with the whole group bounds what it can share
+with any member. Only groups that pass are opened.
 
 Not all shingles are needed for that. In any fixed order of all shingles, two
 sets of similarity t or more share some of their first shingles: of the first
@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ PERCENT = 80
 SAMPLED = 16
 COMMON = 4
 MOST_COMMON = 500_000
+SMALL_GROUP = 8
+BLOCK = 1000
 
 
 def shingles(hashes: np.ndarray, width: int = WIDTH) -> np.ndarray:
@@ -113,24 +116,77 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .filter(100 * F.col("_shared") >= PERCENT * (total - F.col("_shared"))).select("a", "b"))
 
 
-def _links_to_heads(entries: DataFrame, sets: DataFrame) -> DataFrame:
-    """Link each set to the one that heads most of its shingles, if they are alike: this makes the groups."""
-    heads = entries.groupBy("key").agg(F.min("node").alias("head"))
-    tried = (entries.join(heads, "key").filter("node != head").groupBy("node", "n", "head")
-             .agg(F.count(F.lit(1)).alias("shared")).filter(_enough(F.col("shared"), F.col("n")))
-             .groupBy("node").agg(F.max_by("head", F.struct("shared", "head")).alias("head")))
-    return staged(_linked(tried.select(F.col("node").alias("a"), F.col("head").alias("b")), sets), "links")
+def _heads(entries: DataFrame) -> DataFrame:
+    """(a, b): each set and the head it shares most with. A shingle's head is the holder with the fewest own shingles."""
+    heads = entries.groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("head"))
+    return staged(entries.join(heads, "key").filter("node != head").groupBy("node", "n", "head")
+                  .agg(F.count(F.lit(1)).alias("shared")).filter(_enough(F.col("shared"), F.col("n")))
+                  .groupBy("node").agg(F.max_by("head", F.struct("shared", "head")).alias("b"))
+                  .withColumnRenamed("node", "a"), "heads")
 
 
-def _links_between(grouped: DataFrame, sets: DataFrame) -> DataFrame:
-    """All links between sets of different groups."""
-    matrix = grouped.select("key", F.col("group").alias("other")).distinct()
-    opened = (grouped.join(matrix, "key").filter(F.col("group") < F.col("other"))
-              .groupBy("node", "n", "other").agg(F.count(F.lit(1)).alias("shared"))
-              .filter(_enough(F.col("shared"), F.col("n"))))
-    members = grouped.select(F.col("group").alias("other"), F.col("node").alias("b"), F.col("n").alias("m")).distinct()
-    pairs = opened.join(members, "other").filter(_sizes_allow(F.col("n"), F.col("m")))
-    return staged(_linked(pairs.select(F.col("node").alias("a"), "b"), sets), "links")
+def _hits(entries: DataFrame, places: DataFrame) -> DataFrame:
+    """(node, group): the groups in which a set may have links that aren't known yet.
+
+    In its own group, only sets outside the largest linked part need to look.
+    """
+    placed = entries.join(places.select("node", "group"), "node")
+    matrix = placed.select("key", F.col("group").alias("other")).distinct()
+    others = (placed.join(matrix, "key").filter(F.col("group") < F.col("other")).groupBy("node", "n", "other")
+              .agg(F.count(F.lit(1)).alias("shared")).filter(_enough(F.col("shared"), F.col("n"))))
+    largest = (places.groupBy("group", "linked").agg(F.count(F.lit(1)).alias("_n"))
+               .groupBy("group").agg(F.max_by("linked", F.struct("_n", "linked")).alias("_largest")))
+    own = places.join(largest, "group").filter("linked != _largest")
+    return others.select("node", F.col("other").alias("group")).unionByName(own.select("node", "group"))
+
+
+def links_in_block(members: list[np.ndarray], parts: np.ndarray, query: np.ndarray, part: int,
+                   index: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Members linked to ``query``, one for each linked part other than its own.
+
+    ``index`` has the members' shingles, sorted, and whose each is.
+    """
+    keys, owners = index
+    first, last = np.searchsorted(keys, query, "left"), np.searchsorted(keys, query, "right")
+    n = last - first
+    at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+    shared = np.bincount(owners[at], minlength=len(members))
+    sizes = np.fromiter(map(len, members), np.int64, len(members))
+    found = np.flatnonzero((100 * shared >= PERCENT * (sizes + len(query) - shared)) & (parts != part))
+    return found[np.unique(parts[found], return_index=True)[1]]
+
+
+def _search_block(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+    links = []
+    if len(held) and len(asked):
+        members, parts, nodes = list(held["shingles"]), held["linked"].to_numpy(), held["node"].to_numpy()
+        keys, owners = np.concatenate(members), np.repeat(np.arange(len(members)), [len(m) for m in members])
+        order = np.argsort(keys, kind="stable")
+        index = keys[order], owners[order]
+        for node, part, query in zip(asked["_node"], asked["_linked"], asked["_shingles"]):
+            links += [(node, nodes[i]) for i in links_in_block(members, parts, query, part, index)]
+    return pd.DataFrame(np.array(links, np.int64).reshape(-1, 2), columns=["a", "b"])
+
+
+def _open(hits: DataFrame, places: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between each set and the groups it hit. Large groups are searched in blocks of members."""
+    sizes = places.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+    hits = staged(hits.join(sizes, "group").join(places.select("node", "n", "linked"), "node"), "hits")
+    members = places.select("group", F.col("node").alias("b"), F.col("n").alias("m"), F.col("linked").alias("_linked"))
+    pairs = (hits.filter(F.col("size") <= SMALL_GROUP).join(members, "group")
+             .filter((F.col("linked") != F.col("_linked")) & _sizes_allow(F.col("n"), F.col("m"))))
+    few = _linked(pairs.select(F.col("node").alias("a"), "b"), sets)
+
+    blocks = F.floor(F.col("size") / BLOCK).cast("int")
+    large = hits.filter(F.col("size") > SMALL_GROUP)
+    held = (places.join(large.select("group", "size").distinct(), "group").join(sets, "node")
+            .withColumn("block", F.pmod(F.xxhash64("node"), blocks + 1).cast("int")))
+    asked = large.withColumn("block", F.explode(F.sequence(F.lit(0), blocks))).join(sets, "node")
+    columns = ["group", "block", "node", "linked", "shingles"]
+    asked = asked.select(*[F.col(c).alias(f"_{c}") for c in columns])
+    many = (held.select(columns).groupBy("group", "block").cogroup(asked.groupBy("_group", "_block"))
+            .applyInPandas(_search_block, "a long, b long"))
+    return staged(few.unionByName(many), "links")
 
 
 def similar_components(docs: DataFrame) -> DataFrame:
@@ -150,17 +206,22 @@ def similar_components(docs: DataFrame) -> DataFrame:
     entries = distinct.select("node", "n", F.explode("shingles").alias("key"))
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("key")
     entries = staged(entries.join(shared, "key"), "shared_shingles")
-    hopeful = (entries.groupBy("node", "n").agg(F.count(F.lit(1)).alias("shared"))
-               .filter(_enough(F.col("shared"), F.col("n"))).select("node"))
+    hopeful = (entries.groupBy("node", "n").agg(F.count(F.lit(1)).alias("_shared"))
+               .filter(_enough(F.col("_shared"), F.col("n")))
+               .select("node", (F.col("_shared") / F.col("n")).alias("weight")))
+    entries = staged(entries.join(hopeful, "node"), "matrix")
     shown_by = members.join(hopeful, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     sets = staged(_sets(docs.join(shown_by.select("doc_id").distinct(), "doc_id"), True)
                   .select("node", "shingles").dropDuplicates(["node"]), "shingle_sets")
 
-    links = _links_to_heads(entries, sets)
-    groups = components(links)
-    grouped = staged(entries.join(groups, "node", "left").select(
-        "key", "node", "n", F.coalesce("component", "node").alias("group")), "matrix")
-    links = links.unionByName(_links_between(grouped, sets))
+    heads = _heads(entries)
+    links = staged(_linked(heads, sets), "links")
+    places = (entries.select("node", "n").distinct()
+              .join(components(heads).withColumnRenamed("component", "group"), "node", "left")
+              .join(components(links).withColumnRenamed("component", "linked"), "node", "left"))
+    places = staged(places.select("node", "n", F.coalesce("group", "node").alias("group"),
+                                  F.coalesce("linked", "node").alias("linked")), "groups")
+    links = links.unionByName(_open(_hits(entries, places), places, sets))
 
     nodes = (members.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("_first"))
              .join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
