@@ -19,6 +19,9 @@ from sitelens.llm.storage import staged
 from sitelens.llm.words import SPACE, word_count
 
 
+MOST_BROADCAST_SOURCES = 100_000
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
                    most_repeats: float = 2.0) -> DataFrame:
     """Add ``target`` to a table of (source, source_size), one row per source.
@@ -92,8 +95,14 @@ def source_cuts(sized: DataFrame, **targets) -> DataFrame:
 
 
 def take(rows: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Add source_size, target and ``taken`` (words the mix takes) to rows with source, size, key."""
+    """Add source_size, target and ``taken`` (words the mix takes) to rows with source, size, key.
+
+    ``cuts`` goes to every task, so that a large source isn't gathered, unless it has very many rows.
+    """
+    cuts = staged(cuts, "mixing_cuts")
     per_source = cuts.withColumnRenamed("source", "_source")
+    if cuts.count() <= MOST_BROADCAST_SOURCES:
+        per_source = F.broadcast(per_source)
     again = (F.when(F.col("key") < F.col("cut_key"), F.col("size"))
              .when(F.col("key") == F.col("cut_key"), F.least("cut_words", "size")).otherwise(0))
     return (rows.join(per_source, F.col("source").eqNullSafe(F.col("_source")))
