@@ -68,7 +68,7 @@ def telling_buckets(rows: list[np.ndarray], y: np.ndarray, most: int) -> np.ndar
     return np.sort(found[np.argsort(-score, kind="stable")[:most]])
 
 
-def train(rows: list[np.ndarray], y: np.ndarray, most_terms: int = 512, factors: int = 4, steps: int = 300,
+def train(rows: list[np.ndarray], y: np.ndarray, most_terms: int = 256, factors: int = 4, steps: int = 200,
           rate: float = 0.05, ridge: float = 1e-4, seed: int = 7) -> Machine:
     """Fit the machine on log loss with Adam. One label alone gives its rate as every score."""
     mean = (y.sum() + 0.5) / (len(y) + 1)
@@ -81,7 +81,8 @@ def train(rows: list[np.ndarray], y: np.ndarray, most_terms: int = 512, factors:
     for line, found in zip(x, rows):
         line[model.columns(found)] = 1
     vectors = np.random.default_rng(seed).normal(0, 0.05, model.vectors.shape)
-    values = np.concatenate([[start], model.weights, vectors.ravel()])
+    values = np.concatenate([[start], model.weights, vectors.ravel()]).astype(np.float32)
+    y = y.astype(np.float32)
     first, second = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         w, v = values[1:1 + len(buckets)], values[1 + len(buckets):].reshape(vectors.shape)
