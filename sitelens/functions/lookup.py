@@ -20,22 +20,10 @@ SPECIALIZATION_COLOURS = {
 }
 DEFAULT_COLOUR = "#007bff"
 
-# Rule lists are folded into one CASE expression; past this size a join on
-# the rule table is the better plan, so longer lists are refused.
-MAX_RULES = 1000
 
-
-def load_rules(rules: DataFrame, key: str, value: str, order: str = "ord",
-               max_rules: int = MAX_RULES) -> list[tuple[str, str]]:
-    """Read a small ordered rule table as (key, value) pairs, earliest first.
-
-    The table is a fixed lookup list; its size is checked before anything
-    is brought to the driver.
-    """
-    head = rules.select(order, key, value).orderBy(order).limit(max_rules + 1).collect()
-    if len(head) > max_rules:
-        raise ValueError(f"rule table holds more than {max_rules} rules")
-    return [(r[key], r[value]) for r in head]
+def load_rules(rules: DataFrame, key: str, value: str, order: str = "ord") -> list[tuple[str, str]]:
+    """A hand-kept, ordered rule table as (key, value) pairs, earliest first."""
+    return [(r[key], r[value]) for r in rules.select(order, key, value).orderBy(order, key).collect()]
 
 
 def brand_tag(name: Column | str, rules: Sequence[tuple[str, str]],
@@ -46,11 +34,11 @@ def brand_tag(name: Column | str, rules: Sequence[tuple[str, str]],
     accents matter. Null or empty names and unmatched names get ``default``.
     """
     name = F.col(name) if isinstance(name, str) else name
-    lowered = F.lower(name)
-    expr = F.lit(default)
-    for keyword, logo in reversed(list(rules)):
-        expr = F.when(F.instr(lowered, keyword) > 0, F.lit(logo)).otherwise(expr)
-    return F.when(name.isNull(), F.lit(default)).otherwise(expr)
+    if not rules:
+        return F.lit(default)
+    table = F.array(*[F.struct(F.lit(k).alias("key"), F.lit(v).alias("value")) for k, v in rules])
+    matching = F.filter(table, lambda rule: F.instr(F.lower(name), rule["key"]) > 0)
+    return F.when(F.size(matching) > 0, F.get(matching, F.lit(0))["value"]).otherwise(F.lit(default))
 
 
 def specialization_colour(label: Column | str,

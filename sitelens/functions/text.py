@@ -54,8 +54,8 @@ def repair_mojibake(c: Column | str) -> Column:
     """
     c = _col(c)
     triggered = c.rlike(f"[{_class_of(MOJIBAKE_TRIGGERS)}]")
-    all_latin1 = c.rlike(r"^[\x{0000}-\x{00FF}]*$")
-    all_cp1252 = c.rlike(r"^[\x{0000}-\x{007F}\x{00A0}-\x{00FF}" + _class_of(CP1252_SPECIALS) + "]*$")
+    all_latin1 = c.rlike(r"^[\x{0000}-\x{00FF}]*\z")
+    all_cp1252 = c.rlike(r"^[\x{0000}-\x{007F}\x{00A0}-\x{00FF}" + _class_of(CP1252_SPECIALS) + r"]*\z")
     repaired = F.coalesce(
         F.when(all_latin1, _utf8_from_latin1_bytes(c)),
         F.when(all_cp1252, _utf8_from_latin1_bytes(F.translate(c, CP1252_SPECIALS, CP1252_BYTES))),

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitelens.session import run_folder
+from sitelens.session import stable_folder
 from sitelens.streaming import jobs
 
 
 def shift_activity_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the shift feed into per-site open-shift counts; the state once caught up."""
-    return jobs.shift_activity_stream(spark, root, run_folder(spark, "shift_activity_stream"))
+    return jobs.shift_activity_stream(spark, root, stable_folder(spark, "shift_activity_stream", root))
 
 
 def card_response_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream BI fetches into each saved query's latest usable body; the state once caught up."""
-    return jobs.card_response_stream(spark, root, run_folder(spark, "card_response_stream"))
+    return jobs.card_response_stream(spark, root, stable_folder(spark, "card_response_stream", root))
 
 
 def geocode_response_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream geocoder responses into each query's newest hit; the state once caught up."""
-    return jobs.geocode_response_stream(spark, root, run_folder(spark, "geocode_response_stream"))
+    return jobs.geocode_response_stream(spark, root, stable_folder(spark, "geocode_response_stream", root))

@@ -9,6 +9,7 @@ setting gets a fresh private folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -70,3 +71,8 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the work root."""
     return f"{work_root(spark)}/sitelens/{job}/{uuid.uuid4().hex}"
+
+
+def stable_folder(spark: SparkSession, job: str, root: str) -> str:
+    """The folder that every run of ``job`` over the tables in ``root`` shares, so that it can resume."""
+    return f"{work_root(spark)}/sitelens/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"

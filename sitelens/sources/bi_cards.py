@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import urllib.error
 import urllib.request
 
@@ -99,6 +100,10 @@ def fetch_cards(spark: SparkSession, url: str, cards: list[int], headers: dict |
 
 
 def land_cards(spark: SparkSession, url: str, cards: list[int], out_path: str, **kw) -> DataFrame:
-    """Fetch once and write the fetches; later steps read the written copy, never the API."""
+    """Fetch once and write the fetches; later steps read the written copy, never the API.
+
+    Fetch ids start at the current time in microseconds, so a later landing never repeats them.
+    """
+    kw.setdefault("fetch_id_base", time.time_ns() // 1000)
     fetch_cards(spark, url, cards, **kw).write.mode("append").parquet(out_path)
     return spark.read.schema(schemas.CARD_RESPONSE).parquet(out_path)

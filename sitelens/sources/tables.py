@@ -1,25 +1,39 @@
 """Typed reads of the landed tables.
 
-Each table is read with its explicit schema, so a drifted file fails loudly
-instead of being silently re-inferred, and Parquet scans get column pruning
-and filter pushdown from Catalyst.
+Each table is read with its explicit schema, and Parquet scans get column
+pruning and filter pushdown from Catalyst. Headers that differ from the schema
+in case or in spaces for underscores are matched to it; other columns that are
+missing read as null, but a table without its first column, the key, is refused.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitelens import schemas
 
 
+# Without these a map still has its sites: a missing one reads as empty.
+OPTIONAL = {"shift_feed", "offer_feed", "geocode_response"}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read landed table ``name`` from the folder ``root``."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    schema, path = schemas.TABLES[name], table_path(root, name)
+    landed = spark.read.parquet(path)
+    if set(schema.names) <= set(landed.columns):
+        return spark.read.schema(schema).parquet(path)
+    spelled = {c.strip().lower().replace(" ", "_"): f"`{c}`" for c in landed.columns}
+    if schema.names[0].lower() not in spelled:
+        raise ValueError(f"{path} has no column {schema.names[0]}")
+    return landed.select(*[(F.col(spelled[f.name.lower()]) if f.name.lower() in spelled else F.lit(None))
+                           .cast(f.dataType).alias(f.name) for f in schema])
 
 
 def read_optional(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -40,6 +54,8 @@ class TableSet:
         self.root = root
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in OPTIONAL:
+            return read_optional(self.spark, self.root, name)
         if name in schemas.TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)

@@ -19,11 +19,11 @@ from pyspark.sql.types import StructType
 
 def read_landing(spark: SparkSession, folder: str, pattern: str, schema: StructType,
                  files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A stream of the Parquet tables in ``folder`` that match ``pattern``: files, or folders of part files."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def change_writer(out_dir: str, extra: Callable[[DataFrame, int], None] | None = None):
