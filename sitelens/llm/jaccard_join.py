@@ -128,11 +128,13 @@ def _heads(entries: DataFrame) -> DataFrame:
 def _hits(entries: DataFrame, places: DataFrame) -> DataFrame:
     """(node, group): the groups in which a set may have links that aren't known yet.
 
-    In its own group, only sets outside the largest linked part need to look.
+    Of two groups, the sets of the smaller one look in the larger. In its own
+    group, only sets outside the largest linked part need to look.
     """
-    placed = entries.join(places.select("node", "group"), "node")
-    matrix = placed.select("key", F.col("group").alias("other")).distinct()
-    others = (placed.join(matrix, "key").filter(F.col("group") < F.col("other")).groupBy("node", "n", "other")
+    placed = entries.join(places.select("node", "group", "size"), "node")
+    matrix = placed.select("key", F.col("group").alias("other"), F.col("size").alias("_size")).distinct()
+    smaller = F.struct("size", "group") < F.struct("_size", "other")
+    others = (placed.join(matrix, "key").filter(smaller).groupBy("node", "n", "other")
               .agg(F.count(F.lit(1)).alias("shared")).filter(_enough(F.col("shared"), F.col("n"))))
     largest = (places.groupBy("group", "linked").agg(F.count(F.lit(1)).alias("_n"))
                .groupBy("group").agg(F.max_by("linked", F.struct("_n", "linked")).alias("_largest")))
@@ -170,8 +172,7 @@ def _search_block(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
 
 def _open(hits: DataFrame, places: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between each set and the groups it hit. Large groups are searched in blocks of members."""
-    sizes = places.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
-    hits = staged(hits.join(sizes, "group").join(places.select("node", "n", "linked"), "node"), "hits")
+    hits = staged(hits.join(places.select("group", "size").distinct(), "group").join(places.select("node", "n", "linked"), "node"), "hits")
     members = places.select("group", F.col("node").alias("b"), F.col("n").alias("m"), F.col("linked").alias("_linked"))
     pairs = (hits.filter(F.col("size") <= SMALL_GROUP).join(members, "group")
              .filter((F.col("linked") != F.col("_linked")) & _sizes_allow(F.col("n"), F.col("m"))))
@@ -179,7 +180,7 @@ def _open(hits: DataFrame, places: DataFrame, sets: DataFrame) -> DataFrame:
 
     blocks = F.floor(F.col("size") / BLOCK).cast("int")
     large = hits.filter(F.col("size") > SMALL_GROUP)
-    held = (places.join(large.select("group", "size").distinct(), "group").join(sets, "node")
+    held = (places.join(large.select("group").distinct(), "group").join(sets, "node")
             .withColumn("block", F.pmod(F.xxhash64("node"), blocks + 1).cast("int")))
     asked = large.withColumn("block", F.explode(F.sequence(F.lit(0), blocks))).join(sets, "node")
     columns = ["group", "block", "node", "linked", "shingles"]
@@ -221,6 +222,8 @@ def similar_components(docs: DataFrame) -> DataFrame:
               .join(components(links).withColumnRenamed("component", "linked"), "node", "left"))
     places = staged(places.select("node", "n", F.coalesce("group", "node").alias("group"),
                                   F.coalesce("linked", "node").alias("linked")), "groups")
+    sizes = places.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+    places = staged(places.join(sizes, "group"), "groups")
     links = links.unionByName(_open(_hits(entries, places), places, sets))
 
     nodes = (members.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("_first"))

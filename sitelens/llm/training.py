@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MOST_TRAINING_ROWS = 20_000
+MOST_TRAINING_ROWS = 10_000
 
 
 def remainder(doc_id: Column, folds: int) -> Column:
