@@ -5,7 +5,7 @@ every later step reads it, so retries of Spark tasks never repeat a paid
 call after the landing. The cascade runs tier by tier, each tier on the
 previous tier's misses: remote providers (by query text), the exact city
 lookup (an equi-join with the small gazetteer), then the partial city lookup,
-a substring match evaluated once per distinct city text rather than per site.
+a substring match of the distinct city texts that are still missing.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions import variant_json as J
 from sitelens.functions.text import compose_query
+from sitelens.session import written
 
 GOOGLE = "google"
 NOMINATIM = "nominatim"
@@ -29,16 +30,6 @@ PROVENANCE = {
     "city_partial": "Geocoded via city lookup - ",
 }
 
-# A gazetteer larger than this is not broadcast; the lookups then shuffle.
-MAX_BROADCAST_GAZETTEER = 100_000
-
-
-def _maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a lookup table only after checking it is small."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 # --- provider responses -------------------------------------------------------------------
 
 def _google_hit(v: Column) -> Column:
@@ -160,46 +151,46 @@ def gazetteer_points(gazetteer: DataFrame) -> DataFrame:
             .select(F.col("city").alias("g_city"), "g.ord", "g.latitude", "g.longitude"))
 
 
-def checked_points(gazetteer: DataFrame) -> DataFrame:
-    """Gazetteer points, marked for broadcast once their size is checked."""
-    return _maybe_broadcast(gazetteer_points(gazetteer), MAX_BROADCAST_GAZETTEER)
-
-
-def city_lookup_exact(sites: DataFrame, gazetteer: DataFrame, city: str = "city",
-                      points: DataFrame | None = None) -> DataFrame:
+def city_lookup_exact(sites: DataFrame, gazetteer: DataFrame, city: str = "city") -> DataFrame:
     """Sites whose lower-cased city is exactly a gazetteer city; no trimming or folding."""
-    points = checked_points(gazetteer) if points is None else points
     return (sites.where(F.col(city).isNotNull() & (F.col(city) != ""))
-            .join(points, F.lower(F.col(city)) == F.col("g_city"), "inner")
+            .join(gazetteer_points(gazetteer), F.lower(F.col(city)) == F.col("g_city"), "inner")
             .select("id", F.col(city).alias("city"), "latitude", "longitude", "g_city"))
 
 
-def partial_city_matches(cities: DataFrame, gazetteer: DataFrame,
-                         points: DataFrame | None = None) -> DataFrame:
-    """For distinct lower-cased city texts ``c``: the lowest-ord gazetteer city
-    ``g`` with ``g`` in ``c`` or ``c`` in ``g``.
+def contained_texts(inner: DataFrame, outer: DataFrame) -> DataFrame:
+    """Pairs (inner, outer) of texts where ``inner`` occurs in ``outer``; each input has one text column.
 
-    This is the library's one non-equi join: a nested loop against the
-    broadcast gazetteer, run on distinct city texts only. ``points`` passes
-    gazetteer points that were already reduced and size-checked.
+    Outer texts are cut into all pieces as long as some inner text, and equal
+    pieces are joined, so no text is held against every other.
     """
-    if points is None:
-        points = checked_points(gazetteer)
-    cond = (F.instr(F.col("c"), F.col("g_city")) > 0) | (F.instr(F.col("g_city"), F.col("c")) > 0)
+    inner, outer = inner.toDF("inner"), outer.toDF("outer")
+    lengths = inner.agg(F.collect_set(F.length("inner"))).scalar()
+    pieces = (outer.withColumn("_length", F.explode(F.coalesce(lengths, F.array().cast("array<int>"))))
+              .where(F.col("_length") <= F.length("outer"))
+              .withColumn("_at", F.explode(F.sequence(F.lit(1), F.length("outer") - F.col("_length") + 1)))
+              .select("outer", F.substring("outer", F.col("_at"), F.col("_length")).alias("inner")))
+    return pieces.distinct().join(inner, "inner").select("inner", "outer")
+
+
+def partial_city_matches(cities: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """For distinct lower-cased city texts ``c``: the lowest-ord gazetteer city
+    ``g`` with ``g`` in ``c`` or ``c`` in ``g``."""
+    points = gazetteer_points(gazetteer)
+    names = points.select("g_city")
+    pairs = contained_texts(names, cities).toDF("g_city", "c").unionByName(
+        contained_texts(cities, names).toDF("c", "g_city"))
     best = F.struct("ord", "g_city", "latitude", "longitude")
-    return (cities.join(points, cond, "inner")
+    return (pairs.join(points, "g_city")
             .groupBy("c").agg(F.min(best).alias("m"))
             .select("c", F.col("m.g_city").alias("matched"), "m.latitude", "m.longitude"))
 
 
-def city_lookup_partial(sites: DataFrame, gazetteer: DataFrame, city: str = "city",
-                        points: DataFrame | None = None) -> DataFrame:
+def city_lookup_partial(sites: DataFrame, gazetteer: DataFrame, city: str = "city") -> DataFrame:
     """Sites the exact lookup misses, matched by substring either way; first ord wins."""
-    points = checked_points(gazetteer) if points is None else points
     named = sites.where(F.col(city).isNotNull() & (F.col(city) != "")).withColumn("c", F.lower(F.col(city)))
-    misses = named.join(points.select(F.col("g_city").alias("c")), "c", "left_anti")
-    matches = partial_city_matches(misses.select("c").distinct(), gazetteer, points)
-    return misses.join(matches, "c", "inner").select(
+    misses = named.join(gazetteer_points(gazetteer).select(F.col("g_city").alias("c")), "c", "left_anti")
+    return misses.join(partial_city_matches(misses.select("c").distinct(), gazetteer), "c", "inner").select(
         "id", F.col(city).alias("city"), "matched", "latitude", "longitude")
 
 
@@ -210,70 +201,59 @@ CORRECTION_FIELDS = ["site_id", "Nombre_Original", "Nombre_Correcto", "Ciudad",
 REJECT_FIELDS = ["id", "name", "address", "city", "query"]
 
 
+def _try_tier(rows: DataFrame, found: DataFrame, tier: str, key: Column) -> DataFrame:
+    """Sites that no tier has geocoded yet take their point from ``found`` (key, latitude, longitude, place).
+
+    Sites with nothing to look up join under their id and match nothing, so
+    those of one large city or with no city still spread over all tasks.
+    """
+    missed = F.col("tier").isNull() & (key != "")
+    found = found.toDF("_key", "_latitude", "_longitude", "_place")
+    rows = (rows.withColumn("_missed", F.coalesce(missed, F.lit(False)))
+            .withColumn("_look", F.when(F.col("_missed"), key).otherwise(F.col("id").cast("string"))))
+    joined = rows.join(found, F.col("_missed") & (F.col("_look") == F.col("_key")), "left")
+    hit = F.col("_key").isNotNull()
+    return joined.select(
+        "id", "name", "address", "city", "query", F.when(hit, F.lit(tier)).otherwise(F.col("tier")).alias("tier"),
+        *[F.when(hit, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in ("latitude", "longitude", "place")])
+
+
 def geocode_outcomes(worklist: DataFrame, responses: DataFrame | None, gazetteer: DataFrame,
                      providers: tuple[str, ...] = (GOOGLE, NOMINATIM),
                      country: str = "Spain") -> DataFrame:
     """Every worklist site with the tier that geocoded it (null when all missed).
 
-    ``worklist`` has ``id, name, address, city``. Each tier only sees the
-    previous tiers' misses: the equi-lookups (one row per query text or city)
-    are chained left joins whose condition includes "no hit so far", so sites
-    flow through once with no anti-join chain; the substring tier's table is
-    matched once per distinct city text of the worklist. With no responses
-    (no remote provider) the local tiers still run. Rows carry both the
-    correction-shaped fields and the reject fields.
+    ``worklist`` has ``id, name, address, city``. Each tier looks up only the
+    previous tiers' misses. Sites are written once after the equal-text tiers,
+    so the substring tier works on the city texts still missing. With no
+    responses (no remote provider) the local tiers still run. Rows carry both
+    the correction-shaped fields and the reject fields.
     """
-    rows = with_query(worklist, country)
-    points = checked_points(gazetteer)
-    place_of: dict[str, str] = {}
-    missed = F.lit(True)
+    rows = with_query(worklist, country).select(
+        "id", "name", "address", "city", "query", F.lit(None).cast("string").alias("tier"),
+        F.lit(None).cast("double").alias("latitude"), F.lit(None).cast("double").alias("longitude"),
+        F.lit(None).cast("string").alias("place"))
     if responses is not None:
         parsed = parsed_responses(responses)
         for provider in providers:
-            hits = latest_hits(parsed.where(F.col("provider") == provider)).select(
-                F.col("query").alias(f"{provider}_query"), F.col("latitude").alias(f"{provider}_lat"),
-                F.col("longitude").alias(f"{provider}_lon"), F.col("place").alias(f"{provider}_place"))
-            rows = rows.join(hits, missed & (F.col("query") == F.col(f"{provider}_query")), "left")
-            place_of[provider] = f"{provider}_place"
-            missed = missed & F.col(f"{provider}_query").isNull()
-    exact = points.select(F.col("g_city").alias("city_exact_query"),
-                          F.col("latitude").alias("city_exact_lat"),
-                          F.col("longitude").alias("city_exact_lon"))
-    rows = rows.join(exact, missed & (F.col("city") != "")
-                     & (F.lower(F.col("city")) == F.col("city_exact_query")), "left")
-    missed = missed & F.col("city_exact_query").isNull()
-    # The substring tier's lookup table: distinct city texts of the worklist that
-    # are not gazetteer cities, matched once each; the join applies it to misses only.
-    cities = (worklist.select(F.lower("city").alias("c"))
-              .where(F.col("c").isNotNull() & (F.col("c") != "")).distinct()
-              .join(points.select(F.col("g_city").alias("c")), "c", "left_anti"))
-    partial = partial_city_matches(cities, gazetteer, points).select(
-        F.col("c").alias("city_partial_query"), F.col("latitude").alias("city_partial_lat"),
-        F.col("longitude").alias("city_partial_lon"))
-    rows = rows.join(partial, missed & (F.lower(F.col("city")) == F.col("city_partial_query")), "left")
-    place_of.update(city_exact="city", city_partial="city")
-
-    tier = F.lit(None).cast("string")
-    for name in reversed(list(place_of)):
-        tier = F.when(F.col(f"{name}_query").isNotNull(), F.lit(name)).otherwise(tier)
-    rows = rows.withColumn("tier", tier)
-
-    def by_tier(column_of) -> Column:
-        out = F.lit(None)
-        for name in reversed(list(place_of)):
-            out = F.when(F.col("tier") == name, column_of(name)).otherwise(out)
-        return out
-
-    provenance = F.concat(by_tier(lambda name: F.lit(PROVENANCE[name])),
-                          F.coalesce(by_tier(lambda name: F.col(place_of[name])), F.lit("")))
+            hits = latest_hits(parsed.where(F.col("provider") == provider))
+            rows = _try_tier(rows, hits.select("query", "latitude", "longitude", "place"), provider, F.col("query"))
+    city = F.lower(F.col("city"))
+    exact = gazetteer_points(gazetteer).select("g_city", "latitude", "longitude", F.lit(None).cast("string"))
+    rows = written(_try_tier(rows, exact, "city_exact", city), "geocode_tiers")
+    missing = rows.where(F.col("tier").isNull() & (F.col("city") != "")).select(city.alias("c")).distinct()
+    partial = partial_city_matches(missing, gazetteer).select("c", "latitude", "longitude", F.lit(None).cast("string"))
+    rows = _try_tier(rows, partial, "city_partial", city)
+
+    label = F.create_map(*[F.lit(x) for pair in PROVENANCE.items() for x in pair])
+    place = F.when(F.col("tier").startswith("city"), F.col("city")).otherwise(F.col("place"))
     return rows.select(
         F.col("id").alias("site_id"),
         F.col("name").alias("Nombre_Original"), F.col("name").alias("Nombre_Correcto"),
         F.col("city").alias("Ciudad"), F.lit(UNDETERMINED).alias("Tipo"),
         F.col("address").alias("Direccion"),
-        by_tier(lambda name: F.col(f"{name}_lat")).cast("double").alias("Latitud_Corregida"),
-        by_tier(lambda name: F.col(f"{name}_lon")).cast("double").alias("Longitud_Corregida"),
-        provenance.alias("Fuente_Problema"), "tier",
+        F.col("latitude").alias("Latitud_Corregida"), F.col("longitude").alias("Longitud_Corregida"),
+        F.concat(F.try_element_at(label, "tier"), F.coalesce(place, F.lit(""))).alias("Fuente_Problema"), "tier",
         "id", "name", "address", "city", "query")
 
 
@@ -287,5 +267,9 @@ def split_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
 def geocode_cascade(worklist: DataFrame, responses: DataFrame | None, gazetteer: DataFrame,
                     providers: tuple[str, ...] = (GOOGLE, NOMINATIM),
                     country: str = "Spain") -> tuple[DataFrame, DataFrame]:
-    """Geocode each worklist site by the first tier that hits: (corrections, rejects)."""
-    return split_outcomes(geocode_outcomes(worklist, responses, gazetteer, providers, country))
+    """Geocode each worklist site by the first tier that hits: (corrections, rejects).
+
+    Both are read from one written table of outcomes, so the tiers run once.
+    """
+    outcomes = geocode_outcomes(worklist, responses, gazetteer, providers, country)
+    return split_outcomes(written(outcomes, "geocode_outcomes"))

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.operators import geocode as G
+from sitelens.session import written
 
 Transport = Callable[[str, dict, dict, float], tuple]
 
@@ -111,9 +112,9 @@ def fetch_responses(queries: DataFrame, provider: Provider, transport: Transport
     """
     spark = queries.sparkSession
     bucket = F.pmod(F.xxhash64("query"), F.lit(chunks))
-    numbered = queries.select(
+    numbered = written(queries.select(
         (F.lit(id_base) + F.xxhash64("query").bitwiseAND(F.lit(0x7FFFFFFFFFFF))).alias("request_id"),
-        "query", bucket.alias("_bucket"))
+        "query", bucket.alias("_bucket")), "geocode_queries")
     for i in range(chunks):
         path = f"{out_path}/chunk={i}"
         if _committed(spark, path):

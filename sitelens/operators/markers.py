@@ -193,10 +193,9 @@ def brand_activity_rollup(counts_with_names: DataFrame, rules) -> DataFrame:
 def site_gazetteer_city(facilities: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Each site's gazetteer city: exact match, else partial match, else ``unknown``."""
     sites = facilities.select("id", F.col("address_city").alias("city"))
-    points = geocode.checked_points(gazetteer)
-    exact = geocode.city_lookup_exact(sites, gazetteer, points=points).select(
+    exact = geocode.city_lookup_exact(sites, gazetteer).select(
         "id", F.col("g_city").alias("exact"))
-    partial = geocode.city_lookup_partial(sites, gazetteer, points=points).select(
+    partial = geocode.city_lookup_partial(sites, gazetteer).select(
         "id", F.col("matched").alias("partial"))
     return (sites.join(exact, "id", "left").join(partial, "id", "left")
             .select("id", F.coalesce("exact", "partial", F.lit("unknown")).alias("city")))

@@ -73,24 +73,22 @@ def merged_corrections(t: TableSet) -> DataFrame:
 def run_build_corrections(t: TableSet, out_dir: str) -> dict[str, str]:
     """Geocode every uncorrected site from saved responses and merge with the sheet.
 
-    Writes, under ``out_dir``: the geocoded rows shaped as corrections, the
-    rejects, the merged corrections as a ``;`` sheet (the manual sheet is left
-    untouched), each site's outcome, and the one-row run report. Each query
+    Writes, under ``out_dir``: the cascade's outcomes, with the rows shaped as
+    corrections in ``geocoded=true`` and the rejects in ``geocoded=false``; the
+    merged corrections, also as a ``;`` sheet (the manual sheet is left
+    untouched); each site's outcome; and the one-row run report. Each query
     is looked up once per provider (saved responses are reduced to the
     latest hit per query before the join).
     """
     spark = t.spark
-    paths = {k: f"{out_dir}/{k}" for k in
-             ("cascade", "geocoded", "rejects", "merged", "merged_sheet", "outcomes", "report")}
+    paths = {k: f"{out_dir}/{k}" for k in ("cascade", "merged", "merged_sheet", "outcomes", "report")}
     worklist = quality.geocode_worklist(t.facility_raw, t.coord_override)
-    geocode.geocode_outcomes(worklist, t.geocode_response, t.city_gazetteer).write.mode(
-        "overwrite").parquet(paths["cascade"])
-    geocoded, rejects = geocode.split_outcomes(spark.read.parquet(paths["cascade"]))
-    geocoded.write.mode("overwrite").parquet(paths["geocoded"])
-    rejects.write.mode("overwrite").parquet(paths["rejects"])
-    geocoded = spark.read.parquet(paths["geocoded"])
+    outcomes = geocode.geocode_outcomes(worklist, t.geocode_response, t.city_gazetteer)
+    (outcomes.withColumn("geocoded", F.col("tier").isNotNull())
+     .write.partitionBy("geocoded").parquet(paths["cascade"]))
+    geocoded, _ = geocode.split_outcomes(spark.read.schema(outcomes.schema).parquet(paths["cascade"]))
     merged = corrections.merge_corrections(t.coord_override, geocoded, t.facility_raw)
-    merged.write.mode("overwrite").parquet(paths["merged"])
+    merged.write.parquet(paths["merged"])
     merged = spark.read.parquet(paths["merged"])
     write_sheet(merged.drop("source"), paths["merged_sheet"])
     flagged = quality.with_corrected_flag(t.facility_raw.select("id", "name"), t.coord_override)
@@ -99,10 +97,9 @@ def run_build_corrections(t: TableSet, out_dir: str) -> dict[str, str]:
         "id", "corrected",
         F.when(F.col("corrected"), F.lit("manual"))
          .otherwise(F.coalesce("tier", F.lit("none"))).alias("tier"))
-    outcome.write.mode("overwrite").parquet(paths["outcomes"])
+    outcome.write.parquet(paths["outcomes"])
     skipped = flagged.where("corrected")
-    corrections.run_counts(t.facility_raw, skipped, geocoded, merged).write.mode(
-        "overwrite").parquet(paths["report"])
+    corrections.run_counts(t.facility_raw, skipped, geocoded, merged).write.parquet(paths["report"])
     return paths
 
 

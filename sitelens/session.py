@@ -13,7 +13,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -76,3 +76,10 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def stable_folder(spark: SparkSession, job: str, root: str) -> str:
     """The folder that every run of ``job`` over the tables in ``root`` shares, so that it can resume."""
     return f"{work_root(spark)}/sitelens/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a fresh folder of ``job`` and read back, so later steps don't compute it again."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -91,11 +91,10 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
     "geocode_batch", "build_corrections", "merge_corrections", "clean_facilities", "ingest_snapshot",
     "facility_markers", "payload_shape_profile", "catalog_discovery", "sheet_csv_roundtrip")
     and not n.endswith("_stream")))
-def test_no_python_in_plans_and_nested_loops_only_for_substring_cities(spark, sf001, name):
+def test_no_python_and_no_nested_loops_in_plans(spark, sf001, name):
     plan = _plan(registry.QUERIES[name](spark, sf001))
     assert not any(node in plan for node in PYTHON_NODES), name
-    if "BroadcastNestedLoopJoin" in plan or "CartesianProduct" in plan:
-        assert "instr" in plan and "CartesianProduct" not in plan, name
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan, name
 
 
 def test_scans_prune_columns_and_push_filters(spark, sf001):
@@ -136,7 +135,7 @@ def test_activity_is_partially_aggregated_before_the_shuffle(spark, sf001):
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,PUBLISHED)]" in shift_scan
 
 
-def test_gazetteer_join_is_broadcast_after_its_size_check(spark, sf001):
+def test_a_small_gazetteer_is_broadcast(spark, sf001):
     plan = _plan(registry.QUERIES["city_lookup_exact"](spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "SortMergeJoin" not in plan
