@@ -15,6 +15,24 @@ _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 # Text that reads as a plain decimal number.
 DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 
+# JSON readers change how numbers are written, so numbers pass them as strings that start with this character.
+MARK = "\ue000"
+# What precedes a number (punctuation, literals and whole strings), then the number.
+_NUMBER = r'\G((?:[^"\-0-9]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+
+
+def mark_numbers(body: Column | str) -> Column:
+    """JSON text with its numbers as marked strings. Text that holds the mark already stays as it is."""
+    body = F.col(body) if isinstance(body, str) else body
+    return F.when(F.contains(body, F.lit(MARK)), body).otherwise(
+        F.regexp_replace(body, F.lit(_NUMBER), F.lit(f'$1"{MARK}$2"')))
+
+
+def unmark_numbers(value: Column) -> Column:
+    """A value read from marked text, with its numbers exactly as they were written."""
+    nested = F.regexp_replace(value, F.lit(f'"{MARK}([^"]*+)"'), F.lit("$1"))
+    return F.regexp_replace(nested, F.lit(f"^{MARK}(?=[-0-9])"), F.lit(""))
+
 
 def parse(body: Column | str) -> Column:
     body = F.col(body) if isinstance(body, str) else body

@@ -2,9 +2,8 @@
 
 Each body is parsed into a VARIANT for its structure (is it an array, an
 object, does ``data`` hold ``cols`` and ``rows``), and read a second time
-with ``from_json`` into strings for the values' text, which keeps numbers as
-the JSON parser read them (``36.0`` stays ``36.0``; a VARIANT would store it
-as ``36``). The two views are paired by array position, so a string item
+with ``from_json`` into strings for the values' text, with numbers marked so
+that they stay exactly as written (``1.50`` stays ``1.50``). The two views are paired by array position, so a string item
 that merely looks like an object is never decoded as one. All of it is a
 narrow, JVM-side transform of each fetch.
 """
@@ -38,8 +37,15 @@ def _item_texts(json_text: Column) -> Column:
 
 
 def _fields(obj_text: Column) -> Column:
-    """A JSON object's values as text by key; JSON null gives null."""
-    return F.from_json(obj_text, "map<string,string>")
+    """A JSON object's values as text by key; JSON null gives null, and a repeated key its last value.
+
+    The object's numbers are marked; those of the values are as written.
+    """
+    found = F.from_json(obj_text, "map<string,string>")
+    keys = F.map_keys(found)
+    last = F.filter(F.map_entries(found), lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
+    once = F.when(F.size(keys) == F.size(F.array_distinct(keys)), found).otherwise(F.map_from_entries(last))
+    return F.transform_values(once, lambda _, value: J.unmark_numbers(value))
 
 
 def _paired_items(v: Column, texts: Column) -> Column:
@@ -104,7 +110,7 @@ def decode_records(fetches: DataFrame) -> DataFrame:
     """
     v = J.parse("body")
     items = (fetches.where((F.col("endpoint") == CARD_QUERY) & (F.col("http_status") == 200))
-             .select("fetch_id", F.posexplode(_paired_items(v, _item_texts(F.col("body"))))
+             .select("fetch_id", F.posexplode(_paired_items(v, _item_texts(J.mark_numbers("body"))))
                      .alias("pos", "p")))
     fields = (items.where(J.is_object(F.col("p.item")))
               .select("fetch_id", "pos", F.explode(_fields(F.col("p.text"))).alias("key", "value")))
@@ -116,9 +122,10 @@ def decode_rows_cols(fetches: DataFrame) -> DataFrame:
     v = J.parse("body")
     data = J.get(v, "$.data")
     cols = F.transform(_as_array(J.get(data, "$.cols")), lambda c: J.text(c, "$.display_name"))
-    row_texts = _item_texts(F.get_json_object("body", "$.data.rows"))
+    row_texts = _item_texts(F.get_json_object(J.mark_numbers("body"), "$.data.rows"))
     rows = F.transform(_paired_items(J.get(data, "$.rows"), row_texts),
-                       lambda r: F.coalesce(F.when(J.is_array(r["item"]), _item_texts(r["text"])),
+                       lambda r: F.coalesce(F.when(J.is_array(r["item"]),
+                                                   F.transform(_item_texts(r["text"]), J.unmark_numbers)),
                                             F.array().cast("array<string>")))
     return (fetches.where((F.col("endpoint") == CARD_QUERY) & (F.col("http_status") == 200) & _rows_cols(v))
             .select("fetch_id", cols.alias("columns"), rows.alias("rows")))
@@ -183,7 +190,8 @@ def catalog_list(v: Column) -> Column:
 def catalog_items(fetches: DataFrame) -> DataFrame:
     """Every item of every HTTP-200 catalog fetch, with its 0-based position."""
     v = J.parse("body")
-    list_text = F.when(J.is_array(v), F.col("body")).otherwise(F.get_json_object("body", "$.data"))
+    list_text = F.when(J.is_array(v), J.mark_numbers("body")).otherwise(
+        F.get_json_object(J.mark_numbers("body"), "$.data"))
     return (fetches.where((F.col("endpoint") == CARD_LIST) & (F.col("http_status") == 200))
             .select("fetch_id", "fetched_at",
                     F.posexplode(_paired_items(catalog_list(v), _item_texts(list_text))).alias("pos", "p"))
@@ -191,8 +199,6 @@ def catalog_items(fetches: DataFrame) -> DataFrame:
                     F.col("p.item").alias("item"), F.col("p.text").alias("text")))
 
 
-
-
 def flatten_cards(items: DataFrame) -> DataFrame:
     """Object items -> id, name, description (100 chars), collection and table ids, with defaults.
 
@@ -203,7 +209,7 @@ def flatten_cards(items: DataFrame) -> DataFrame:
     item = F.col("item")
     f = _fields(F.col("text"))
     coll_name = F.when(J.is_object(J.get(item, "$.collection")),
-                       _fields(F.element_at(f, "collection"))["name"])
+                       _fields(J.mark_numbers(F.element_at(f, "collection")))["name"])
 
     def field(key: str) -> Column:
         return F.try_element_at(f, F.lit(key))

@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Without it, a JSON body whose objects repeat a key counts as malformed.
+ACCEPT_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 # Settings the library relies on: UTC session time (the feeds are UTC), AQE for
 # runtime coalescing and skew splitting, stream state kept in RocksDB (off the
@@ -28,6 +30,7 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    ACCEPT_REPEATED_KEYS: "true",
 }
 
 

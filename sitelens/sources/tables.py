@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens import schemas
+from sitelens.session import ACCEPT_REPEATED_KEYS
 
 
 # Without these a map still has its sites: a missing one reads as empty.
@@ -47,10 +48,11 @@ def read_optional(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class TableSet:
-    """Lazy access to the landed tables of one folder."""
+    """Lazy access to the landed tables of one folder; lets the session accept repeated keys in JSON bodies."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        spark.conf.set(ACCEPT_REPEATED_KEYS, "true")
         self.root = root
 
     def __getattr__(self, name: str) -> DataFrame:
