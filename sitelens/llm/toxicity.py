@@ -24,7 +24,7 @@ TERM = re.compile(r"[^\W\d_]+")
 
 class _Buckets(dict):
     def __missing__(self, term: str) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 100_000:
             self.clear()
         value = self[term] = xxhash.xxh3_64_intdigest(term.encode("utf-8", "replace")) % BUCKETS
         return value

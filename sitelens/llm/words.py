@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 SPACE = r"\x20\x09-\x0D"
 WORD = rf"[^{SPACE}]+"
 SPACE_CHARACTERS = " \t\n\x0b\f\r"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 
 
 def word_list(text: Column) -> Column:
