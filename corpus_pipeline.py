@@ -17,9 +17,8 @@ from sitelens.llm.storage import staged, table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that a model trained on the labelled ones takes for toxic."""
     model = toxicity.fit(docs, table(spark, sf_dir, "labels"), F.lit(True))
-    scored = toxicity.score_toxicity(docs.withColumn("_text", F.col("text")), model)
-    kept = scored.filter(F.col("score") < SCORE_LIMIT).withColumnRenamed("_text", "text")
-    return kept.select(*docs.columns)
+    scored = toxicity.score_toxicity(docs, model, keep_text=True)
+    return scored.filter(F.col("score") < SCORE_LIMIT).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -112,12 +112,12 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, most: int = MOST
     return train([np.asarray(t) for t in known["terms"]], known["label"].to_numpy(np.float64))
 
 
-def score_toxicity(docs: DataFrame, model: Machine) -> DataFrame:
-    """``docs`` with ``score``, 0 to 1 and higher for more toxic texts, in place of ``text``."""
+def score_toxicity(docs: DataFrame, model: Machine, keep_text: bool = False) -> DataFrame:
+    """``docs`` with ``score``, 0 to 1 and higher for more toxic texts, in place of ``text`` or beside it."""
     cached = _Buckets()
 
     def scores(texts: list[str | None]) -> np.ndarray:
         return np.array([[model.score(terms(t, cached))] for t in texts], np.float32).reshape(-1, 1)
 
-    return (by_batch(docs, scores, "text", "_score")
+    return (by_batch(docs, scores, "text", "_score", keep_text)
             .withColumn("score", F.col("_score")[0].cast("double")).drop("_score"))

@@ -31,9 +31,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn_from:
     return docs.join(F.broadcast(picked), "doc_id").withColumnRenamed("_label", "label")
 
 
-def by_batch(df: DataFrame, compute: Callable[[list], np.ndarray], text: str, out: str) -> DataFrame:
-    """Replace column ``text`` by ``out``: for each row a list of floats that ``compute`` makes of a batch."""
-    names = [n for n in df.columns if n != text]
+def by_batch(df: DataFrame, compute: Callable[[list], np.ndarray], text: str, out: str,
+             keep_text: bool = False) -> DataFrame:
+    """Replace column ``text`` by ``out``, or keep both: for each row a list of floats that ``compute`` makes of a batch."""
+    names = [n for n in df.columns if keep_text or n != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
