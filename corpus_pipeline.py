@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.llm import jaccard_join, mixing, packing, secret_scan, toxicity
+from sitelens.llm.batches import small
 from sitelens.llm.queries import SCORE_LIMIT, vocabulary_path
 from sitelens.llm.storage import staged, table
 
@@ -33,7 +34,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     found, names = secret_scan.find_secrets(docs.withColumn("_text", F.col("text")), vocabulary_path()), docs.columns
 
     def run(batches):
-        for batch in batches:
+        for batch in small(batches):
             texts = [text if text is None else secret_scan.mask_secrets(text, [(s["start"], s["end"]) for s in spans])
                      for text, spans in zip(batch.column("_text").to_pylist(), batch.column("secrets").to_pylist())]
             yield pa.RecordBatch.from_arrays(

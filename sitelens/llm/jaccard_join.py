@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitelens.llm.batches import small, values
 from sitelens.llm.components import components
 from sitelens.llm.storage import staged
 from sitelens.llm.words import WordHashes, ngram_hashes
@@ -66,7 +67,7 @@ def _common_shingles(docs: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = [shingles(hashes.of(t)) for t in batch.column("text").to_pylist()]
+            found = [shingles(hashes.of(t)) for t in values(batch.column("text"))]
             if found:
                 key, n = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
@@ -82,7 +83,7 @@ def _sets(docs: DataFrame, whole: bool, common=None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
         hashes = WordHashes()
-        for batch in batches:
+        for batch in small(batches):
             nodes, sizes, kept = [], [], []
             for text in batch.column("text").to_pylist():
                 found = shingles(hashes.of(text))

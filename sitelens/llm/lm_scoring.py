@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitelens.llm.batches import small, values
 from sitelens.llm.storage import staged
 from sitelens.llm.words import WordHashes
 
@@ -137,7 +138,7 @@ def _counted(texts: DataFrame, keys_of, job: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = [keys_of(np.append(hashes.of(t), np.uint64(END))) for t in batch.column("text").to_pylist()]
+            found = [keys_of(np.append(hashes.of(t), np.uint64(END))) for t in values(batch.column("text"))]
             if found:
                 keys, n = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
@@ -188,7 +189,7 @@ def score_texts(docs: DataFrame, learn_from: Column, order: int = 3, word_share:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cached, words, automaton = WordHashes(), shared.value, model.value
         logs = np.log10(words.counts + 1.0)
-        for batch in batches:
+        for batch in small(batches):
             rows = []
             for text in batch.column("text").to_pylist():
                 hashes = np.append(cached.of(text), np.uint64(END))

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitelens.llm.batches import small
 from sitelens.llm.storage import staged
 from sitelens.llm.tokens import encoding, read_ranks
 
@@ -70,7 +71,7 @@ def tokenize(docs: DataFrame, vocabulary: str, length: int = LENGTH, end_id: int
         encoder = encoding(ranks.value)
         first, later = SegmentIds(encoder, most=10_000), SegmentIds(encoder, " ")
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in small(batches):
             row, size, start, ids = [], [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 raw = token_bytes(text or "", first, later) + end
@@ -270,7 +271,7 @@ def pack(tokens: DataFrame, capacity: int = LENGTH) -> DataFrame:
     layout = tokens.sparkSession.sparkContext.broadcast(plan(histogram, capacity))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             row, parts = [], []
             for i, (length, rank) in enumerate(zip(batch.column("length").to_pylist(), batch.column("rank").to_pylist())):
                 placed = layout.value.place(length, rank)

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from sitelens.llm.batches import small
 from sitelens.llm.tokens import encoding, read_ranks
 
 KINDS = ("assign", "access", "hex", "random")
@@ -55,7 +56,7 @@ def find_secrets(docs: DataFrame, vocabulary: str, least_per_token: float = 2.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoding(ranks.value)
-        for batch in batches:
+        for batch in small(batches):
             found = []
             for text in batch.column("text").to_pylist():
                 text = text or ""

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitelens.llm.batches import small
 from sitelens.llm.training import MOST_TRAINING_ROWS, by_batch, labelled_sample
 
 BUCKETS = 1 << 22
@@ -103,7 +104,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, most: int = MOST
     def found(batches):
         import pyarrow as pa
         buckets = _Buckets()
-        for batch in batches:
+        for batch in small(batches):
             lists = pa.array([terms(t, buckets) for t in batch.column("text").to_pylist()], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("label"), lists], ["label", "terms"])
 

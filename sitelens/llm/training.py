@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitelens.llm.batches import small
+
 MOST_TRAINING_ROWS = 10_000
 
 
@@ -37,7 +39,7 @@ def by_batch(df: DataFrame, compute: Callable[[list], np.ndarray], text: str, ou
     names = [n for n in df.columns if keep_text or n != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             values = compute(batch.column(text).to_pylist())
             flat = pa.array(np.ascontiguousarray(values, np.float32).ravel())
             offsets = pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1])
