@@ -60,12 +60,13 @@ class Machine:
 
 def telling_buckets(rows: list[np.ndarray], y: np.ndarray, most: int) -> np.ndarray:
     """The buckets whose share of texts differs most between the labels, by a chi-squared score."""
-    found, place = np.unique(np.concatenate(rows), return_inverse=True)
-    label = np.repeat(y, [len(r) for r in rows])
-    ones, all_ = np.bincount(place, label, len(found)), np.bincount(place, minlength=len(found))
-    expected = all_ * y.mean()
-    score = (ones - expected) ** 2 / np.maximum(expected * (1 - y.mean()), 1e-9)
-    score[all_ < 3] = 0
+    ones, all_ = np.zeros(BUCKETS, np.int32), np.zeros(BUCKETS, np.int32)
+    for row, label in zip(rows, y):
+        all_[row] += 1
+        ones[row] += int(label)
+    found = np.flatnonzero(all_ >= 3).astype(np.int32)
+    expected = all_[found] * y.mean()
+    score = (ones[found] - expected) ** 2 / np.maximum(expected * (1 - y.mean()), 1e-9)
     return np.sort(found[np.argsort(-score, kind="stable")[:most]])
 
 
