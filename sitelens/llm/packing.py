@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.llm.batches import small
@@ -247,10 +247,15 @@ def plan(histogram: dict[int, int], capacity: int = LENGTH) -> Plan:
                 np.append(sequences[:-1][open_], sequences[-1]))
 
 
+def piece_key() -> Column:
+    """The order in which pieces of one length are ranked, from 0 to 2**63 - 1."""
+    return F.shiftrightunsigned(F.xxhash64("piece"), 1)
+
+
 def ranked(pieces: DataFrame) -> DataFrame:
     """Add ``rank``, counted from 0 among the pieces of each length, without gathering a length in one task."""
     bits = max(1, pieces.count().bit_length() // 2)
-    keyed = pieces.withColumn("_key", F.xxhash64("piece")).withColumn("_part", F.shiftrightunsigned("_key", 64 - bits))
+    keyed = pieces.withColumn("_key", piece_key()).withColumn("_part", F.shiftright("_key", 63 - bits))
     earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     before = (keyed.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n"))
               .select("length", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
@@ -290,7 +295,11 @@ def pack(tokens: DataFrame, capacity: int = LENGTH) -> DataFrame:
         run, f"{schema}, whole long, inner long, part long, sequence_id long, offset long"), "packing")
     out = ["doc_id", "doc_tokens", (F.col("start") + F.col("inner")).alias("start"), F.col("part").alias("length"),
            "ids_crc32", "sequence_id", "offset"]
-    cut = placed.filter("part < whole").drop("ids_crc32").join(tokens.select("piece", "ids"), "piece")
+    # Pieces are cut from some rank on, so one key for each length tells which ids are needed.
+    cut = placed.filter("part < whole").drop("ids_crc32")
+    cut_from = cut.groupBy(F.col("whole").alias("length")).agg(F.min(piece_key()).alias("_from"))
+    ids = tokens.join(F.broadcast(cut_from), "length").filter(piece_key() >= F.col("_from")).select("piece", "ids")
+    cut = cut.join(ids, "piece")
     part_ids = F.expr("substring(ids, cast(4 * inner + 1 as int), cast(4 * part as int))")
     return placed.filter("part = whole").select(*out).unionByName(
         cut.withColumn("ids_crc32", F.crc32(part_ids)).select(*out))
