@@ -27,12 +27,15 @@ def read_landing(spark: SparkSession, folder: str, pattern: str, schema: StructT
 
 
 def change_writer(out_dir: str, extra: Callable[[DataFrame, int], None] | None = None):
-    """A ``foreachBatch`` function appending each batch's changed keys to the log."""
+    """A ``foreachBatch`` function appending each batch's changed keys to the log.
+
+    ``extra`` gets the batch as read back from the log, so its source is computed once.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}"))
+        path = f"{out_dir}/changes/batch_id={batch_id}"
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(path)
         if extra is not None:
-            extra(batch, batch_id)
+            extra(batch.sparkSession.read.schema(batch.schema).parquet(path), batch_id)
     return write
 
 
