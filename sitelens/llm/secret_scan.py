@@ -24,7 +24,8 @@ PATTERNS = {
     "access": re.compile(r"AKIA[A-Z0-9]{12,}"),
     "hex": re.compile(r"[0-9a-f]{32,}"),
 }
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=-]{20,200}(?![A-Za-z0-9+/_=-])")
+# A dot ends a candidate, so each part of a dotted key is tested by itself.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 # Digests (in hex of usual lengths) and identifiers (UUIDs, all-digit numbers, words joined by marks).
 KNOWN = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
                    r"|[0-9A-F]{32}|[0-9A-F]{40}|[0-9A-F]{64}"
