@@ -26,10 +26,10 @@ PATTERNS = {
 }
 # A dot ends a candidate, so each part of a dotted key is tested by itself.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-# Digests (in hex of usual lengths) and identifiers (UUIDs, all-digit numbers, words joined by marks).
+# Digests (in hex of usual lengths) and identifiers (UUIDs, all-digit numbers).
 KNOWN = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
                    r"|[0-9A-F]{32}|[0-9A-F]{40}|[0-9A-F]{64}"
-                   r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+|[A-Za-z]+(?:[/_=-]+[A-Za-z]+)*[/_=-]*)")
+                   r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+)")
 Span = tuple[int, int, str]
 
 
