@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sitelens.llm.batches import small
 from sitelens.llm.storage import staged
-from sitelens.llm.tokens import encoding, read_ranks
+from sitelens.llm.tokens import END_OF_TEXT, encoding, read_ranks
 
 LENGTH = 1024
 # A space that has no white space beside it always begins a new token.
@@ -62,7 +62,7 @@ def tokenize(docs: DataFrame, vocabulary: str, length: int = LENGTH, end_id: int
     """Pieces of at most ``length`` ids: doc_id, doc_tokens, start, length, ids (binary).
 
     ``vocabulary`` is a tiktoken file, which only the driver reads. Each document ends with ``end_id``. A null text counts as
-    empty, and strings of special tokens are ordinary text.
+    empty, and ``<|endoftext|>`` in a text is the special token of that name.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
     names = ["doc_id", "doc_tokens", "start", "length", "ids"]
@@ -70,11 +70,11 @@ def tokenize(docs: DataFrame, vocabulary: str, length: int = LENGTH, end_id: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(ranks.value)
         first, later = SegmentIds(encoder, most=10_000), SegmentIds(encoder, " ")
-        end = np.array([end_id], "<u4").tobytes()
+        end, special = (np.array([i], "<u4").tobytes() for i in (end_id, len(ranks.value)))
         for batch in small(batches):
             row, size, start, ids = [], [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                raw = token_bytes(text or "", first, later) + end
+                raw = special.join([token_bytes(part, first, later) for part in (text or "").split(END_OF_TEXT)]) + end
                 for at in range(0, len(raw), 4 * length):
                     row.append(i)
                     size.append(len(raw) // 4)
