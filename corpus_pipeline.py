@@ -23,10 +23,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; rows that repeat it go too."""
-    groups = jaccard_join.similar_components(docs)
-    first = groups.filter("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").select(*docs.columns)
+    """Keep one row of each group of near copies: one with the smallest id, null last.
+
+    Rows are told apart by a key of their own, as ids can be null or repeated.
+    """
+    keyed = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "near_copy_rows")
+    groups = jaccard_join.similar_components(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("_no_id"), "doc_id", "_row"))["_row"]
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(first.alias("_row")).select("_row"))
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
