@@ -172,7 +172,7 @@ def _search_block(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
 
 
 def _open(hits: DataFrame, places: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between each set and the groups it hit. Large groups are searched in blocks of members."""
+    """Links between each set and the groups it hit. In large groups, blocks of members meet blocks of those that ask."""
     hits = staged(hits.join(places.select("group", "size").distinct(), "group").join(places.select("node", "n", "linked"), "node"), "hits")
     members = places.select("group", F.col("node").alias("b"), F.col("n").alias("m"), F.col("linked").alias("_linked"))
     pairs = (hits.filter(F.col("size") <= SMALL_GROUP).join(members, "group")
@@ -181,12 +181,16 @@ def _open(hits: DataFrame, places: DataFrame, sets: DataFrame) -> DataFrame:
 
     blocks = F.floor(F.col("size") / BLOCK).cast("int")
     large = hits.filter(F.col("size") > SMALL_GROUP)
-    held = (places.join(large.select("group").distinct(), "group").join(sets, "node")
-            .withColumn("block", F.pmod(F.xxhash64("node"), blocks + 1).cast("int")))
-    asked = large.withColumn("block", F.explode(F.sequence(F.lit(0), blocks))).join(sets, "node")
-    columns = ["group", "block", "node", "linked", "shingles"]
+    asking = large.groupBy("group").agg(F.floor(F.count(F.lit(1)) / BLOCK).cast("int").alias("_last"))
+    held = (places.join(asking, "group").join(sets, "node")
+            .withColumn("block", F.pmod(F.xxhash64("node"), blocks + 1).cast("int"))
+            .withColumn("asking", F.explode(F.sequence(F.lit(0), "_last"))))
+    asked = (large.join(asking, "group").withColumn("asking", F.pmod(F.xxhash64("node"), F.col("_last") + 1).cast("int"))
+             .withColumn("block", F.explode(F.sequence(F.lit(0), blocks))).join(sets, "node"))
+    columns = ["group", "block", "asking", "node", "linked", "shingles"]
     asked = asked.select(*[F.col(c).alias(f"_{c}") for c in columns])
-    many = (held.select(columns).groupBy("group", "block").cogroup(asked.groupBy("_group", "_block"))
+    many = (held.select(columns).groupBy("group", "block", "asking")
+            .cogroup(asked.groupBy("_group", "_block", "_asking"))
             .applyInPandas(_search_block, "a long, b long"))
     return staged(few.unionByName(many), "links")
 
