@@ -1,22 +1,21 @@
 """Score texts with a weighted backoff automaton.
 
-N-grams of the corpus that are frequent enough become the states and arcs of an
-automaton; where a state has no arc for the next word, a failure arc leads to
-the state of the shorter context at the price of a backoff weight. A text is
-read once from left to right: the state is carried along, and log-probabilities
-add up.
-
-Every word of the corpus is counted. Words above a fixed share of all tokens, of
-which there can be no more than one over that share, go to every task with the
-automaton. All others are rare by definition, so they can be joined with their
-counts without any hot key.
+Every n-gram that occurs twice or more is an arc of the automaton, from the state
+of its first words; where a state has no arc for the next word, a failure arc
+leads to the state of the shorter context at the price of a backoff weight.
+
+Weights are pushed along the arcs: a state's backoff weight is paid on entering
+it, and an arc that is there gives it back. So the log-probability of a text is a
+sum with one term for each n-gram in it, whatever the path, and needs no memory
+of the whole automaton. Terms above a fixed share of all tokens, of which there
+can be no more than one over that share for each length, go to every task. All
+others are rare by definition, so they can be joined by key without any hot key.
 """
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,189 +27,177 @@ from sitelens.llm.storage import staged
 from sitelens.llm.words import WordHashes
 
 END = 0x5E17D0C5
-WORD_BITS = 23
+LEAST = 2
+COUNTED_ROWS = 4096
+HOT_SHARE = 1e-4
 
 
-@dataclass
-class Words:
-    """The frequent words, most frequent first; ``contexts`` of them can be states."""
-
-    hashes: np.ndarray
-    ranks: np.ndarray
-    counts: np.ndarray
-    contexts: int
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Each word's rank, or -1."""
-        if not len(self.hashes):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.ranks[at], -1)
-
-
-def place(keys: np.ndarray, sought: np.ndarray) -> np.ndarray:
-    """The position of each sought key in sorted ``keys``, or -1."""
-    if not len(keys):
-        return np.full(len(sought), -1)
-    at = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
-    return np.where(keys[at] == sought, at, -1)
-
-
-def ngram_keys(ranks: np.ndarray, contexts: int, levels: list[np.ndarray]) -> np.ndarray:
-    """Keys of the runs of ``len(levels) + 2`` words whose shorter runs were all kept."""
-    index = np.where(ranks < contexts, ranks, -1)
-    for keys in [*levels, None]:
-        sought = np.where((index[:-1] >= 0) & (index[1:] >= 0), (index[:-1] << WORD_BITS) | ranks[-len(index) + 1:], -1) \
-            if len(index) > 1 else np.zeros(0, np.int64)
-        if keys is None:
-            return sought[sought >= 0]
-        index = place(keys, sought)
-    raise AssertionError
+def longer(keys: np.ndarray) -> np.ndarray:
+    """Keys of the runs that are one word longer than those of ``keys``."""
+    return joined(keys[:-1], keys[1:])
+
+
+def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The key of a run, from the keys of the run without its last and without its first word."""
+    out = (left ^ (left >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + right
+    out = (out ^ (out >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return out ^ (out >> np.uint64(32))
 
 
 @dataclass
-class Automaton:
-    """State 0 has no context; ``arcs`` maps (state, word) to (log10 probability, next state)."""
-
-    base: array
-    contexts: int
-    arcs: dict[int, tuple[float, int]] = field(default_factory=dict)
-    fail: list[int] = field(default_factory=list)
-    weight: list[float] = field(default_factory=list)
-
-    def step(self, state: int, word: int) -> tuple[float, int]:
-        """Read one word; a word of rank -1 ends the context and costs nothing here."""
-        total = 0.0
-        while state:
-            arc = self.arcs.get((state << WORD_BITS) | word) if word >= 0 else None
-            if arc is not None:
-                return total + arc[0], arc[1]
-            total += self.weight[state]
-            state = self.fail[state]
-        if word < 0:
-            return total, 0
-        return total + self.base[word], word + 1 if word < self.contexts else 0
-
-    def read(self, words: list[int]) -> float:
-        state, total, step = 0, 0.0, self.step
-        for word in words:
-            cost, state = step(state, word)
-            total += cost
-        return total
-
-
-def build(words: Words, levels: list[tuple[np.ndarray, np.ndarray]], tokens: int, distinct: int,
-          discount: float = 0.5) -> Automaton:
-    """Make the automaton from kept n-grams (sorted keys and counts for each length from 2 up).
+class Terms:
+    """The frequent terms by sorted key: whether each is a word, the log of a word's count plus one, and the pushed weight."""
 
-    A kept n-gram has its discounted relative frequency. What that leaves of a
-    state's probability goes to the shorter context, scaled to the words that
-    have no arc of their own.
-    """
-    base = np.log10((words.counts + 1) / (tokens + distinct + 1))
-    model = Automaton(array("d", base), words.contexts)
-    model.fail, model.weight = [0] * (words.contexts + 1), [0.0] * (words.contexts + 1)
-    seen = words.counts[:words.contexts]
-    first_state, ends = 1, np.arange(words.contexts)
-    for n, (keys, counts) in enumerate(levels):
-        context, word = keys >> WORD_BITS, keys & ((1 << WORD_BITS) - 1)
-        chance = (counts - discount) / np.maximum(seen[context], counts)
-        states = first_state + context
-        shorter = np.array([10 ** model.step(model.fail[s], w)[0] for s, w in zip(states.tolist(), word.tolist())])
-        used, lower = np.bincount(context, chance, len(seen)), np.bincount(context, shorter, len(seen))
-        left = np.log10(np.maximum(1 - used, 1e-6) / np.maximum(1 - lower, 1e-6))
-        model.weight[first_state:first_state + len(seen)] = np.where(np.bincount(context, minlength=len(seen)) > 0, left, 0.0).tolist()
-        next_state = len(model.fail)
-        last = n == len(levels) - 1
-        suffixes = [model.step(model.fail[s], w)[1] for s, w in zip(states.tolist(), word.tolist())]
-        targets = suffixes if last else list(range(next_state, next_state + len(keys)))
-        for s, w, p, to in zip(states.tolist(), word.tolist(), np.log10(chance).tolist(), targets):
-            model.arcs[(s << WORD_BITS) | w] = (p, to)
-        if not last:
-            model.fail += suffixes
-            model.weight += [0.0] * len(keys)
-            first_state, seen = next_state, counts
-    return model
-
-
-def _counted(texts: DataFrame, keys_of, job: str) -> DataFrame:
+    keys: np.ndarray
+    known: np.ndarray
+    logs: np.ndarray
+    weights: np.ndarray
+
+    def read(self, keys: np.ndarray) -> tuple[int, float, float, np.ndarray]:
+        """Sums over the terms held here, and the keys of the others."""
+        if not len(self.keys):
+            return 0, 0.0, 0.0, keys
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        held = self.keys[at] == keys
+        found = at[held]
+        return int(self.known[found].sum()), float(self.logs[found].sum()), float(self.weights[found].sum()), keys[~held]
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
     """(key, n) over all texts, summed within each batch before the shuffle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = [keys_of(np.append(hashes.of(t), np.uint64(END))) for t in values(batch.column("text"))]
+            found = [np.append(hashes.of(t), np.uint64(END)) for t in values(batch.column("text"))]
             if found:
                 keys, n = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    return staged(texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), job)
+    return staged(texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
 
 
-def _frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys counted ``least`` times or more, sorted, and their counts."""
-    rows = counts.filter(F.col("n") >= least).toPandas()
-    keys, n = rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
-    order = np.argsort(keys)
-    return keys[order], n[order]
+def _ngram_counts(texts: DataFrame, order: int) -> DataFrame:
+    """(size, key, left, right, n) of each n-gram from two words up that occurs ``LEAST`` times or more.
+
+    ``left`` is the key of the n-gram without its last word, ``right`` without its first.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in small(batches, COUNTED_ROWS):
+            runs = [np.append(hashes.of(t), np.uint64(END)) for t in values(batch.column("text"))]
+            for size in range(2, order + 1):
+                runs = [r for r in runs if len(r) > 1]
+                if not runs:
+                    break
+                left, right = np.concatenate([r[:-1] for r in runs]), np.concatenate([r[1:] for r in runs])
+                runs = [longer(r) for r in runs]
+                _, at, n = np.unique(np.concatenate(runs), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(n), size, np.int32)), pa.array(left[at].view(np.int64)),
+                     pa.array(right[at].view(np.int64)), pa.array(n)], ["size", "left", "right", "n"])
+
+    def with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (batch.column(c).to_numpy().view(np.uint64) for c in ("left", "right"))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(joined(left, right).view(np.int64))],
+                                             [*batch.schema.names, "key"])
+
+    schema = "size int, left long, right long, n long"
+    counts = texts.mapInArrow(run, schema).groupBy("size", "left", "right").agg(F.sum("n").alias("n"))
+    return staged(counts.filter(F.col("n") >= LEAST).mapInArrow(with_key, f"{schema}, key long"), "ngrams")
+
+
+def _looked_up(rows: DataFrame, found: DataFrame, key: str, hot: float) -> DataFrame:
+    """Join ``rows`` with ``found`` by ``key``. Keys counted ``hot`` times or more (``_n``) are few, and broadcast."""
+    often = found.filter(F.col("_n") >= hot)
+    rest = rows.join(F.broadcast(often.select(key)), key, "left_anti").join(found.filter(F.col("_n") < hot), key)
+    return rows.join(F.broadcast(often), key).unionByName(rest)
+
+
+def _terms(counts: DataFrame, ngrams: DataFrame, order: int, tokens: int, log_total: float,
+           discount: float) -> DataFrame:
+    """(size, key, n, known, logs, weight): the pushed weight of each word and kept n-gram.
+
+    A kept n-gram has its discounted relative frequency. What that leaves of a
+    state's probability goes to the shorter context, scaled to the words that
+    have no arc of their own. Parts of a kept n-gram are always kept, as they
+    occur at least as often.
+    """
+    terms, hot = None, max(2.0, HOT_SHARE * tokens)
+    log_count = F.log10(F.col("n") + 1)
+    level = counts.select("key", "n", F.lit(1).alias("known"), log_count.alias("logs"),
+                          (log_count - log_total).alias("chance"), F.lit(0.0).alias("gain"))
+    for size in range(1, order + 1):
+        states = level.withColumn("backoff", F.lit(0.0))
+        if size < order:
+            ends = level.select(F.col("key").alias("right"), F.col("n").alias("_n"), F.col("chance").alias("lower"))
+            arcs = staged(_looked_up(ngrams.filter(F.col("size") == size + 1), ends, "right", hot)
+                          .select("key", "left", "n", "lower"), "arcs")
+            used = arcs.groupBy(F.col("left").alias("key")).agg(
+                F.sum(F.col("n") - discount).alias("_used"), F.sum(F.pow(F.lit(10.0), "lower")).alias("_lower"))
+            backoff = F.log10(F.greatest(1 - F.col("_used") / F.col("n"), F.lit(1e-6))
+                              / F.greatest(1 - F.col("_lower"), F.lit(1e-6)))
+            states = staged(level.join(used, "key", "left").withColumn("backoff", F.coalesce(backoff, F.lit(0.0)))
+                            .drop("_used", "_lower"), "states")
+            starts = states.select(F.col("key").alias("left"), F.col("n").alias("_n"), "backoff")
+            chance = F.log10((F.col("n") - discount) / F.col("_n"))
+            level = staged(_looked_up(arcs, starts, "left", hot).select(
+                "key", "n", F.lit(0).alias("known"), F.lit(0.0).alias("logs"), chance.alias("chance"),
+                (chance - F.col("backoff") - F.col("lower")).alias("gain")), "level")
+        own = states.select(F.lit(size).alias("size"), "key", "n", "known", "logs",
+                            (F.col("gain") + F.col("backoff")).alias("weight"))
+        terms = terms.unionByName(own) if terms else own
+    return terms
 
 
 def score_texts(docs: DataFrame, learn_from: Column, order: int = 3, word_share: float = 2e-7,
-                ngram_share: float = 2e-6) -> DataFrame:
+                ngram_share: float = 5e-7, discount: float = 0.5) -> DataFrame:
     """Score (doc_id, text) with a model learnt from the rows that satisfy ``learn_from``.
 
     Words are compared without regard to the case of A-Z, and every text ends
-    with an end token. Words with ``word_share`` of all tokens are kept in
-    memory, n-grams need ``ngram_share`` and two occurrences. A null text
-    counts as empty. Returns doc_id, n_tokens, n_known, train_tokens,
-    base_score (single words, add-one smoothing) and score, in log10.
+    with an end token. Words with ``word_share`` of all tokens and n-grams with
+    ``ngram_share`` are kept in memory, the others are joined; the shares don't
+    affect the result. A null text counts as empty. Returns doc_id, n_tokens,
+    n_known, train_tokens, base_score (single words, add-one smoothing) and
+    score, in log10.
     """
     texts = docs.filter(learn_from).select("text")
-    counts = _counted(texts, lambda h: h, "words")
-    size = counts.agg(F.count(F.lit(1)).alias("distinct"), F.sum("n").alias("tokens")).first()
-    distinct, tokens = size["distinct"], size["tokens"] or 0
-    keys, n = _frequent(counts, word_share * tokens)
-    hashes = keys.view(np.uint64)
-    by_hash = np.argsort(hashes)
-    hashes, n = hashes[by_hash], n[by_hash]
-    ranks = np.empty(len(n), np.int64)
-    common = np.argsort(-n, kind="stable")
-    ranks[common] = np.arange(len(n))
-    least = max(2.0, ngram_share * tokens)
-    context = docs.sparkSession.sparkContext
-    words = Words(hashes, ranks, n[common], int((n >= least).sum()))
-    shared, levels = context.broadcast(words), []
-    for _ in range(order - 1):
-        known = [keys for keys, _ in levels]
-        levels.append(_frequent(_counted(
-            texts, lambda h: ngram_keys(shared.value.find(h), shared.value.contexts, known), "ngrams"), least))
-    model = context.broadcast(build(words, levels, tokens, distinct))
+    counts = _word_counts(texts)
+    total = counts.agg(F.count(F.lit(1)).alias("distinct"), F.sum("n").alias("tokens")).first()
+    distinct, tokens = total["distinct"], total["tokens"] or 0
     log_total = float(np.log10(tokens + distinct + 1))
+    terms = _terms(counts, _ngram_counts(texts, order), order, tokens, log_total, discount)
+    frequent = F.col("n") >= F.when(F.col("size") == 1, word_share * tokens).otherwise(ngram_share * tokens)
+    held = terms.filter(frequent).select("key", "known", "logs", "weight").toPandas()
+    keys = held["key"].to_numpy(np.int64).view(np.uint64)
+    by_key = np.argsort(keys)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        Terms(keys[by_key], *(held[c].to_numpy(t)[by_key] for c, t in (("known", np.int8), ("logs", float), ("weight", float)))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cached, words, automaton = WordHashes(), shared.value, model.value
-        logs = np.log10(words.counts + 1.0)
+        cached, model = WordHashes(), shared.value
         for batch in small(batches):
             rows = []
             for text in batch.column("text").to_pylist():
-                hashes = np.append(cached.of(text), np.uint64(END))
-                ranks = words.find(hashes)
-                held = ranks[ranks >= 0]
-                rows.append((len(hashes), len(held), logs[held].sum(), automaton.read(ranks.tolist()),
-                             hashes[ranks < 0].view(np.int64)))
+                runs = [np.append(cached.of(text), np.uint64(END))]
+                for _ in range(order - 1):
+                    runs.append(longer(runs[-1]))
+                known, logs, weight, rare = model.read(np.concatenate(runs))
+                rows.append((len(runs[0]), known, logs, weight, rare.view(np.int64)))
             columns = list(zip(*rows)) or [[]] * 5
             types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row"), *[pa.array(c, t) for c, t in zip(columns, types)]],
-                ["doc_id", "row", "n_tokens", "held", "logs", "read", "rare"])
+                ["doc_id", "row", "n_tokens", "held", "logs", "weight", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = staged(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text").mapInArrow(
-        run, f"doc_id {kind}, row long, n_tokens long, held long, logs double, read double, rare array<long>"), "scores")
+        run, f"doc_id {kind}, row long, n_tokens long, held long, logs double, weight double, rare array<long>"), "scores")
     rare = (scored.select("row", F.explode("rare").alias("key"))
-            .join(counts.filter(F.col("n") < word_share * tokens), "key")
-            .groupBy("row").agg(F.count(F.lit(1)).alias("_known"), F.sum(F.log10(F.col("n") + 1)).alias("_logs")))
-    known, logs = F.coalesce("_known", F.lit(0)), F.coalesce("_logs", F.lit(0.0))
-    return scored.withColumn("_rare", F.size("rare")).drop("rare").join(rare, "row", "left").select(
+            .join(terms.filter(~frequent).select("key", "known", F.col("logs").alias("_log"), F.col("weight").alias("_w")), "key")
+            .groupBy("row").agg(F.sum("known").alias("_known"), F.sum("_log").alias("_logs"), F.sum("_w").alias("_weight")))
+    known, logs, weight = (F.coalesce(c, F.lit(0)) for c in ("_known", "_logs", "_weight"))
+    base = F.col("logs") + logs - F.col("n_tokens") * log_total
+    return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("held") + known).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + logs - F.col("n_tokens") * log_total).alias("base_score"),
-        (F.col("read") + logs - F.col("_rare") * log_total).alias("score"))
+        base.alias("base_score"), (base + F.col("weight") + weight).alias("score"))

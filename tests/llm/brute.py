@@ -41,6 +41,29 @@ def jaccard_components(rows):
     return {i: (len(sets[i]), find(i)) for i in sets}
 
 
+def backoff_scores(texts, learnt, discount=0.5):
+    """log10 of each text's probability, word by word, under a model of the runs of up to 3 words in ``learnt``."""
+    split = lambda t: [*WORD.findall(lowered(t)), None]
+    counts = Counter(tuple(w[i:i + n]) for w in map(split, learnt) for n in (1, 2, 3) for i in range(len(w) - n + 1))
+    singles = [n for gram, n in counts.items() if len(gram) == 1]
+    total, arcs, weights = sum(singles) + len(singles) + 1, {}, {}
+    for gram, n in counts.items():
+        if len(gram) > 1 and n >= 2:
+            arcs.setdefault(gram[:-1], {})[gram[-1]] = (n - discount) / counts[gram[:-1]]
+
+    def chance(context, word):
+        if not context:
+            return (counts[(word,)] + 1) / total
+        if word in arcs.get(context, {}):
+            return arcs[context][word]
+        if context in arcs and context not in weights:
+            own = arcs[context]
+            weights[context] = max(1 - sum(own.values()), 1e-6) / max(1 - sum(chance(context[1:], w) for w in own), 1e-6)
+        return weights.get(context, 1) * chance(context[1:], word)
+
+    return [sum(np.log10(chance(tuple(w[max(0, i - 2):i]), w[i])) for i in range(len(w))) for w in map(split, texts)]
+
+
 def rule_counts(text):
     text = text or ""
     words = WORD.findall(text)
