@@ -50,8 +50,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents of each source, some of them twice, until the mix has its target weights."""
-    return mixing.mix(docs)
+    """Take whole documents of each source, some of them twice, until the mix has its target weights."""
+    return mixing.mix(docs, whole=True)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

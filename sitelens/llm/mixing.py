@@ -113,27 +113,29 @@ def take(rows: DataFrame, cuts: DataFrame) -> DataFrame:
 def mixed_sizes(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
     """doc_id, size, source_size, target and taken for each row of (doc_id, text, source).
 
-    Sizes are word counts; a null text has none. Rows that repeat a doc_id within
-    a source share a key and are cut alike.
+    Sizes are word counts; a null text has none. Rows that repeat both doc_id and
+    text within a source share a key and are cut alike.
     """
     sized = staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                               random_key(seed, F.col("doc_id")).alias("key")), "mixing")
+                               random_key(seed, F.col("doc_id"), F.col("text")).alias("key")), "mixing")
     return take(sized, source_cuts(sized, **targets)).select(
         "doc_id", "size", "source_size", "target", "taken")
 
 
-def mix(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
+def mix(docs: DataFrame, seed: int = 0, whole: bool = False, **targets) -> DataFrame:
     """The mixed documents themselves, with the columns of ``docs``.
 
     A document comes out once for each time the mix takes it. The document at
-    which a source's budget ends keeps only the words that still fit; documents
-    beyond it, and those without words, are left out.
+    which a source's budget ends keeps only the words that still fit, or all of
+    them with ``whole``; documents beyond it, and those without words, are left out.
     """
     names = docs.columns
     sized = docs.select(F.struct(*[F.col(f"`{n}`") for n in names]).alias("doc"), "source",
                         word_count(F.col("text")).alias("size"),
-                        random_key(seed, F.col("doc_id")).alias("key"))
+                        random_key(seed, F.col("doc_id"), F.col("text")).alias("key"))
     cuts = source_cuts(staged(sized.select("source", "size", "key"), "mixing"), **targets)
+    if whole:
+        cuts = cuts.withColumn("cut_words", F.when(F.col("cut_words") > 0, F.lit(2 ** 62)).otherwise(0))
     copies = take(sized, cuts).filter("taken > 0").withColumn(
         "_words", F.explode(F.expr("transform(sequence(1, ceil(taken / size)), i -> least(size, taken - (i - 1) * size))")))
     spaced = F.regexp_extract_all(F.col("doc.text"), F.lit(rf"[{SPACE}]*[^{SPACE}]+"), F.lit(0))
