@@ -6,14 +6,15 @@ counts and checksums of them, which are small enough to compare between runs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import (chat_format, host_rules, jaccard_join, lm_scoring, mixing, packing, quality_model,
-                          secret_scan, toxicity, vector_search)
-from sitelens.llm.storage import table
+from sitelens.llm import (chat_format, host_rules, jaccard_join, lm_scoring, mixing, packing, part_codes, quality_model,
+                          repeats, secret_scan, toxicity, vector_search, whitening)
+from sitelens.llm.storage import staged, table
 from sitelens.llm.training import remainder
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -101,3 +102,25 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard_join.similar_components(table(spark, root, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats an earlier one, and a digest of the rest."""
+    left = repeats.remove_repeats(table(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["size"]).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 16 leading whitened coordinates of each embedding."""
+    return whitening.whiten(table(spark, root, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding in 16 bytes, with its error and that of all embeddings with its label."""
+    coded, codebooks = part_codes.compress(table(spark, root, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = staged(coded, "vector_codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
