@@ -7,8 +7,8 @@ the piece's key; neighbouring pieces overlap, so each string lies in one piece.
 Pieces of one key meet in one task, and equal strings with them.
 
 Most keys occur in one document only. They are counted first, and a filter of
-fixed size keeps all but a few of their pieces from being sent at all. Equal
-pieces are sent once, for the first document that has them.
+fixed size keeps all but a few of their pieces from being sent at all. Keys of
+very many documents, too large for one task, are looked up string by string.
 
 A task sorts the suffixes of its pieces and scans the lengths of their common
 prefixes with a stack. That gives the tree of intervals: each is a string with
@@ -31,10 +31,10 @@ from sitelens.llm.storage import staged
 RUN = 16
 CHUNK = 1 << 20
 FILTER_BITS = 1 << 27
-# The most strings in a piece, the bytes of pieces sorted at once, and the different pieces of one key that a task takes.
+# The most strings in a piece, the bytes of pieces that a task takes at once, and the documents whose pieces of one key it takes.
 PIECE_STRINGS = 64
-SORTED_BYTES = 1 << 20
-KEY_PIECES = 20_000
+TASK_BYTES = 1 << 20
+KEY_DOCUMENTS = 20_000
 LAST = (1 << 63) - 1
 
 
@@ -80,7 +80,7 @@ def cut(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np
         key, end, start = (np.repeat(x, split) for x in (keys[start], ends, start))
         start = start + extra * PIECE_STRINGS
         strings = np.minimum(end - start, PIECE_STRINGS)
-        yield np.searchsorted(offsets, start + at, "right") - 1, start + at, strings, key.view(np.int64)
+        yield np.searchsorted(offsets, start + at, "right") - 1, start + at, strings, (key >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -146,8 +146,8 @@ def maximal_repeats(data: np.ndarray, offsets: np.ndarray, least: int) -> Iterat
                 yield length, start[a + i:a + j + 1]
 
 
-def repeated_parts(data: np.ndarray, offsets: np.ndarray, first: np.ndarray, least: int) -> pa.Array:
-    """For each piece, the (start, size) runs that the pieces of a smaller ``first`` document cover with repeats."""
+def covered_parts(data: np.ndarray, offsets: np.ndarray, first: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(piece, start, size) of the runs in each piece that repeats of pieces of a smaller ``first`` document cover."""
     change = np.zeros(len(data) + 1, np.int64)
     for size, starts in maximal_repeats(data, offsets, least):
         docs = first[np.searchsorted(offsets, starts, "right") - 1]
@@ -159,102 +159,110 @@ def repeated_parts(data: np.ndarray, offsets: np.ndarray, first: np.ndarray, lea
     edge[offsets] = True
     start = np.flatnonzero(covered & (edge[:-1] | ~np.append(False, covered[:-1])))
     end = np.flatnonzero(covered & (edge[1:] | ~np.append(covered[1:], False))) + 1
-    runs = pa.StructArray.from_arrays([pa.array(start - offsets[np.searchsorted(offsets, start, "right") - 1], pa.int32()),
-                                       pa.array(end - start, pa.int32())], names=["start", "size"])
-    return pa.ListArray.from_arrays(np.searchsorted(start, offsets).astype(np.int32), runs)
+    piece = np.searchsorted(offsets, start, "right") - 1
+    return piece, start - offsets[piece], end - start
+
+
+def _spans(rows: pa.Table, least: int) -> pa.RecordBatch:
+    """What the pieces in ``rows`` repeat of smaller documents, once all pieces of their keys are there."""
+    texts = rows["text"].combine_chunks().dictionary_encode()
+    which, doc, start = texts.indices.to_numpy(), rows["doc"].to_numpy(), rows["start"].to_numpy()
+    data, offsets = text_bytes(texts.dictionary)
+    first = np.full(len(texts.dictionary), LAST)
+    np.minimum.at(first, which, doc)
+    piece, at, size = covered_parts(data, offsets, first, least)
+    # A later copy of a piece is repeated as a whole, its first copy only where a smaller document has the same.
+    copy = np.flatnonzero(doc > first[which])
+    original = np.flatnonzero(doc == first[which])
+    low, high = np.searchsorted(piece, which[original]), np.searchsorted(piece, which[original], "right")
+    runs = np.arange((high - low).sum()) + np.repeat(low - ((high - low).cumsum() - (high - low)), high - low)
+    original = np.repeat(original, high - low)
+    row = np.concatenate([copy, original])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(doc[row]), rows["hash"].combine_chunks().take(pa.array(row)),
+         pa.array(np.concatenate([start[copy], start[original] + at[runs]])),
+         pa.array(np.concatenate([np.diff(offsets)[which[copy]], size[runs]]))], names=["doc", "hash", "start", "size"])
 
 
 def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows sorted by key in tables of bounded size that hold all rows of their keys."""
-    held = []
+    held, size = [], 0
     for batch in small(batches):
         held.append(batch)
-        if sum(b.column("text").nbytes for b in held) >= SORTED_BYTES:
+        size += len(text_bytes(batch.column("text"))[0])
+        if size >= TASK_BYTES:
             rows = pa.Table.from_batches(held)
-            begin = int(np.searchsorted(keys := rows["key"].to_numpy(), keys[-1]))
-            if begin:
-                yield rows.slice(0, begin)
-                held = rows.slice(begin).combine_chunks().to_batches()
+            keys = rows["key"].to_numpy()
+            begin = int(np.searchsorted(keys, keys[-1]))
+            yield rows.slice(0, begin)
+            held = rows.slice(begin).combine_chunks().to_batches()
+            size = 0
     if held:
         yield pa.Table.from_batches(held)
 
 
-def repeated_spans(docs: DataFrame, length: int = 50, key_pieces: int = KEY_PIECES) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 50, key_documents: int = KEY_DOCUMENTS) -> DataFrame:
     """(doc, hash, start, size): runs of bytes that also stand in a document with a smaller id.
 
     ``docs`` holds ``doc`` (long, not null), ``hash`` and ``text`` (binary). Every
     string of ``length`` bytes that starts in a smaller ``doc`` lies in some run;
     runs of one document may overlap. Rows that share a ``doc`` aren't compared.
     """
-    spark = docs.sparkSession
-
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
             for text, _, _, key in cut(*text_bytes(batch.column("text")), length):
-                doc = batch.column("doc").to_numpy()[text]
-                once = np.unique(key.view(np.uint64) ^ (doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)[1]
-                yield pa.RecordBatch.from_arrays([pa.array(key[once])], names=["key"])
+                # One row per text and key.
+                once = np.unique((text.astype(np.int64) << 32) | key.view(np.uint32))
+                yield pa.RecordBatch.from_arrays([pa.array(once.astype(np.uint32).view(np.int32))], names=["key"])
 
-    shared = docs.select("doc", "text").mapInArrow(keys, "key long").groupBy("key").count().filter("count > 1")
+    shared = staged(docs.select("text").mapInArrow(keys, "key int").groupBy("key").agg(
+        F.count(F.lit(1)).alias("documents")).filter("documents > 1"), "repeat_keys")
     # One bit per shared key, in words of 64: at most FILTER_BITS / 64 rows come to the driver.
-    words = shared.groupBy(F.pmod(F.shiftright("key", 6), F.lit(FILTER_BITS // 64)).cast("int").alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow()
+    words = shared.groupBy(F.shiftright(F.col("key").bitwiseAND(FILTER_BITS - 1), 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, key & 63))").alias("bits")).toArrow()
     bits = np.zeros(FILTER_BITS // 64, np.int64)
     bits[words["word"].to_numpy()] = words["bits"].to_numpy()
-    sent = spark.sparkContext.broadcast(bits)
+    sent = docs.sparkSession.sparkContext.broadcast(bits)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
             data, offsets = text_bytes(batch.column("text"))
             for text, start, strings, key in cut(data, offsets, length):
-                held = (sent.value[(key >> 6) % (FILTER_BITS // 64)] >> (key & 63)) & 1 == 1
+                held = (sent.value[(key & (FILTER_BITS - 1)) >> 6] >> (key & 63)) & 1 == 1
                 text, start, size, key = text[held], start[held], strings[held] + length - 1, key[held]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc").take(pa.array(text)), batch.column("hash").take(pa.array(text)),
                      pa.array(start - offsets[text]), pa.array(key), joined(data, start, size)],
                     names=["doc", "hash", "start", "key", "text"])
 
-    found = docs.select("doc", "hash", "text").mapInArrow(pieces, "doc long, hash long, start long, key long, text binary")
-    distinct = staged(found.groupBy("key", "text").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("copies")).select(
-        "key", F.xxhash64("text").alias("piece"), "text", "first", "copies"), "repeat_pieces")
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_keys(batches):
-            key = rows["key"].to_numpy()
-            same = np.append(key[1:] == key[:-1], False)
-            several = same | np.append(False, same[:-1])
-            for part, compared in ((rows.filter(pa.array(several)), True), (rows.filter(pa.array(~several)), False)):
-                if part.num_rows:
-                    first = part["first"].to_numpy()
-                    runs = (repeated_parts(*text_bytes(part["text"].combine_chunks()), first, length) if compared
-                            else pa.array([[]] * part.num_rows, pa.list_(pa.struct([("start", pa.int32()), ("size", pa.int32())]))))
-                    yield pa.RecordBatch.from_arrays([part[c].combine_chunks() for c in ("key", "piece", "first", "copies")] + [runs],
-                                                     names=["key", "piece", "first", "copies", "runs"])
-
-    schema = "key long, piece long, first long, copies long, runs array<struct<start: int, size: int>>"
-    common = staged(distinct.groupBy("key").count().filter(F.col("count") > key_pieces).select("key"), "repeat_keys")
-    rare = distinct if common.isEmpty() else distinct.join(common, "key", "left_anti")
-    judged = rare.repartition("key").sortWithinPartitions("key").mapInArrow(compare, schema)
-    if rare is not distinct:
-        judged = judged.unionByName(_judged_singly(distinct.join(common, "key", "left_semi"), length))
-    judged = judged.filter("copies > 1 or size(runs) > 0")
-    # A later copy of a piece is repeated as a whole, its first copy only where an earlier document has the same.
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("bytes").alias("size")))
-    return (found.select("doc", "hash", "start", "key", F.xxhash64("text").alias("piece"), F.octet_length("text").alias("bytes"))
-            .join(judged, ["key", "piece"])
-            .select("doc", "hash", F.col("start").alias("at"), F.explode(F.when(F.col("doc") > F.col("first"), whole).otherwise(F.col("runs"))).alias("run"))
-            .select("doc", "hash", (F.col("at") + F.col("run.start")).alias("start"), F.col("run.size").cast("long").alias("size")))
-
-
-def _judged_singly(pieces: DataFrame, length: int) -> DataFrame:
-    """The same for pieces whose key is too common for one task: each string looks up its first document."""
-    strings = pieces.select("key", "piece", "first", F.explode(F.sequence(F.lit(1), F.octet_length("text") - length + 1)).alias("at"),
-                            F.substring("text", F.col("at"), F.lit(length)).alias("string"))
+            if rows.num_rows:
+                yield _spans(rows, length)
+
+    found = docs.select("doc", "hash", "text").mapInArrow(pieces, "doc long, hash long, start long, key int, text binary")
+    common = staged(shared.filter(F.col("documents") > key_documents).select("key"), "common_repeat_keys")
+    several = not common.isEmpty()
+    rare = found.join(common, "key", "left_anti") if several else found
+    spans = rare.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc long, hash long, start long, size long")
+    return spans.unionByName(_common_spans(found.join(common, "key", "left_semi"), length)) if several else spans
+
+
+def _common_spans(pieces: DataFrame, length: int) -> DataFrame:
+    """The same for pieces whose key is too common for one task: each string looks up its first document.
+
+    Equal pieces and strings are counted before they are sent.
+    """
+    distinct = pieces.groupBy("text").agg(F.min("doc").alias("first"))
+    strings = distinct.select("text", "first", F.explode(F.sequence(F.lit(1), F.octet_length("text") - length + 1)).alias("at")).withColumn(
+        "string", F.substring("text", F.col("at"), F.lit(length)))
     least = strings.groupBy("string").agg(F.min("first").alias("least"))
-    runs = strings.join(least, "string").filter("least < first").groupBy("key", "piece").agg(
-        F.collect_list(F.struct((F.col("at") - 1).alias("start"), F.lit(length).alias("size"))).alias("runs"))
-    return pieces.join(runs, ["key", "piece"], "left").select(
-        "key", "piece", "first", "copies", F.coalesce("runs", F.array().cast("array<struct<start: int, size: int>>")).alias("runs"))
+    runs = strings.join(least, "string").groupBy("text", "first").agg(F.collect_list(F.when(
+        F.col("least") < F.col("first"), F.struct((F.col("at") - 1).alias("at"), F.lit(length).alias("size")))).alias("runs"))
+    whole = F.array(F.struct(F.lit(0).alias("at"), F.octet_length("text").alias("size")))
+    return pieces.join(runs, "text").select(
+        "doc", "hash", "start", F.explode(F.when(F.col("doc") > F.col("first"), whole).otherwise(F.col("runs"))).alias("run")).select(
+        "doc", "hash", (F.col("start") + F.col("run.at")).alias("start"), F.col("run.size").cast("long").alias("size"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:

@@ -43,9 +43,9 @@ def texts():
     return rows + rows[:3] + [(7, "another text of id 7 " + passage), (None, passage), (None, prose[3])]
 
 
-@pytest.mark.parametrize("key_pieces", [20_000, 3])
-def test_repeats_are_removed(spark, texts, monkeypatch, key_pieces):
-    monkeypatch.setattr(repeats.repeated_spans, "__defaults__", (50, key_pieces))
+@pytest.mark.parametrize("key_documents", [20_000, 3])
+def test_repeats_are_removed(spark, texts, monkeypatch, key_documents):
+    monkeypatch.setattr(repeats.repeated_spans, "__defaults__", (50, key_documents))
     docs = spark.createDataFrame([(*r, "h", "k", 1) for r in texts], DOCS).repartition(5)
     found = repeats.remove_repeats(docs).collect()
     assert sorted((repeats.LAST if r.doc_id is None else r.doc_id, sum(x["size"] for x in r.removed), len(r.removed),
