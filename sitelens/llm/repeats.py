@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +32,12 @@ from sitelens.llm.storage import staged
 RUN = 16
 CHUNK = 1 << 20
 FILTER_BITS = 1 << 27
-# The most strings in a piece, the bytes of pieces that a task takes at once, and the documents whose pieces of one key it takes.
+# The most strings in a piece, the bytes of pieces that a task takes at once, the documents whose pieces of one key it
+# takes, and about how many suffixes it sorts at once.
 PIECE_STRINGS = 64
 TASK_BYTES = 1 << 20
-KEY_DOCUMENTS = 20_000
+KEY_DOCUMENTS = 200_000
+SUFFIXES = 100_000
 LAST = (1 << 63) - 1
 
 
@@ -114,16 +117,29 @@ def intervals(common: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
 
 
 def maximal_repeats(data: np.ndarray, offsets: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray]]:
-    """(length, all start positions) of each maximal repeat of ``least`` bytes or more in short texts.
+    """(length, all start positions) of each maximal repeat of ``least`` bytes, 16 or more, in short texts.
 
     A repeat is maximal if its occurrences differ in the byte before them, and in the one after.
     """
-    sizes = np.diff(offsets)
-    count = np.maximum(sizes - least + 1, 0)
+    count = np.maximum(np.diff(offsets) - least + 1, 0)
     start = np.arange(count.sum()) + np.repeat(offsets[:-1] - (count.cumsum() - count), count)
-    left = np.repeat(offsets[1:], count) - start
+    end = np.repeat(offsets[1:], count)
+    parts = 1 + len(start) // SUFFIXES
+    if parts == 1:
+        yield from _repeats_of(data, start, end, offsets, least)
+        return
+    # Suffixes with a common prefix begin with the same run, and so fall into the same part.
+    part = run_hashes(data)[start] % np.uint64(parts)
+    order = part.argsort(kind="stable")
+    for rows in np.split(order, np.searchsorted(part[order], np.arange(1, parts))):
+        yield from _repeats_of(data, start[rows], end[rows], offsets, least)
+
+
+def _repeats_of(data: np.ndarray, start: np.ndarray, end: np.ndarray, offsets: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The maximal repeats among the suffixes that begin at ``start`` and end with their text."""
     if len(start) < 2:
         return
+    left = end - start
     width = int(left.max())
     padded = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, width)), width)
     suffixes = padded[start]
@@ -240,11 +256,11 @@ def repeated_spans(docs: DataFrame, length: int = 50, key_documents: int = KEY_D
             if rows.num_rows:
                 yield _spans(rows, length)
 
-    found = docs.select("doc", "hash", "text").mapInArrow(pieces, "doc long, hash long, start long, key int, text binary")
+    found = docs.select("doc", "hash", "text").mapInArrow(pieces, "doc long, hash int, start long, key int, text binary")
     common = staged(shared.filter(F.col("documents") > key_documents).select("key"), "common_repeat_keys")
     several = not common.isEmpty()
     rare = found.join(common, "key", "left_anti") if several else found
-    spans = rare.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc long, hash long, start long, size long")
+    spans = rare.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc long, hash int, start long, size long")
     return spans.unionByName(_common_spans(found.join(common, "key", "left_semi"), length)) if several else spans
 
 
@@ -279,30 +295,41 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     shorter than ``length`` stay whole. An empty table gives no rows.
     """
     rows = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"),
-                       F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text")).withColumn("hash", F.xxhash64("text"))
+                       F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text")).withColumn("hash", F.hash("text"))
     spans = repeated_spans(rows.filter(F.octet_length("text") >= length), length).groupBy("doc", "hash").agg(
         F.collect_set(F.struct("start", "size")).alias("spans"))
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in small(batches):
+            texts = [codec.compress(t.as_buffer(), asbytes=True) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pc.binary_length(batch.column("text")).cast(pa.int64()),
+                                              pa.array(texts, pa.binary())], names=["doc_id", "doc", "hash", "n_bytes", "packed"])
+
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
         for batch in small(batches):
             removed, kept = [], []
-            for text, runs in zip(batch.column("text"), batch.column("spans")):
-                text, gone, parts, end = text.as_py(), [], [], 0
-                for run in sorted((r["start"], r["size"]) for r in runs.as_py() or ()):
-                    if gone and run[0] <= end:
-                        end = max(end, sum(run))
+            for size, packed, runs in zip(*(batch.column(c) for c in ("n_bytes", "packed", "spans"))):
+                text, gone, parts, end = codec.decompress(packed.as_buffer(), size.as_py(), asbytes=True), [], [], 0
+                for start, length in sorted((r["start"], r["size"]) for r in runs.as_py() or ()):
+                    if gone and start <= end:
+                        end = max(end, start + length)
                         gone[-1]["size"] = end - gone[-1]["start"]
                     else:
-                        parts.append(text[end:run[0]])
-                        gone.append({"start": run[0], "size": run[1]})
-                        end = sum(run)
+                        parts.append(text[end:start])
+                        gone.append({"start": start, "size": length})
+                        end = start + length
                 removed.append(gone)
                 kept.append(b"".join([*parts, text[end:]]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(t.as_py()) for t in batch.column("text")], pa.int64()),
+                [batch.column("doc_id"), batch.column("n_bytes"),
                  pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("size", pa.int64())]))), pa.array(kept, pa.binary())],
                 names=["doc_id", "n_bytes", "removed", "kept"])
 
+    # Texts travel compressed, which takes half the space of Spark's own compression.
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return rows.join(spans, ["doc", "hash"], "left").select("doc_id", "text", "spans").mapInArrow(
+    packed = rows.select("doc_id", "doc", "hash", "text").mapInArrow(
+        pack, f"doc_id {id_type}, doc long, hash int, n_bytes long, packed binary")
+    return packed.join(spans, ["doc", "hash"], "left").select("doc_id", "n_bytes", "packed", "spans").mapInArrow(
         take, f"doc_id {id_type}, n_bytes long, removed array<struct<start: bigint, size: bigint>>, kept binary")

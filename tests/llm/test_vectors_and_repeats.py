@@ -43,7 +43,7 @@ def texts():
     return rows + rows[:3] + [(7, "another text of id 7 " + passage), (None, passage), (None, prose[3])]
 
 
-@pytest.mark.parametrize("key_documents", [20_000, 3])
+@pytest.mark.parametrize("key_documents", [repeats.KEY_DOCUMENTS, 3])
 def test_repeats_are_removed(spark, texts, monkeypatch, key_documents):
     monkeypatch.setattr(repeats.repeated_spans, "__defaults__", (50, key_documents))
     docs = spark.createDataFrame([(*r, "h", "k", 1) for r in texts], DOCS).repartition(5)
@@ -65,11 +65,14 @@ def test_pieces_hold_each_string_once():
         assert sorted(held) == [(t, p) for t, size in enumerate(sizes) for p in range(offsets[t], offsets[t] + size - 49)]
 
 
-def test_maximal_repeats_list_all_occurrences():
-    texts = [b"xabcdey", b"zabcdew", b"zabcq", b"abcde"]
+@pytest.mark.parametrize("together", [repeats.SUFFIXES, 2])
+def test_maximal_repeats_list_all_occurrences(monkeypatch, together):
+    monkeypatch.setattr(repeats, "SUFFIXES", together)
+    stem = b"sixteen bytes or"
+    texts = [b"x" + stem + b"cdey", b"z" + stem + b"cdew", b"z" + stem + b"q", stem + b"cde"]
     data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0] + [len(t) for t in texts])
-    found = sorted((size, bytes(data[at[0]:at[0] + size]), len(at)) for size, at in repeats.maximal_repeats(data, offsets, 3))
-    assert found == [(3, b"abc", 4), (4, b"zabc", 2), (5, b"abcde", 3)]
+    found = sorted((size, bytes(data[at[0]:at[0] + size]), len(at)) for size, at in repeats.maximal_repeats(data, offsets, 16))
+    assert found == [(16, stem, 4), (17, b"z" + stem, 2), (19, stem + b"cde", 3)]
 
 
 @pytest.fixture(scope="module")
