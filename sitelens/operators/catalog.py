@@ -147,6 +147,32 @@ def card_fields(fetches: DataFrame) -> DataFrame:
     return decode_records(fetches).unionByName(rows_cols_to_fields(decode_rows_cols(fetches)))
 
 
+def body_records(fetches: DataFrame) -> DataFrame:
+    """One row per record of each usable body, either form: the other columns, ``pos`` and ``fields``.
+
+    ``fields`` lists the record's (key, value) pairs as texts with marked numbers.
+    Items of a record list that aren't objects are skipped; a row that isn't a
+    list counts as a record without values.
+    """
+    v, marked = J.parse("body"), J.mark_numbers("body")
+    objects = F.filter(_paired_items(v, _item_texts(marked)), lambda p: J.is_object(p["item"]))
+    listed = F.transform(objects, lambda p: F.map_entries(F.from_json(p["text"], "map<string,string>")))
+    names = F.transform(_as_array(J.get(v, "$.data.cols")), lambda c: J.text(c, "$.display_name"))
+    rows = F.transform(_item_texts(F.get_json_object(marked, "$.data.rows")), lambda r: F.from_json(r, "array<string>"))
+    tabled = F.transform(rows, lambda r: F.transform(names, lambda name, i: F.struct(
+        name.alias("key"), F.get(r, i).alias("value"))))
+    both = F.when(J.is_array(v), listed).when(_rows_cols(v), tabled)
+    return fetches.select(*[c for c in fetches.columns if c != "body"], F.posexplode(both).alias("pos", "fields"))
+
+
+def normal_names(fields: Column) -> Column:
+    """Pairs as a map whose names are lower-cased, with underscores for spaces; of equal names the last counts."""
+    named = F.transform(F.filter(fields, lambda f: f["key"].isNotNull()), lambda f: F.struct(
+        F.translate(F.lower(f["key"]), " ", "_").alias("key"), f["value"].alias("value")))
+    names = F.transform(named, lambda f: f["key"])
+    return F.map_from_entries(F.filter(named, lambda f, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), f["key"])))
+
+
 def records_to_table(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Decoded record fields (``fetch_id, pos, key, value``) -> one row per record.
 

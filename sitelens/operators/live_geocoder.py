@@ -1,17 +1,17 @@
 """Live batch geocoding on executors.
 
-Distinct queries are spread over ``partitions`` tasks and each task calls the
-provider through ``mapInPandas``, pausing between requests; the overall rate
-is therefore ``partitions / pause_seconds`` requests per second, which is how
-a provider quota is honoured. Answers are written to a responses table in
-fixed hash chunks, each committed before the next is fetched, and only the
-saved copy is parsed: a downstream failure never repeats a call, and a
-restarted run skips the chunks already committed. Each provider is asked
-only for the queries earlier providers missed.
-
-The transport is injected: a callable ``(url, params, headers, timeout) ->
-(http_status, body)`` that runs on executors, so tests pass a deterministic
-fake and production passes an HTTP client.
+Answers are kept in one table that all runs share and only ever append to.
+What is already answered there is never asked again, so a stopped run costs at
+most the chunk of requests it was in, and a longer worklist asks only for what
+is new. Each provider is asked only for the queries earlier providers missed,
+and only saved answers are parsed.
+
+How requests reach a provider is a function from a table of requests to a table
+of responses. ``over_http`` spreads distinct queries over ``partitions`` tasks
+that pause between requests, so the overall rate is ``partitions /
+pause_seconds`` a second, which is how a provider quota is honoured; its client
+``(url, params, headers, timeout) -> (http_status, body)`` is a parameter too.
+``from_saved`` answers from saved responses instead, to plan or test a run.
 """
 
 from __future__ import annotations
@@ -25,11 +25,12 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.operators import geocode as G
 from sitelens.session import written
+from sitelens.sources.versions import exists
 
 Transport = Callable[[str, dict, dict, float], tuple]
 
@@ -94,62 +95,85 @@ def _fetcher(provider: Provider, transport: Transport, pause_seconds: float):
     return fetch
 
 
-def _committed(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+Sender = Callable[[DataFrame, Provider], DataFrame]
 
 
-def fetch_responses(queries: DataFrame, provider: Provider, transport: Transport,
-                    out_path: str, partitions: int, pause_seconds: float,
-                    id_base: int = 0, chunks: int = 16) -> DataFrame:
-    """Ask ``provider`` for each distinct query once; write and return the responses.
+def over_http(transport: Transport = http_transport, partitions: int = 8, pause_seconds: float = 0.1) -> Sender:
+    """Send requests (request_id, query) from ``partitions`` tasks, each pausing after every request."""
+    def send(requests: DataFrame, provider: Provider) -> DataFrame:
+        return requests.repartition(partitions, "query").mapInPandas(
+            _fetcher(provider, transport, pause_seconds), RESPONSE_SCHEMA)
+    return send
 
-    Queries are split into ``chunks`` fixed hash buckets, each fetched and
-    committed as its own folder before the next starts. A run restarted on the
-    same ``out_path`` skips committed buckets, so a stop costs at most one
-    bucket's calls; a lost executor repeats only its own task's calls.
+
+def from_saved(responses: DataFrame) -> Sender:
+    """Answer requests from saved responses: a provider's newest hit for the query, else its newest answer, else none."""
+    def send(requests: DataFrame, provider: Provider) -> DataFrame:
+        own = responses.where(F.col("provider") == provider.name)
+        hits = G.parsed_responses(own).where("hit").select("request_id", F.lit(True).alias("hit"))
+        best = F.max(F.struct(F.coalesce("hit", F.lit(False)), "requested_at", "request_id", "http_status", "body")).alias("a")
+        answers = own.join(hits, "request_id", "left").groupBy("query").agg(best)
+        return requests.join(answers, "query", "left").select(
+            requests["request_id"], F.lit(provider.name).alias("provider"), "query", "a.http_status", "a.body",
+            F.current_timestamp().alias("requested_at"))
+    return send
+
+
+def saved_answers(spark: SparkSession, store: str) -> DataFrame:
+    """Every response ever saved in ``store``; none before the first run."""
+    if not exists(spark, store):
+        return spark.createDataFrame([], RESPONSE_SCHEMA)
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(store)
+
+
+def ask(queries: DataFrame, provider: Provider, send: Sender, store: str, chunks: int = 16) -> DataFrame:
+    """Ask ``provider`` each distinct query that ``store`` has no answer of its for; return all its saved responses.
+
+    Requests go out in ``chunks`` hash buckets, and each bucket's answers are
+    saved before the next is sent. A lost executor repeats only its own task's
+    calls. A request that failed is saved too, and asked again by the next run.
     """
     spark = queries.sparkSession
-    bucket = F.pmod(F.xxhash64("query"), F.lit(chunks))
-    numbered = written(queries.select(
-        (F.lit(id_base) + F.xxhash64("query").bitwiseAND(F.lit(0x7FFFFFFFFFFF))).alias("request_id"),
-        "query", bucket.alias("_bucket")), "geocode_queries")
-    for i in range(chunks):
-        path = f"{out_path}/chunk={i}"
-        if _committed(spark, path):
-            continue
-        (numbered.where(F.col("_bucket") == i).drop("_bucket")
-         .repartition(partitions, "query")
-         .mapInPandas(_fetcher(provider, transport, pause_seconds), RESPONSE_SCHEMA)
-         .write.mode("overwrite").parquet(path))
-    return spark.read.schema(RESPONSE_SCHEMA).parquet(out_path).drop("chunk")
-
-
-def geocode_batch(worklist: DataFrame, gazetteer: DataFrame, providers: list[Provider],
-                  transport: Transport, out_dir: str, partitions: int = 8,
-                  pause_seconds: float = 0.1, country: str = "Spain",
-                  chunks: int = 16, prior: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+
+    def own() -> DataFrame:
+        return saved_answers(spark, store).where(F.col("provider") == provider.name)
+
+    owed = written(
+        queries.select("query").distinct().join(G.answered_queries(own()), "query", "left_anti")
+        .select(F.xxhash64("query", F.lit(provider.name), F.lit(time.time_ns())).alias("request_id"), "query",
+                F.pmod(F.xxhash64("query"), F.lit(chunks)).alias("bucket")), "geocode_queries")
+    for row in owed.select("bucket").distinct().orderBy("bucket").collect():  # at most ``chunks`` rows
+        send(owed.where(F.col("bucket") == row["bucket"]).drop("bucket"), provider).write.mode("append").parquet(store)
+    return own()
+
+
+def geocode_batch(worklist: DataFrame, gazetteer: DataFrame, providers: list[Provider], send: Sender,
+                  store: str, country: str = "Spain", chunks: int = 16,
+                  prior: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Geocode the worklist live: providers in order, then the city lookups.
 
-    ``prior`` holds responses saved by earlier runs: queries they answered are
-    not asked again (the owed queries are those of ``geocode.geocode_resume``),
-    and the cascade reads the prior and the new responses together.
-    Every site's outcome is written once under ``out_dir/outcomes``; returns
-    (corrections, rejects) read from it, shaped as ``geocode.geocode_cascade``.
+    ``store`` is the folder of saved answers that all runs share. ``prior`` holds
+    responses saved elsewhere: queries they answered aren't asked again (the owed
+    queries are those of ``geocode.geocode_resume``), and the cascade reads both.
+    Returns (corrections, rejects) read from one written table of outcomes,
+    shaped as ``geocode.geocode_cascade``.
     """
     pending = G.with_query(worklist, country).select("query").distinct()
     saved = prior
     if prior is not None:
         pending = pending.join(G.answered_queries(prior), "query", "left_anti")
-    for i, provider in enumerate(providers):
-        got = fetch_responses(pending, provider, transport, f"{out_dir}/responses/{provider.name}",
-                              partitions, pause_seconds, id_base=i << 48, chunks=chunks)
+    for provider in providers:
+        got = ask(pending, provider, send, store, chunks)
         saved = got if saved is None else saved.unionByName(got)
         hits = G.latest_hits(G.parsed_responses(got)).select("query")
         pending = pending.join(hits, "query", "left_anti")
     names = tuple(p.name for p in providers)
-    spark = worklist.sparkSession
-    G.geocode_outcomes(worklist, saved, gazetteer, providers=names, country=country).write.mode(
-        "overwrite").parquet(f"{out_dir}/outcomes")
-    return G.split_outcomes(spark.read.parquet(f"{out_dir}/outcomes"))
+    return G.geocode_cascade(worklist, saved, gazetteer, providers=names, country=country)
+
+
+def request_report(worklist: DataFrame, store: str, country: str = "Spain") -> DataFrame:
+    """Per provider and query asked: the worklist sites that share it, and whether the provider hits it."""
+    saved = saved_answers(worklist.sparkSession, store)
+    sites = G.with_query(worklist, country).groupBy("query").agg(F.count(F.lit(1)).alias("sites"))
+    asked = G.parsed_responses(saved).groupBy("provider", "query").agg(F.max("hit").alias("hit"))
+    return asked.join(sites, "query").select("provider", "query", "sites", "hit")

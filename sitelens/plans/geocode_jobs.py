@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.operators import corrections, geocode, live_geocoder, quality
-from sitelens.session import run_folder
+from sitelens.session import run_folder, stable_folder
 from sitelens.sources.csv import write_sheet
 from sitelens.sources.tables import TableSet
 
@@ -47,11 +47,17 @@ def city_lookup_partial(spark: SparkSession, root: str) -> DataFrame:
     return geocode.city_lookup_partial(_sites(t), t.city_gazetteer)
 
 
+def answer_store(spark: SparkSession, root: str) -> str:
+    """The folder of answers that all live geocoding runs over the tables in ``root`` share."""
+    return stable_folder(spark, "geocode_answers", root)
+
+
 def geocode_resume(spark: SparkSession, root: str) -> DataFrame:
-    """Geocoder queries still owed after a stop."""
+    """Geocoder queries still owed after a stop: neither landed responses nor a live run's saved ones answer them."""
     t = TableSet(spark, root)
     worklist = quality.geocode_worklist(t.facility_raw, t.coord_override)
-    return geocode.geocode_resume(worklist, t.geocode_response)
+    saved = live_geocoder.saved_answers(spark, answer_store(spark, root))
+    return geocode.geocode_resume(worklist, t.geocode_response.unionByName(saved))
 
 
 def cascade(t: TableSet) -> tuple[DataFrame, DataFrame]:
@@ -146,16 +152,23 @@ def geocode_batch(spark: SparkSession, root: str) -> DataFrame:
 
     Without configured providers only the local tiers run. The request rate
     is ``sitelens.geocode.partitions`` / ``sitelens.geocode.pauseSeconds``.
+    Answers go to the shared store, so a later run asks only what is still open.
     """
     t = TableSet(spark, root)
     worklist = quality.geocode_worklist(t.facility_raw, t.coord_override)
-    partitions = int(spark.conf.get("sitelens.geocode.partitions", "8"))
-    pause = float(spark.conf.get("sitelens.geocode.pauseSeconds", "0.1"))
-    out_dir = run_folder(spark, "geocode_batch")
+    send = live_geocoder.over_http(partitions=int(spark.conf.get("sitelens.geocode.partitions", "8")),
+                                   pause_seconds=float(spark.conf.get("sitelens.geocode.pauseSeconds", "0.1")))
     geocoded, rejects = live_geocoder.geocode_batch(
-        worklist, t.city_gazetteer, configured_providers(spark), live_geocoder.http_transport,
-        out_dir, partitions=partitions, pause_seconds=pause)
-    geocoded.write.mode("overwrite").parquet(f"{out_dir}/geocoded")
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    return spark.read.parquet(f"{out_dir}/geocoded")
+        worklist, t.city_gazetteer, configured_providers(spark), send, answer_store(spark, root))
+    rejects.write.parquet(f"{run_folder(spark, 'geocode_batch')}/rejects")
+    return geocoded
+
 
+def geocode_batch_requests(spark: SparkSession, root: str) -> DataFrame:
+    """What a first live run would send to each provider, with the saved responses in place of the network."""
+    t = TableSet(spark, root)
+    worklist = quality.geocode_worklist(t.facility_raw, t.coord_override)
+    store = f"{run_folder(spark, 'geocode_batch_requests')}/answers"
+    live_geocoder.geocode_batch(worklist, t.city_gazetteer, [live_geocoder.google(""), live_geocoder.nominatim("")],
+                                live_geocoder.from_saved(t.geocode_response), store)
+    return live_geocoder.request_report(worklist, store)

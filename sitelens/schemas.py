@@ -49,6 +49,11 @@ GEOCODE_RESPONSE = flat_schema(
     "request_id BIGINT, provider STRING, query STRING, http_status INT, body STRING, "
     "requested_at TIMESTAMP")
 
+DATASET_CARD = flat_schema("card_id BIGINT, dataset STRING")
+
+DATASET_RESPONSE = flat_schema(
+    "fetch_id BIGINT, card_id BIGINT, http_status INT, body STRING, fetched_at TIMESTAMP")
+
 CITY_GAZETTEER = flat_schema("ord INT, city STRING, latitude DOUBLE, longitude DOUBLE")
 
 BRAND_RULE = flat_schema("ord INT, keyword STRING, logo STRING")
@@ -68,4 +73,6 @@ TABLES = {
     "geocode_response": GEOCODE_RESPONSE,
     "city_gazetteer": CITY_GAZETTEER,
     "brand_rule": BRAND_RULE,
+    "dataset_card": DATASET_CARD,
+    "dataset_response": DATASET_RESPONSE,
 }
