@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -99,6 +101,25 @@ def fold_name(c: Column | str) -> Column:
     return F.regexp_replace(F.regexp_replace(F.lower(c), r"^\s+|\s+$", ""), r"\s+", " ")
 
 
+@cache
+def _base_letters() -> tuple[str, str]:
+    """Composed characters, and the letter that each is without its combining marks."""
+    pairs = []
+    for code in range(0xA0, 0x30000):
+        bare = "".join(c for c in unicodedata.normalize("NFD", chr(code)) if unicodedata.category(c)[0] != "M")
+        if len(bare) == 1 and bare != chr(code):
+            pairs.append((chr(code), bare))
+    return tuple("".join(side) for side in zip(*pairs))
+
+
+def fold_accents(c: Column | str) -> Column:
+    """Text without accents and other combining marks, composed or not: ``ñ`` becomes ``n``.
+
+    Decomposes as Unicode's NFD, except for Hangul syllables, which stay whole.
+    """
+    return F.regexp_replace(F.translate(_col(c), *_base_letters()), r"\p{M}+", "")
+
+
 def nan_to_null(c: Column | str) -> Column:
     """Coordinates arrive with NaN for missing; treat it as null."""
     c = _col(c)

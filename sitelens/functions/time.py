@@ -30,7 +30,8 @@ def parse_utc(c: Column | str) -> Column:
     return F.when(c.rlike(UTC_TEXT_PATTERN), F.try_to_timestamp(with_zone))
 
 
-def _wall_clock(zone: str, ts: Column) -> Column:
+def wall_clock(zone: str, ts: Column) -> Column:
+    """What clocks in ``zone`` show at an instant, without a zone."""
     # With no source zone, convert_timezone reads ts in the session zone, the
     # same zone its wall-clock form is taken in, so the result is session-neutral.
     return F.convert_timezone(None, F.lit(zone), ts)
@@ -45,8 +46,8 @@ def local_display(ts: Column, zone: str = DISPLAY_ZONE,
     as ``UTC+N``.
     """
     labels = ZONE_LABELS if labels is None else labels
-    local = _wall_clock(zone, ts)
-    offset = F.timestamp_diff("MINUTE", _wall_clock("UTC", ts), local)
+    local = wall_clock(zone, ts)
+    offset = F.timestamp_diff("MINUTE", wall_clock("UTC", ts), local)
     label = F.concat(F.lit("UTC"), F.format_string("%+d", (offset / 60).cast("int")))
     for minutes, name in sorted(labels.items()):
         label = F.when(offset == minutes, F.lit(name)).otherwise(label)

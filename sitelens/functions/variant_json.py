@@ -71,6 +71,11 @@ def text(v: Column, path: str = "$") -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def reads_as_decimal(v: Column, path: str) -> Column:
+    """True for a number at ``path``, however it is written, and for text that is a plain decimal number."""
+    return is_number(get(v, path)) | text(v, path).rlike(DECIMAL_TEXT)
+
+
 def elements(v: Column) -> Column:
     """The variant as ``array<variant>`` when it is an array, else null."""
     return F.when(is_array(v), F.try_variant_get(v, "$", "array<variant>"))

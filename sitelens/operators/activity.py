@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.functions.keys import activity_key, site_key
-from sitelens.functions.time import format_local_time, parse_utc
+from sitelens.functions.time import DISPLAY_ZONE, format_local_time, parse_utc, wall_clock
 
 AS_OF = "2025-07-01T00:00:00Z"
 NURSE = "ENF"
@@ -80,8 +80,12 @@ def facility_activity_counts(facilities: DataFrame, shifts: DataFrame, offers: D
     Activity whose key matches no site is dropped; idle sites get zeros.
     ``keep`` names extra site columns to carry along.
     """
-    sc = shift_counts(open_shift_filter(shifts, as_of))
-    oc = offer_counts(published_offers(offers))
+    return site_counts(facilities, open_shift_filter(shifts, as_of), published_offers(offers), keep)
+
+
+def site_counts(facilities: DataFrame, open_shifts: DataFrame, offers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The same for shifts known to be open and offers known to be published."""
+    sc, oc = shift_counts(open_shifts), offer_counts(offers)
     sites = facilities.select("id", *keep, site_key("id").alias("key"))
     joined = sites.join(sc, "key", "left").join(oc, "key", "left")
     return joined.select(
@@ -149,7 +153,8 @@ def nest_offers(offers: DataFrame, description_limit: int = 100) -> DataFrame:
             F.col("id").alias("sort_id"),
             F.col("id").cast("string").alias("offer_id"),
             "external_id", "category", "skill", "contract_type", "salary_min", "salary_max",
-            "salary_period", "start_date", "status",
+            "salary_period", "start_date",
+            F.col("status") if "status" in offers.columns else F.lit(None).cast("string").alias("status"),
             truncate_text("job_description", description_limit).alias("job_description"),
         ).alias("offer")).where(F.col("key").isNotNull())
     nested = rows.groupBy("key").agg(F.count(F.lit(1)).alias("offer_count"),
@@ -157,6 +162,32 @@ def nest_offers(offers: DataFrame, description_limit: int = 100) -> DataFrame:
     return nested.select("key", "offer_count", _drop_sort_id("offers"))
 
 
+def staffing_calendar(shifts: DataFrame, as_of: str = AS_OF, zone: str = DISPLAY_ZONE) -> DataFrame:
+    """Open work per calendar day in ``zone`` and category: day, category, starting, shifts, places, place_hours.
+
+    A shift counts on every day it touches, from its start up to its finish.
+    ``place_hours`` is places times the time that falls on the day, as elapsed, so
+    days of a clock change have 23 or 25 hours. Without a finish after its start, a
+    shift touches the day of its start alone and takes no time.
+    """
+    start, finish = wall_clock("UTC", F.col("start_time_utc")), wall_clock("UTC", F.col("finish_time_utc"))
+    timed = available_shifts(shifts, as_of).select(
+        "category", F.coalesce("capacity", F.lit(0)).alias("places"), start.alias("start"),
+        F.when(finish > start, finish).otherwise(start).alias("finish"), wall_clock(zone, F.col("start_time_utc")).cast("date").alias("first_day"),
+        F.when(finish > start, wall_clock(zone, F.col("finish_time_utc") - F.expr("interval 1 microsecond")).cast("date")).alias("last_day"))
+    days = timed.withColumn("day", F.explode(F.sequence("first_day", F.coalesce("last_day", "first_day"))))
+
+    def midnight(day):
+        return F.convert_timezone(F.lit(zone), F.lit("UTC"), day.cast("timestamp_ntz"))
+
+    spent = F.timestamp_diff("MICROSECOND", F.greatest("start", midnight(F.col("day"))),
+                             F.least("finish", midnight(F.date_add("day", 1))))
+    return days.groupBy("day", "category").agg(
+        F.count_if(F.col("day") == F.col("first_day")).alias("starting"), F.count(F.lit(1)).alias("shifts"),
+        F.sum("places").alias("places"),
+        (F.sum((F.col("places") * spent).cast("decimal(38,0)")).cast("double") / 3.6e9).alias("place_hours"))
+
+
 def orphan_activity(facilities: DataFrame, shifts: DataFrame, offers: DataFrame,
                     as_of: str = AS_OF) -> DataFrame:
     """Open shifts and published offers the map drops, counted by cause.

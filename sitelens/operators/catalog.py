@@ -249,7 +249,8 @@ def flatten_cards(items: DataFrame) -> DataFrame:
                     F.coalesce(coll_name, F.lit("N/A")).alias("collection_name"),
                     F.coalesce(field("database_id"), F.lit("N/A")).alias("database_id"),
                     F.coalesce(field("table_id"), F.lit("N/A")).alias("table_id"),
-                    name.isNotNull().alias("has_name"))
+                    *[F.coalesce(field(c), F.lit("N/A")).alias(c) for c in ("created_at", "updated_at")],
+                    name.isNotNull().alias("has_name"), field("id").isNotNull().alias("has_id"))
             .drop("item", "text"))
 
 
@@ -289,6 +290,22 @@ def latest_catalog_fetch(fetches: DataFrame) -> DataFrame:
     return best.where(F.col("fetch_id").isNotNull())
 
 
+def catalog_history(fetches: DataFrame) -> DataFrame:
+    """Every card the catalog ever listed: first and last time seen, its latest listing, and whether it is still listed.
+
+    Columns: id, name, collection_name, created_at, updated_at, first_seen,
+    last_seen, listed. Fetches count by their own time, not by when they landed.
+    """
+    cards = flatten_cards(catalog_items(fetches)).where("has_id")
+    newest = latest_catalog_fetch(fetches).agg(F.max("fetch_id")).scalar()
+    cards = cards.withColumn("newest", F.col("fetch_id") == newest)
+    listing = F.struct("name", "collection_name", "created_at", "updated_at")
+    seen = cards.groupBy("id").agg(
+        F.max_by(listing, F.struct("fetched_at", "fetch_id", -F.col("pos"))).alias("latest"), F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"), F.bool_or("newest").alias("listed"))
+    return seen.select("id", "latest.*", "first_seen", "last_seen", "listed")
+
+
 def catalog_discovery(fetches: DataFrame, n: int = CATALOG_HEAD,
                       keywords: list[str] = RELEVANT_KEYWORDS) -> DataFrame:
     """The newest catalog's first ``n`` cards, flattened, flagged when relevant."""

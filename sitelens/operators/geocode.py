@@ -47,7 +47,7 @@ def _nominatim_first(v: Column) -> Column:
 
 def _nominatim_hit(v: Column) -> Column:
     first = _nominatim_first(v)
-    numeric = J.text(first, "$.lat").rlike(J.DECIMAL_TEXT) & J.text(first, "$.lon").rlike(J.DECIMAL_TEXT)
+    numeric = J.reads_as_decimal(first, "$.lat") & J.reads_as_decimal(first, "$.lon")
     return F.coalesce((F.col("http_status") == 200) & numeric, F.lit(False))
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.functions.text import (IDENTIFIER_COLUMNS, fold_name, nan_to_null,
+from sitelens.functions.text import (IDENTIFIER_COLUMNS, fold_accents, fold_name, nan_to_null,
                                      repair_mojibake)
 
 
@@ -171,6 +171,26 @@ def attach_facility_id(sheet: DataFrame, facilities: DataFrame, name: str = "Nom
             .join(ids, "_id_key", "left").drop("_id_key"))
 
 
+def meant_name(c: Column) -> Column:
+    """A name as far as its letters go: garbling repaired, and case, accents and white space evened out."""
+    bare = fold_accents(F.lower(repair_mojibake(c)))
+    return F.trim(F.regexp_replace(bare, r"[ \t\r\n]+", " "))
+
+
+def unmatched_corrections(sheet: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Sheet lines that match no site by lower-cased name, each with the sites whose ``meant_name`` is the same.
+
+    Columns: sheet_row, id, Nombre_Original, name. Lines that fit no site this way
+    either aren't listed.
+    """
+    names = facilities.select(F.lower("name").alias("lowered"))
+    lost = sheet.select("sheet_row", "Nombre_Original", F.lower("Nombre_Original").alias("lowered")).where(
+        F.col("lowered").isNotNull()).join(names, "lowered", "left_anti")
+    lines = lost.select("sheet_row", "Nombre_Original", meant_name(F.col("Nombre_Original")).alias("meant"))
+    sites = facilities.select("id", "name", meant_name(F.col("name")).alias("meant"))
+    return lines.where("meant != ''").join(sites, "meant").select("sheet_row", "id", "Nombre_Original", "name")
+
+
 def stale_corrections(sheet: DataFrame, facilities: DataFrame, box: Box = SPAIN) -> DataFrame:
     """Sheet lines that may no longer be needed, so the hand-kept sheet does not drift.
 
@@ -204,6 +224,27 @@ def sheet_coordinate_check(sheet: DataFrame, box: Box = SPAIN) -> DataFrame:
     return sheet.select("sheet_row", "Nombre_Original", point_class(lat, lon, box).alias("class"))
 
 
+def distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column, radius: float = 6371.0) -> Column:
+    """Great-circle distance on a sphere; rounding can't take it out of range, also for equal and opposite points."""
+    up, across = F.radians(other_lat - lat) / 2, F.radians(other_lon - lon) / 2
+    part = F.pow(F.sin(up), 2) + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * F.pow(F.sin(across), 2)
+    return 2 * radius * F.asin(F.sqrt(F.greatest(F.lit(0.0), F.least(F.lit(1.0), part))))
+
+
+def geocode_moves(facilities: DataFrame, sheet: DataFrame, geocoded: DataFrame) -> DataFrame:
+    """Sites whose own good point geocoding replaces, and by how many kilometres.
+
+    Columns: id, name, tier, the old and the new point, distance_km.
+    """
+    good = classify_coordinates(facilities, sheet).where("class = 'good'").select(
+        "id", "name", F.col("address_latitude").alias("old_latitude"), F.col("address_longitude").alias("old_longitude"))
+    new = geocoded.select(F.col("site_id").alias("id"), "tier", F.col("Latitud_Corregida").alias("new_latitude"),
+                          F.col("Longitud_Corregida").alias("new_longitude"))
+    moved = distance_km(*map(F.col, ("old_latitude", "old_longitude", "new_latitude", "new_longitude")))
+    return good.join(new, "id").select("id", "name", "tier", "old_latitude", "old_longitude", "new_latitude", "new_longitude",
+                                       moved.alias("distance_km"))
+
+
 def _groups_with_ids(rows: DataFrame, keys: list[str], extra: list[Column],
                      page_width: int | None) -> DataFrame:
     """Groups of two or more rows with their ids ascending.
@@ -332,6 +373,15 @@ def cleaned_facilities(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("_status") == "kept").drop("_status")
 
 
+def cleaning_report(funnel: DataFrame, cleaned: DataFrame, box: Box = SPAIN) -> DataFrame:
+    """A written one-row funnel beside what the written site table holds: written, sites, off_map."""
+    lat, lon = nan_to_null("latitude"), nan_to_null("longitude")
+    held = cleaned.agg(F.struct(
+        F.count(F.lit(1)).alias("written"), F.count_distinct("facility_id").alias("sites"),
+        F.count_if(~F.coalesce(box.contains(lat, lon), F.lit(False))).alias("off_map")).alias("held"))
+    return funnel.withColumn("held", held.scalar()).select("initial", "no_coordinates", "outside_box", "final", "held.*")
+
+
 def cleaning_funnel(staged: DataFrame) -> DataFrame:
     """One row: initial, dropped for no point, dropped outside the box, final."""
     s = F.col("_status")

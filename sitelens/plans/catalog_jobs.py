@@ -64,6 +64,11 @@ def catalog_keyword_search(spark: SparkSession, root: str) -> DataFrame:
     return catalog.catalog_keyword_search(_fetches(spark, root))
 
 
+def catalog_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every saved query the catalog ever listed, and whether it is still there."""
+    return catalog.catalog_history(_fetches(spark, root))
+
+
 def run_catalog_discovery(fetches: DataFrame, out_dir: str) -> dict[str, str]:
     """List the newest catalog's first cards; save them as Parquet and as a CSV sheet."""
     spark = fetches.sparkSession

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelens import schemas
 from sitelens.operators import corrections, geocode, live_geocoder, quality
-from sitelens.session import run_folder, stable_folder
+from sitelens.session import run_folder, stable_folder, written
 from sitelens.sources.csv import write_sheet
 from sitelens.sources.tables import TableSet
 
@@ -172,3 +173,30 @@ def geocode_batch_requests(spark: SparkSession, root: str) -> DataFrame:
     live_geocoder.geocode_batch(worklist, t.city_gazetteer, [live_geocoder.google(""), live_geocoder.nominatim("")],
                                 live_geocoder.from_saved(t.geocode_response), store)
     return live_geocoder.request_report(worklist, store)
+
+
+def geocode_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Sites whose own good point geocoding replaces, and how far each marker moves."""
+    t = TableSet(spark, root)
+    return quality.geocode_moves(t.facility_raw, t.coord_override, cascade(t)[0])
+
+
+def draft_correction_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """A first correction sheet: geocode the named sites with bad points and propose a line for each.
+
+    Any sheet there is counts as empty. The lines are written as a new ``;`` sheet,
+    numbered by site id, and the sites without a name or a hit as rejects.
+    """
+    t = TableSet(spark, root, coord_override=spark.createDataFrame([], schemas.COORD_OVERRIDE))
+    problems = written(quality.coordinate_problems(t.facility_raw, t.coord_override), "coordinate_problems")
+    named = problems.where(F.col("name").isNotNull())
+    geocoded, missed = geocode.geocode_cascade(named.select("id", "name", "address", "city"), t.geocode_response, t.city_gazetteer)
+    sharing = t.facility_raw.groupBy(F.lower("name").alias("name_key")).agg(F.count(F.lit(1)).alias("sites"))
+    out = run_folder(spark, "draft_correction_sheet")
+    (geocoded.join(problems.select(F.col("id").alias("site_id"), "reason"), "site_id")
+     .withColumn("name_key", F.lower("Nombre_Original")).join(sharing, "name_key").drop("name_key").write.parquet(f"{out}/lines"))
+    lines = spark.read.parquet(f"{out}/lines")
+    write_sheet(lines.select(F.col("site_id").alias("sheet_row"), *schemas.CORRECTION_COLUMNS), f"{out}/sheet")
+    nameless = problems.where(F.col("name").isNull()).select("id", "name", "address", "city")
+    missed.drop("query").unionByName(nameless).write.parquet(f"{out}/rejects")
+    return lines

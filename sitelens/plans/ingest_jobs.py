@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from sitelens import schemas
 from sitelens.operators import activity, catalog
-from sitelens.session import run_folder
+from sitelens.session import run_folder, stable_folder
 from sitelens.sources.bi_cards import land_cards
 from sitelens.sources.csv import read_sheet, write_sheet
 from sitelens.sources.tables import read_optional, read_table
@@ -111,13 +111,13 @@ def card_landing_report(fetched: DataFrame, cards: dict[str, int]) -> DataFrame:
 
 
 def ingest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Run the ingest into a fresh folder; report rows per written dataset."""
-    counts = run_ingest(spark, root, run_folder(spark, "ingest_snapshot"))
+    """Run the ingest over its earlier output for the same tables; report rows per written dataset."""
+    counts = run_ingest(spark, root, stable_folder(spark, "ingest_snapshot", root))
     return spark.createDataFrame([(k, counts[k]) for k in DATASETS], "dataset string, rows bigint")
 
 
 def sheet_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write the correction sheet as ``;`` CSV to a folder and read it back with its schema."""
-    sheet = read_table(spark, root, "coord_override")
-    path = write_sheet(sheet, f"{run_folder(spark, 'sheet_csv_roundtrip')}/sheet")
+    sheet = read_optional(spark, root, "coord_override")
+    path = write_sheet(sheet, f"{run_folder(spark, 'sheet_csv_roundtrip')}/sheet", single_file=True)
     return read_sheet(spark, path, schema=schemas.COORD_OVERRIDE)

@@ -9,8 +9,9 @@ from sitelens.functions.lookup import brand_tag, load_rules
 from sitelens.functions.text import split_list, truncate_text
 from sitelens.operators import activity, markers
 from sitelens.session import run_folder
+from sitelens.sources.csv import write_export
 from sitelens.sources.json_sink import write_markers
-from sitelens.sources.tables import TableSet
+from sitelens.sources.tables import TableSet, read_export
 
 # The switch setting of the map's default filtered view: only sites with
 # shifts, assistants' category off.
@@ -148,6 +149,27 @@ def build_markers(t: TableSet, sites: DataFrame | None = None) -> DataFrame:
         F.coalesce(F.col("offer_list"), empty_offers).alias("offers"))
 
 
+def markers_from_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Markers with their counts from CSV exports: ``facilities.csv``, and ``shifts.csv`` and ``offers.csv`` if they exist.
+
+    The shifts are those already found open. Offers without a status column are all published.
+    """
+    sites = read_export(spark, f"{folder}/facilities.csv", "facility_raw")
+    shifts = read_export(spark, f"{folder}/shifts.csv", "shift_feed", optional=True)
+    offers = read_export(spark, f"{folder}/offers.csv", "offer_feed", optional=True)
+    shown = markers.marker_display_fields(sites).withColumn("id", F.col("id").cast("bigint"))
+    return shown.join(activity.site_counts(sites, shifts, activity.published_offers(offers)), "id")
+
+
+def map_from_csv_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Export sites, open shifts and offers as CSV files, and build the markers from those files alone."""
+    t, folder = TableSet(spark, root), run_folder(spark, "map_from_csv_exports")
+    write_export(t.facility_raw, f"{folder}/facilities.csv")
+    write_export(activity.available_shifts(t.shift_feed), f"{folder}/shifts.csv")
+    write_export(t.offer_feed.drop("status"), f"{folder}/offers.csv")
+    return markers_from_exports(spark, folder)
+
+
 def _write_and_return(spark: SparkSession, built: DataFrame, job: str) -> DataFrame:
     out = run_folder(spark, job)
     built.write.mode("overwrite").parquet(f"{out}/markers")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitelens.functions.text import repair_mojibake
 from sitelens.operators import quality
-from sitelens.session import run_folder
+from sitelens.session import run_folder, stable_folder
 from sitelens.sources.tables import TableSet
 
 
@@ -66,6 +66,12 @@ def stale_corrections(spark: SparkSession, root: str) -> DataFrame:
     return quality.stale_corrections(t.coord_override, t.facility_raw)
 
 
+def unmatched_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Sheet lines that miss their site only by accents, spacing or garbled letters."""
+    t = TableSet(spark, root)
+    return quality.unmatched_corrections(t.coord_override, t.facility_raw)
+
+
 def sheet_coordinate_check(spark: SparkSession, root: str) -> DataFrame:
     """The sheet's own corrected points classed by the quality rules."""
     return quality.sheet_coordinate_check(TableSet(spark, root).coord_override)
@@ -120,3 +126,10 @@ def clean_facilities(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     out = run_clean_facilities(t.facility_raw, t.coord_override, run_folder(spark, "clean_facilities"))
     return spark.read.parquet(out["facilities"])
+
+
+def clean_facilities_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run the cleaning job over its earlier output, and hold its funnel against the sites it wrote."""
+    t = TableSet(spark, root)
+    out = run_clean_facilities(t.facility_raw, t.coord_override, stable_folder(spark, "clean_facilities_report", root))
+    return quality.cleaning_report(spark.read.parquet(out["funnel"]), spark.read.parquet(out["facilities"]))

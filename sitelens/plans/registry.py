@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from sitelens.plans import (activity_jobs, catalog_jobs, geocode_jobs, ingest_jobs, marker_jobs,
-                            quality_jobs, stream_jobs)
+                            quality_jobs, snapshot_jobs, stream_jobs)
 
 QUERIES = {
     "available_shifts": activity_jobs.available_shifts,
@@ -80,4 +80,15 @@ QUERIES = {
     "geocode_response_stream": stream_jobs.geocode_response_stream,
     "ingest_snapshot": ingest_jobs.ingest_snapshot,
     "sheet_csv_roundtrip": ingest_jobs.sheet_csv_roundtrip,
+    "land_from_cards_report": snapshot_jobs.land_from_cards_report,
+    "snapshot_changes": snapshot_jobs.snapshot_changes,
+    "activity_status_history": snapshot_jobs.activity_status_history,
+    "geocode_batch_requests": geocode_jobs.geocode_batch_requests,
+    "geocode_moves": geocode_jobs.geocode_moves,
+    "draft_correction_sheet": geocode_jobs.draft_correction_sheet,
+    "unmatched_corrections": quality_jobs.unmatched_corrections,
+    "clean_facilities_run_report": quality_jobs.clean_facilities_run_report,
+    "catalog_history": catalog_jobs.catalog_history,
+    "staffing_calendar": activity_jobs.staffing_calendar,
+    "map_from_csv_exports": marker_jobs.map_from_csv_exports,
 }

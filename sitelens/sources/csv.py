@@ -37,17 +37,22 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = Fals
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             sep: str = ",") -> DataFrame:
-    """Read header CSV; with no schema, types are inferred (opt-in)."""
+             sep: str = ",", infer: bool = True) -> DataFrame:
+    """Read header CSV; with no schema, types are inferred, or all columns are text."""
     reader = spark.read.options(**_COMMON, sep=sep, multiLine="true", nullValue="",
                                 mode="FAILFAST")
     if schema is not None:
         reader = reader.schema(schema)
     else:
-        reader = reader.option("inferSchema", "true")
+        reader = reader.option("inferSchema", str(infer).lower())
     return reader.csv(path)
 
 
+def write_export(df: DataFrame, path: str) -> str:
+    """Comma CSV with headers as the BI tool exports them: ``Address City`` for ``address_city``."""
+    return write_csv(df.toDF(*[c.replace("_", " ").title() for c in df.columns]), path)
+
+
 def write_sheet(df: DataFrame, path: str, single_file: bool = False) -> str:
     """A ``;``-separated correction sheet."""
     return write_csv(df, path, sep=";", single_file=single_file)
