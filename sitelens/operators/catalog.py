@@ -165,6 +165,17 @@ def body_records(fetches: DataFrame) -> DataFrame:
     return fetches.select(*[c for c in fetches.columns if c != "body"], F.posexplode(both).alias("pos", "fields"))
 
 
+def body_summary() -> list[Column]:
+    """``records`` and the distinct ``fields`` names, ascending, of a usable card body; null for others."""
+    v = J.parse("body")
+    objects = F.filter(_as_array(v), J.is_object)
+    rows, names = (_as_array(J.get(v, f"$.data.{c}")) for c in ("rows", "cols"))
+    found = F.when(J.is_array(v), F.flatten(F.transform(objects, lambda o: F.map_keys(_as_map(o))))).otherwise(
+        F.filter(F.transform(names, lambda c: J.text(c, "$.display_name")), lambda n: n.isNotNull()))
+    count = F.when(J.is_array(v), F.size(objects)).otherwise(F.size(rows)).cast("bigint")
+    return [F.when(usable_fetch(v), count).alias("records"), F.when(usable_fetch(v), F.array_sort(F.array_distinct(found))).alias("fields")]
+
+
 def normal_names(fields: Column) -> Column:
     """Pairs as a map whose names are lower-cased, with underscores for spaces; of equal names the last counts."""
     named = F.transform(F.filter(fields, lambda f: f["key"].isNotNull()), lambda f: F.struct(

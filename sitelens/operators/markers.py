@@ -8,17 +8,20 @@ counted together rather than joined.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.functions.keys import activity_key
 from sitelens.functions.lookup import brand_tag, specialization_colour
 from sitelens.functions.text import nan_to_null, split_list
 from sitelens.operators import activity, geocode
-from sitelens.operators.quality import SPAIN, Box
+from sitelens.operators.quality import SPAIN, Box, distance_km
+from sitelens.session import written
 
 NA = "N/A"
 
@@ -120,6 +123,48 @@ def visible_count(counts_with_points: DataFrame, sw: Switches) -> DataFrame:
                                   F.count_if(on_map & _visible_cols(sw)).alias("visible"))
 
 
+def nearest_open_sites(counts: DataFrame, box: Box = SPAIN, k: int = 3) -> DataFrame:
+    """For each site in ``box`` without open shifts, the ``k`` nearest sites in it that have some.
+
+    ``counts`` has id, address_latitude, address_longitude and total. Columns: id,
+    rank, near_id, distance_km, total; of equal distances the lower id comes first.
+
+    Sites look around in the nine cells of a grid. Those that can't be sure of
+    their k nearest there look again in cells twice as wide, until the cells cover
+    the box, so places with many sites are never searched in wide cells.
+    """
+    lat, lon = F.col("address_latitude"), F.col("address_longitude")
+    sites = written(counts.where(box.contains(lat, lon)).select("id", lat.alias("lat"), lon.alias("lon"), "total"), "sites_on_map")
+    # Of open sites at one point only the k lowest ids can be among the nearest.
+    same = Window.partitionBy("lat", "lon").orderBy("id")
+    open_sites = written(sites.where("total > 0").withColumn("n", F.row_number().over(same)).where(F.col("n") <= k).select(
+        F.col("id").alias("near_id"), F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon"), "total"), "open_sites")
+    seeking = sites.where("total = 0").select("id", "lat", "lon")
+    span = max(box.north - box.south, box.east - box.west)
+    size, found = span / 2 ** max(0, math.ceil(math.log2(open_sites.count() + 1) / 2)), []
+    while True:
+        def cell(lat: str, lon: str) -> list[Column]:
+            return [F.floor((F.col(lat) - box.south) / size).alias("y"), F.floor((F.col(lon) - box.west) / size).alias("x")]
+
+        around = F.explode(F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]))
+        asked = seeking.select("*", *cell("lat", "lon")).select("*", around.alias("d")).select(
+            "id", "lat", "lon", (F.col("y") + F.col("d.dy")).alias("y"), (F.col("x") + F.col("d.dx")).alias("x"))
+        near = asked.join(open_sites.select("*", *cell("near_lat", "near_lon")), ["y", "x"]).withColumn(
+            "distance_km", distance_km(*map(F.col, ("lat", "lon", "near_lat", "near_lon"))))
+        closest = Window.partitionBy("id").orderBy("distance_km", "near_id")
+        best = near.withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= k)
+        last = size >= span
+        # What lies outside the nine cells is at least one cell away, measured where meridians are closer.
+        sure = 6371.0 * F.asin(F.cos(F.radians(F.col("lat"))) * math.sin(math.radians(min(size, 90))))
+        held = best.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.max("distance_km").alias("far"), F.first("lat").alias("lat"))
+        done = held.where(F.lit(last) | ((F.col("n") == k) & (F.col("far") < sure))).select("id")
+        found.append(written(best.join(done, "id", "left_semi").select("id", "rank", "near_id", "distance_km", "total"), "nearest_sites"))
+        if last:
+            return reduce(DataFrame.unionByName, found)
+        seeking = seeking.join(found[-1].select("id").distinct(), "id", "left_anti")
+        size *= 2
+
+
 def viewport_bounds(facilities: DataFrame, box: Box = SPAIN, pad: float = 0.1) -> DataFrame:
     """The in-box points' extent padded by ``pad`` of each span; no row when none qualifies."""
     lat, lon = nan_to_null("address_latitude"), nan_to_null("address_longitude")

@@ -59,6 +59,13 @@ def typed(rows: DataFrame, schema: StructType, *keep: str) -> DataFrame:
     return rows.select(*keep, *[field(f.name, f.dataType).alias(f.name) for f in schema])
 
 
+def latest_per_id(landed: DataFrame, schema: StructType) -> DataFrame:
+    """Landed records with an id, one for each: the latest by fetch time, fetch id and place in the body."""
+    row = F.struct(*[c for c in schema.names if c != "id"])
+    latest = landed.where(F.col("id").isNotNull()).groupBy("id").agg(F.max_by(row, F.struct("fetched_at", "fetch_id", "pos")).alias("r"))
+    return latest.select("id", "r.*").select(*schema.names)
+
+
 def _by_value(value: Column) -> Column:
     """A record's value as text that is equal for equal numbers: 1, 1.0 and 1e0 are the same, the text '1' isn't."""
     number = J.unmark_numbers(value)

@@ -45,6 +45,11 @@ def switch_visibility_matrix(spark: SparkSession, root: str) -> DataFrame:
     return markers.switch_visibility_matrix(_counts(TableSet(spark, root)))
 
 
+def nearest_open_sites(spark: SparkSession, root: str) -> DataFrame:
+    """The three nearest sites with open shifts for each site on the map that has none."""
+    return markers.nearest_open_sites(_counts(TableSet(spark, root), keep=("address_latitude", "address_longitude")))
+
+
 def viewport_bounds(spark: SparkSession, root: str) -> DataFrame:
     """The map's initial extent around in-box points."""
     return markers.viewport_bounds(TableSet(spark, root).facility_raw)

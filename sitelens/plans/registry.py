@@ -91,4 +91,8 @@ QUERIES = {
     "catalog_history": catalog_jobs.catalog_history,
     "staffing_calendar": activity_jobs.staffing_calendar,
     "map_from_csv_exports": marker_jobs.map_from_csv_exports,
+    "refresh_map_from_cards": snapshot_jobs.refresh_map_from_cards,
+    "land_listed_cards": snapshot_jobs.land_listed_cards,
+    "nearest_open_sites": marker_jobs.nearest_open_sites,
+    "site_counts_card_stream": stream_jobs.site_counts_card_stream,
 }

@@ -12,6 +12,11 @@ ids), ``headers`` (JSON object), ``timeout`` (seconds, default 30),
 ``fetch_id_base`` (number added to each fetch's position, default 0).
 ``file://`` URLs read a folder laid out like the API, which keeps tests
 offline.
+
+When the cards aren't known beforehand, a function from a table of requests
+(endpoint, card_id) to one of responses asks for the card list first and then
+for what it lists: ``over_api`` for the BI tool itself, ``from_saved`` to answer
+from responses that were landed before.
 """
 
 from __future__ import annotations
@@ -21,11 +26,16 @@ import json
 import time
 import urllib.error
 import urllib.request
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from sitelens import schemas
+from sitelens.operators.catalog import CARD_LIST as CATALOG
+from sitelens.operators.catalog import latest_catalog_fetch
 
 SOURCE_NAME = "bi_cards"
 ENDPOINT = "card_query_json"
@@ -42,11 +52,10 @@ def card_url(base: str, card_id: int) -> str:
     return f"{base.rstrip('/')}/api/card/{card_id}/query/json"
 
 
-def fetch(url: str, headers: dict, timeout: float) -> tuple:
-    """POST for http(s), plain read for file URLs; (status or None, body or None)."""
-    is_file = url.startswith("file:")
-    req = urllib.request.Request(url, data=None if is_file else b"", headers=headers,
-                                 method="GET" if is_file else "POST")
+def fetch(url: str, headers: dict, timeout: float, post: bool = True) -> tuple:
+    """POST (or GET) for http(s), plain read for file URLs; (status or None, body or None)."""
+    post = post and not url.startswith("file:")
+    req = urllib.request.Request(url, data=b"" if post else None, headers=headers, method="POST" if post else "GET")
     try:
         with urllib.request.urlopen(req, timeout=timeout) as resp:
             status = getattr(resp, "status", None) or 200
@@ -57,6 +66,45 @@ def fetch(url: str, headers: dict, timeout: float) -> tuple:
         return None, None
 
 
+REQUEST = "endpoint string, card_id bigint"
+Sender = Callable[[DataFrame], DataFrame]
+
+
+def list_url(base: str) -> str:
+    """Where the card list is; in a folder it needs a name of its own, as ``card`` holds the cards."""
+    return f"{base.rstrip('/')}/api/card" + ("/list" if base.startswith("file:") else "")
+
+
+def over_api(url: str, headers: dict | None = None, timeout: float = 30.0, partitions: int = 8) -> Sender:
+    """Send requests to the BI tool at ``url`` from ``partitions`` tasks."""
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for fetch_id, endpoint, card in zip(batch["fetch_id"], batch["endpoint"], batch["card_id"]):
+                card = None if pd.isna(card) else int(card)
+                listing = endpoint == CATALOG
+                status, body = fetch(list_url(url) if listing else card_url(url, card), headers or {}, timeout, post=not listing)
+                rows.append((fetch_id, card, endpoint, status, body, pd.Timestamp.now(tz="UTC").tz_localize(None)))
+            yield pd.DataFrame(rows, columns=schemas.CARD_RESPONSE.names).astype({"card_id": "Int64", "http_status": "Int32"})
+
+    def send(requests: DataFrame) -> DataFrame:
+        numbered = requests.select(F.xxhash64("endpoint", "card_id", F.lit(time.time_ns())).alias("fetch_id"), "endpoint", "card_id")
+        return numbered.repartition(partitions, "card_id").mapInPandas(ask, schemas.CARD_RESPONSE)
+    return send
+
+
+def from_saved(responses: DataFrame) -> Sender:
+    """Answer with the newest saved response of a card, even a failed one, and with the newest usable card list."""
+    def send(requests: DataFrame) -> DataFrame:
+        lists = responses.join(latest_catalog_fetch(responses), "fetch_id", "left_semi")
+        known = responses.where(F.col("endpoint") != CATALOG).unionByName(lists)
+        newest = known.groupBy("endpoint", "card_id").agg(F.max(F.struct("fetched_at", "fetch_id", "http_status", "body")).alias("r"))
+        asked = requests.toDF("asked", "asked_card")
+        return asked.join(newest, (F.col("asked") == F.col("endpoint")) & F.col("asked_card").eqNullSafe(F.col("card_id"))).select(
+            "r.fetch_id", "card_id", "endpoint", "r.http_status", "r.body", "r.fetched_at")
+    return send
+
+
 class CardReader(DataSourceReader):
     def __init__(self, options: dict):
         self.url = options["url"]

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from sitelens import schemas
 from sitelens.functions import variant_json as J
-from sitelens.operators import activity, catalog, geocode
+from sitelens.functions.keys import activity_key
+from sitelens.operators import activity, catalog, geocode, snapshots
+from sitelens.sources.versions import exists, new_version
 from sitelens.streaming.changelog import compact, current_state, read_landing, run_until_caught_up
 
 SHIFT_STATE = schemas.flat_schema("key STRING, total BIGINT, enf BIGINT, tcae BIGINT")
@@ -107,3 +109,48 @@ def geocode_response_stream(spark: SparkSession, folder: str, out_dir: str,
     run_until_caught_up(geocode_hit_updates(stream), out_dir, f"{out_dir}/checkpoint")
     compact(spark, out_dir, ["query"], HIT_STATE)
     return current_state(spark, out_dir, ["query"], HIT_STATE)
+
+
+# --- open shifts and offers per site, from card snapshots ---------------------------------
+
+def snapshot_updates(fetches: DataFrame) -> DataFrame:
+    """Per card, its latest usable snapshot."""
+    usable = fetches.where(catalog.usable_fetch(J.parse("body")))
+    return usable.groupBy("card_id").agg(F.max(F.struct("fetched_at", "fetch_id", "body")).alias("f")).select("card_id", "f.*")
+
+
+def _counts_writer(cards: DataFrame, out_dir: str, as_of: str):
+    """Write what each changed card's snapshot adds to every site's counts."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = snapshots.records(batch.withColumn("http_status", F.lit(200)).join(cards.select("card_id", "dataset"), "card_id"))
+        shifts = activity.open_shift_filter(snapshots.typed(rows.where("dataset = 'shifts'"), schemas.SHIFT_FEED, "card_id"), as_of)
+        offers = activity.published_offers(snapshots.typed(rows.where("dataset = 'offers'"), schemas.OFFER_FEED, "card_id"))
+        both = shifts.select("card_id", "facility_id", "category", F.lit(1).alias("shift")).unionByName(
+            offers.select("card_id", "facility_id", F.lit(None).cast("string").alias("category"), F.lit(0).alias("shift")))
+        counted = both.select("*", activity_key("facility_id").alias("key")).where(F.col("key").isNotNull()).groupBy("card_id", "key").agg(
+            F.count_if(F.col("shift") == 1).alias("total"), F.count_if(F.col("category") == activity.NURSE).alias("enf"),
+            F.count_if(F.col("category") == activity.ASSISTANT).alias("tcae"), F.count_if(F.col("shift") == 0).alias("offers"))
+        counted.write.mode("overwrite").parquet(f"{out_dir}/parts/batch_id={batch_id}")
+    return write
+
+
+def site_counts_card_stream(spark: SparkSession, folder: str, out_dir: str, cards: DataFrame,
+                            pattern: str = "dataset_response*.parquet", files_per_batch: int | None = None,
+                            as_of: str = activity.AS_OF) -> DataFrame:
+    """Keep each site's open shifts and offers current while snapshots arrive in any order.
+
+    A card's newest usable snapshot replaces all that its earlier ones counted. The
+    running counts are written under ``out_dir/counts`` after each catch-up.
+    """
+    stream = read_landing(spark, folder, pattern, schemas.DATASET_RESPONSE, files_per_batch)
+    run_until_caught_up(snapshot_updates(stream), out_dir, f"{out_dir}/checkpoint", extra=_counts_writer(cards, out_dir, as_of))
+    numbers = ("total", "enf", "tcae", "offers")
+    schema = schemas.flat_schema("card_id BIGINT, key STRING, total BIGINT, enf BIGINT, tcae BIGINT, offers BIGINT, batch_id BIGINT")
+    if exists(spark, f"{out_dir}/parts"):
+        newest = spark.read.parquet(f"{out_dir}/changes").groupBy("card_id").agg(F.max("batch_id").alias("batch_id"))
+        parts = spark.read.schema(schema).parquet(f"{out_dir}/parts").join(newest, ["card_id", "batch_id"], "left_semi")
+    else:
+        parts = spark.createDataFrame([], schema)
+    with new_version(spark, f"{out_dir}/counts") as version:
+        parts.groupBy("key").agg(*[F.sum(c).alias(c) for c in numbers]).write.mode("overwrite").parquet(f"{version}/sites")
+    return spark.read.parquet(f"{version}/sites")
