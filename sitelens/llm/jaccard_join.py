@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,16 +158,24 @@ def links_in_block(members: list[np.ndarray], parts: np.ndarray, query: np.ndarr
     return found[np.unique(parts[found], return_index=True)[1]]
 
 
-def _search_block(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+def _sets_of(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The lists of a column as arrays that share its memory."""
+    column = column.combine_chunks()
+    ends = column.value_lengths().to_numpy().cumsum()
+    return np.split(column.flatten().to_numpy(), ends[:-1])
+
+
+def _search_block(held: pa.Table, asked: pa.Table) -> pa.Table:
     links = []
     if len(held) and len(asked):
-        members, parts, nodes = list(held["shingles"]), held["linked"].to_numpy(), held["node"].to_numpy()
+        members, parts, nodes = _sets_of(held["shingles"]), held["linked"].to_numpy(), held["node"].to_numpy()
         keys, owners = np.concatenate(members), np.repeat(np.arange(len(members)), [len(m) for m in members])
         order = np.argsort(keys, kind="stable")
         index = keys[order], owners[order]
-        for node, part, query in zip(asked["_node"], asked["_linked"], asked["_shingles"]):
+        for node, part, query in zip(asked["_node"].to_pylist(), asked["_linked"].to_pylist(), _sets_of(asked["_shingles"])):
             links += [(node, nodes[i]) for i in links_in_block(members, parts, query, part, index)]
-    return pd.DataFrame(np.array(links, np.int64).reshape(-1, 2), columns=["a", "b"])
+    found = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
 def _open(hits: DataFrame, places: DataFrame, sets: DataFrame) -> DataFrame:
@@ -191,7 +198,7 @@ def _open(hits: DataFrame, places: DataFrame, sets: DataFrame) -> DataFrame:
     asked = asked.select(*[F.col(c).alias(f"_{c}") for c in columns])
     many = (held.select(columns).groupBy("group", "block", "asking")
             .cogroup(asked.groupBy("_group", "_block", "_asking"))
-            .applyInPandas(_search_block, "a long, b long"))
+            .applyInArrow(_search_block, "a long, b long"))
     return staged(few.unionByName(many), "links")
 
 

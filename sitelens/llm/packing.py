@@ -30,6 +30,9 @@ from sitelens.llm.tokens import END_OF_TEXT, encoding, read_ranks
 LENGTH = 1024
 # A space that has no white space beside it always begins a new token.
 INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# Segments remembered by a task, and the characters that one may have: long ones hardly ever return.
+CACHED_SEGMENTS = 200_000
+LONGEST_CACHED = 40
 OTHER_SPACE = re.compile(r" \s|\s ")
 
 
@@ -40,14 +43,16 @@ class SegmentIds(dict):
     lies between such spaces can be tokenized by itself and remembered.
     """
 
-    def __init__(self, tokens, lead: str = "", most: int = 400_000):
+    def __init__(self, tokens, lead: str = "", most: int = CACHED_SEGMENTS):
         super().__init__()
         self.encode, self.lead, self.most = tokens.encode_ordinary, lead, most
 
     def __missing__(self, segment: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        value = self[segment] = np.array(self.encode(self.lead + segment), "<u4").tobytes()
+        value = np.array(self.encode(self.lead + segment), "<u4").tobytes()
+        if len(segment) <= LONGEST_CACHED:
+            if len(self) >= self.most:
+                self.clear()
+            self[segment] = value
         return value
 
 

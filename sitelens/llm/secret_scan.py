@@ -26,9 +26,11 @@ PATTERNS = {
 }
 # A dot ends a candidate, so each part of a dotted key is tested by itself.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-# Digests (in hex of usual lengths) and identifiers (UUIDs, all-digit numbers).
+# Digests (in hex of usual lengths, or in base64 after their name, as lock files have them) and identifiers
+# (UUIDs, all-digit numbers).
 KNOWN = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
                    r"|[0-9A-F]{32}|[0-9A-F]{40}|[0-9A-F]{64}"
+                   r"|sha1[-=][\w+/-]{27}=?|sha256[-=][\w+/-]{43}=?|sha384[-=][\w+/-]{64}|sha512[-=][\w+/-]{86}(?:==)?"
                    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+)")
 Span = tuple[int, int, str]
 
@@ -45,6 +47,12 @@ def random_spans(text: str, tokens, least_per_token: float) -> list[Span]:
             if not KNOWN.fullmatch(m[0]) and len(m[0]) < least_per_token * len(tokens.encode_ordinary(m[0]))]
 
 
+def all_spans(text: str, tokens, least_per_token: float) -> list[Span]:
+    """Spans of every kind, by start and then kind."""
+    spans = pattern_spans(text) + random_spans(text, tokens, least_per_token)
+    return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
+
+
 def find_secrets(docs: DataFrame, vocabulary: str, least_per_token: float = 2.0) -> DataFrame:
     """Replace ``text`` by ``secrets``: an array of (start, end, kind), by start and then kind.
 
@@ -58,12 +66,8 @@ def find_secrets(docs: DataFrame, vocabulary: str, least_per_token: float = 2.0)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoding(ranks.value)
         for batch in small(batches):
-            found = []
-            for text in batch.column("text").to_pylist():
-                text = text or ""
-                spans = pattern_spans(text) + random_spans(text, tokens, least_per_token)
-                spans.sort(key=lambda s: (s[0], KINDS.index(s[2])))
-                found.append([dict(zip(("start", "end", "kind"), s)) for s in spans])
+            found = [[dict(zip(("start", "end", "kind"), s)) for s in all_spans(text or "", tokens, least_per_token)]
+                     for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array(found, spans_type)],
                                              [*names, "secrets"])
 
@@ -80,3 +84,18 @@ def mask_secrets(text: str, spans: list[tuple[int, int]], mark: str = "[secret]"
             out += [text[at:start], mark]
         at = max(at, end)
     return "".join([*out, text[at:]])
+
+
+def without_secrets(docs: DataFrame, vocabulary: str, least_per_token: float = 2.0) -> DataFrame:
+    """``docs`` with the secrets in ``text`` masked and all other columns as they are. A null text stays null."""
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = encoding(ranks.value)
+        for batch in small(batches):
+            texts = [text and mask_secrets(text, [s[:2] for s in all_spans(text, tokens, least_per_token)])
+                     for text in batch.column(at).to_pylist()]
+            yield batch.set_column(at, "text", pa.array(texts, pa.string()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -114,12 +114,26 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, most: int = MOST
     return train([np.asarray(t) for t in known["terms"]], known["label"].to_numpy(np.float64))
 
 
-def score_toxicity(docs: DataFrame, model: Machine, keep_text: bool = False) -> DataFrame:
-    """``docs`` with ``score``, 0 to 1 and higher for more toxic texts, in place of ``text`` or beside it."""
+def without_toxic(docs: DataFrame, model: Machine, limit: float) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``limit``, with all columns as they are.
+
+    A null or empty text has no terms and scores as the model's start does; repeated rows score alike.
+    """
+    def run(batches):
+        import pyarrow as pa
+        cached = _Buckets()
+        for batch in small(batches):
+            yield batch.filter(pa.array([model.score(terms(t, cached)) < limit for t in batch.column("text").to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def score_toxicity(docs: DataFrame, model: Machine) -> DataFrame:
+    """``docs`` with ``score``, 0 to 1 and higher for more toxic texts, in place of ``text``."""
     cached = _Buckets()
 
     def scores(texts: list[str | None]) -> np.ndarray:
         return np.array([[model.score(terms(t, cached))] for t in texts], np.float32).reshape(-1, 1)
 
-    return (by_batch(docs, scores, "text", "_score", keep_text)
+    return (by_batch(docs, scores, "text", "_score")
             .withColumn("score", F.col("_score")[0].cast("double")).drop("_score"))
