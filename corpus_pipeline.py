@@ -1,16 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage reads what the one before kept, written as Parquet in between.
+Each stage reads what the one before kept, written as Parquet in between. All but
+the last give back the columns of the documents, whatever their names.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.llm import jaccard_join, mixing, packing, secret_scan, toxicity
-from sitelens.llm.batches import small
 from sitelens.llm.queries import SCORE_LIMIT, vocabulary_path
 from sitelens.llm.storage import staged, table
 
@@ -18,8 +17,7 @@ from sitelens.llm.storage import staged, table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that a model trained on the labelled ones takes for toxic."""
     model = toxicity.fit(docs, table(spark, sf_dir, "labels"), F.lit(True))
-    scored = toxicity.score_toxicity(docs, model, keep_text=True)
-    return scored.filter(F.col("score") < SCORE_LIMIT).select(*docs.columns)
+    return toxicity.without_toxic(docs, model, SCORE_LIMIT)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,26 +25,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows are told apart by a key of their own, as ids can be null or repeated.
     """
-    keyed = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "near_copy_rows")
-    groups = jaccard_join.similar_components(keyed.select(F.col("_row").alias("doc_id"), "text"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("_no_id"), "doc_id", "_row"))["_row"]
-    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
-            .groupBy("component_id").agg(first.alias("_row")).select("_row"))
-    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
+    keyed = staged(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "near_copy_rows")
+    groups = jaccard_join.similar_components(keyed.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))["row"]
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(keyed.select("row", F.col("doc.doc_id").alias("doc_id")), "row")
+            .groupBy("component_id").agg(first.alias("row")).select("row"))
+    return keyed.join(kept, "row", "left_semi").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in texts by a mark."""
-    found, names = secret_scan.find_secrets(docs.withColumn("_text", F.col("text")), vocabulary_path()), docs.columns
-
-    def run(batches):
-        for batch in small(batches):
-            texts = [text if text is None else secret_scan.mask_secrets(text, [(s["start"], s["end"]) for s in spans])
-                     for text, spans in zip(batch.column("_text").to_pylist(), batch.column("secrets").to_pylist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names], names)
-
-    return found.mapInArrow(run, docs.schema)
+    return secret_scan.without_secrets(docs, vocabulary_path())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``."""
+    """Apply all stages to the table ``documents`` in ``sf_dir``.
+
+    Repeated rows are near copies of one another, so one of them stays. Null and
+    empty texts pass until the mix, which takes only documents with words; an
+    empty table gives no sequences.
+    """
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), f"pipeline_{name.replace(' ', '_')}")
