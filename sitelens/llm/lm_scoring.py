@@ -2,39 +2,40 @@
 
 Every n-gram that occurs twice or more is an arc of the automaton, from the state
 of its first words; where a state has no arc for the next word, a failure arc
-leads to the state of the shorter context at the price of a backoff weight.
-
-Weights are pushed along the arcs: a state's backoff weight is paid on entering
-it, and an arc that is there gives it back. So the log-probability of a text is a
-sum with one term for each n-gram in it, whatever the path, and needs no memory
-of the whole automaton. Terms above a fixed share of all tokens, of which there
-can be no more than one over that share for each length, go to every task. All
-others are rare by definition, so they can be joined by key without any hot key.
+leads to the state of the shorter context at the price of a backoff weight. A text
+is read once from left to right, which carries the state and adds up the logs.
+
+No task needs the whole automaton. Texts lie in blocks, and each block builds the
+part that its own texts can reach. For that, blocks send the n-grams they hold to
+where each key is summed over all blocks, and get the totals back:
+
+1. counts of words and n-grams, of which only those that occur often enough return;
+2. how much of each state's probability its arcs use, which gives backoff weights.
+
+A block names each n-gram once, however often it occurs there, so that no key is
+hot. Keys are sorted and sent as packed differences.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.batches import small, values
+from sitelens.llm.batches import small
 from sitelens.llm.storage import staged
 from sitelens.llm.words import WordHashes
 
 END = 0x5E17D0C5
 LEAST = 2
-COUNTED_ROWS = 4096
-HOT_SHARE = 1e-4
-
-
-def longer(keys: np.ndarray) -> np.ndarray:
-    """Keys of the runs that are one word longer than those of ``keys``."""
-    return joined(keys[:-1], keys[1:])
+BLOCK = "ids array<{}>, lengths binary, learnt binary, words binary, tokens binary, n_learnt long"
+SENT = "least int, bucket int, block long, keys binary, sums binary"
+TOTALS = "least int, block long, keys binary, sums binary, n_first long"
 
 
 def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -44,160 +45,266 @@ def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
-@dataclass
-class Terms:
-    """The frequent terms by sorted key: whether each is a word, the log of a word's count plus one, and the pushed weight."""
+def packed(values: np.ndarray) -> bytes:
+    """Eight-byte numbers, compressed with their first bytes together, then their second ones, and so on."""
+    return zstandard.compress(np.ascontiguousarray(values).reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as differences."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+
+
+def batch_of(schema: str, rows: Iterable[tuple], types: dict[str, pa.DataType]) -> pa.Table:
+    """``rows`` as an Arrow table with the columns of ``schema``, in its order."""
+    names = [c.split()[0] for c in schema.split(", ")]
+    columns = list(zip(*rows)) or [()] * len(names)
+    return pa.table({n: pa.array(c, types.get(n, pa.binary())) for n, c in zip(names, columns)})
 
-    keys: np.ndarray
-    known: np.ndarray
-    logs: np.ndarray
-    weights: np.ndarray
 
-    def read(self, keys: np.ndarray) -> tuple[int, float, float, np.ndarray]:
-        """Sums over the terms held here, and the keys of the others."""
-        if not len(self.keys):
-            return 0, 0.0, 0.0, keys
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        held = self.keys[at] == keys
-        found = at[held]
-        return int(self.known[found].sum()), float(self.logs[found].sum()), float(self.weights[found].sum()), keys[~held]
+NUMBERS = {"least": pa.int32(), "bucket": pa.int32(), "block": pa.int64(), "n_first": pa.int64(), "n_learnt": pa.int64()}
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """(key, n) over all texts, summed within each batch before the shuffle."""
+def _blocks(docs: DataFrame, learn_from: Column, block_tokens: int) -> DataFrame:
+    """Texts as numbers of words, written in blocks of about ``block_tokens`` tokens; a longer text is a block."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = BLOCK.format(kind)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            found = [np.append(hashes.of(t), np.uint64(END)) for t in values(batch.column("text"))]
-            if found:
-                keys, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+        hashes, ids, learnt, texts, size, id_type = WordHashes(), [], [], [], 0, pa.null()
 
-    return staged(texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
+        def block() -> Iterator[pa.RecordBatch]:
+            words, tokens = np.unique(np.concatenate(texts), return_inverse=True)
+            lengths = np.array([len(t) for t in texts])
+            row = (ids, packed(lengths), packed(np.array(learnt, np.int64)), packed(words), packed(tokens.astype(np.int64)),
+                   int(lengths[np.array(learnt, bool)].sum()))
+            yield from batch_of(schema, [row], {"ids": pa.list_(id_type), **NUMBERS}).to_batches()
 
+        for batch in small(batches):
+            id_type = batch.schema.field("doc_id").type
+            for doc_id, text, learn in zip(*(c.to_pylist() for c in batch.columns)):
+                ids.append(doc_id)
+                learnt.append(learn)
+                texts.append(np.append(hashes.of(text), np.uint64(END)))
+                size += len(texts[-1])
+                if size >= block_tokens:
+                    yield from block()
+                    ids, learnt, texts, size = [], [], [], 0
+        if texts:
+            yield from block()
+
+    rows = docs.select("doc_id", "text", F.coalesce(learn_from, F.lit(False)).alias("learnt"))
+    return staged(rows.mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id()), "text_blocks")
+
+
+class Texts:
+    """The texts of a block, one after the other."""
+
+    def __init__(self, row: dict):
+        self.ids = row["ids"]
+        self.lengths, self.learnt, self.tokens = (unpacked(row[c], np.int64) for c in ("lengths", "learnt", "tokens"))
+        self.words = unpacked(row["words"], np.uint64)
+        self.text = np.repeat(np.arange(len(self.lengths)), self.lengths)
+
+    def runs(self, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each size from 2 to ``order``: where runs of that many words start, and their keys."""
+        keys = self.words[self.tokens]
+        for size in range(2, order + 1):
+            keys = joined(keys[:-1], keys[1:])
+            starts = np.flatnonzero(self.text[:len(keys)] == self.text[size - 1:])
+            yield size, starts, keys[starts]
+
+
+def _in_buckets(least: int, block: int, keys: np.ndarray, sums: np.ndarray, buckets: int) -> Iterator[tuple]:
+    """Rows of ``SENT`` for sorted keys: each bucket is a range of keys."""
+    edges = np.searchsorted(keys, np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64))
+    for i, (a, b) in enumerate(zip([0, *edges], [*edges, len(keys)])):
+        if a < b:
+            yield least, i, block, packed_keys(keys[a:b]), packed(sums[:, a:b])
+
+
+def _summed(keys: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, their sums, the place of each key among them, and where each occurs first."""
+    by_key = np.argsort(keys)
+    ordered = keys[by_key]
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    starts, place = np.flatnonzero(new), np.empty(len(keys), np.int64)
+    place[by_key] = np.cumsum(new) - 1
+    return ordered[starts], np.add.reduceat(sums[:, by_key], starts, axis=1), place, by_key[starts]
 
-def _ngram_counts(texts: DataFrame, order: int) -> DataFrame:
-    """(size, key, left, right, n) of each n-gram from two words up that occurs ``LEAST`` times or more.
 
-    ``left`` is the key of the n-gram without its last word, ``right`` without its first.
+def _totals(sent: DataFrame, width: int, job: str) -> DataFrame:
+    """Sum ``sums`` by key over all blocks, and give every block the totals of its keys.
+
+    Keys whose first total is below ``least`` don't return. The last of the
+    returned rows of numbers marks each key in exactly one of its blocks.
     """
+    def run(table: pa.Table) -> pa.Table:
+        rows = table.sort_by("block").to_pylist()
+        keys = [unpacked_keys(r["keys"]) for r in rows]
+        edges = np.cumsum([0, *map(len, keys)])
+        sums = np.concatenate([unpacked(r["sums"], float).reshape(width, -1) for r in rows], axis=1)
+        _, sums, place, first = _summed(np.concatenate(keys), sums)
+        firsts, kept = np.zeros(len(place)), sums[0] >= rows[0]["least"]
+        firsts[first] = 1
+
+        def back() -> Iterator[tuple]:
+            for row, own, a, b in zip(rows, keys, edges, edges[1:]):
+                held = kept[place[a:b]]
+                if held.any():
+                    marks = firsts[a:b][held]
+                    yield (row["least"], row["block"], packed_keys(own[held]),
+                           packed(np.vstack([sums[:, place[a:b][held]], marks])), int(marks.sum()))
+
+        return batch_of(TOTALS, back(), NUMBERS)
+
+    return staged(sent.groupBy("least", "bucket").applyInArrow(run, TOTALS), job)
+
+
+def _counts(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
+    """Totals over the texts to learn from: of every word there, and of n-grams that occur ``LEAST`` times."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in small(batches, COUNTED_ROWS):
-            runs = [np.append(hashes.of(t), np.uint64(END)) for t in values(batch.column("text"))]
-            for size in range(2, order + 1):
-                runs = [r for r in runs if len(r) > 1]
-                if not runs:
-                    break
-                left, right = np.concatenate([r[:-1] for r in runs]), np.concatenate([r[1:] for r in runs])
-                runs = [longer(r) for r in runs]
-                _, at, n = np.unique(np.concatenate(runs), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(n), size, np.int32)), pa.array(left[at].view(np.int64)),
-                     pa.array(right[at].view(np.int64)), pa.array(n)], ["size", "left", "right", "n"])
-
-    def with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (batch.column(c).to_numpy().view(np.uint64) for c in ("left", "right"))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(joined(left, right).view(np.int64))],
-                                             [*batch.schema.names, "key"])
-
-    schema = "size int, left long, right long, n long"
-    counts = texts.mapInArrow(run, schema).groupBy("size", "left", "right").agg(F.sum("n").alias("n"))
-    return staged(counts.filter(F.col("n") >= LEAST).mapInArrow(with_key, f"{schema}, key long"), "ngrams")
-
-
-def _looked_up(rows: DataFrame, found: DataFrame, key: str, hot: float) -> DataFrame:
-    """Join ``rows`` with ``found`` by ``key``. Keys counted ``hot`` times or more (``_n``) are few, and broadcast."""
-    often = found.filter(F.col("_n") >= hot)
-    rest = rows.join(F.broadcast(often.select(key)), key, "left_anti").join(found.filter(F.col("_n") < hot), key)
-    return rows.join(F.broadcast(often), key).unionByName(rest)
-
-
-def _terms(counts: DataFrame, ngrams: DataFrame, order: int, tokens: int, log_total: float,
-           discount: float) -> DataFrame:
-    """(size, key, n, known, logs, weight): the pushed weight of each word and kept n-gram.
-
-    A kept n-gram has its discounted relative frequency. What that leaves of a
-    state's probability goes to the shorter context, scaled to the words that
-    have no arc of their own. Parts of a kept n-gram are always kept, as they
-    occur at least as often.
+        for batch in small(batches, 1):
+            for row in batch.to_pylist():
+                texts = Texts(row)
+                learnt = texts.learnt[texts.text].astype(float)
+                words = np.bincount(texts.tokens, learnt, len(texts.words)).reshape(1, -1)
+                rows = [*_in_buckets(1, row["block"], texts.words, words, buckets)]
+                runs = [*texts.runs(order)]
+                keys = np.concatenate([np.empty(0, np.uint64), *(k for _, _, k in runs)])
+                if len(keys):
+                    keys, n, *_ = _summed(keys, np.concatenate([learnt[at] for _, at, _ in runs]).reshape(1, -1))
+                    rows += _in_buckets(LEAST, row["block"], keys, n, buckets)
+                yield from batch_of(SENT, rows, NUMBERS).to_batches()
+
+    return _totals(blocks.mapInArrow(run, SENT), 1, "ngram_totals")
+
+
+class Automaton:
+    """The states and arcs that the texts of one block can reach.
+
+    A word or n-gram is both the arc that ends with its last word and the state
+    after it. The last entry stands for words that the model doesn't know.
     """
-    terms, hot = None, max(2.0, HOT_SHARE * tokens)
-    log_count = F.log10(F.col("n") + 1)
-    level = counts.select("key", "n", F.lit(1).alias("known"), log_count.alias("logs"),
-                          (log_count - log_total).alias("chance"), F.lit(0.0).alias("gain"))
-    for size in range(1, order + 1):
-        states = level.withColumn("backoff", F.lit(0.0))
-        if size < order:
-            ends = level.select(F.col("key").alias("right"), F.col("n").alias("_n"), F.col("chance").alias("lower"))
-            arcs = staged(_looked_up(ngrams.filter(F.col("size") == size + 1), ends, "right", hot)
-                          .select("key", "left", "n", "lower"), "arcs")
-            used = arcs.groupBy(F.col("left").alias("key")).agg(
-                F.sum(F.col("n") - discount).alias("_used"), F.sum(F.pow(F.lit(10.0), "lower")).alias("_lower"))
-            backoff = F.log10(F.greatest(1 - F.col("_used") / F.col("n"), F.lit(1e-6))
-                              / F.greatest(1 - F.col("_lower"), F.lit(1e-6)))
-            states = staged(level.join(used, "key", "left").withColumn("backoff", F.coalesce(backoff, F.lit(0.0)))
-                            .drop("_used", "_lower"), "states")
-            starts = states.select(F.col("key").alias("left"), F.col("n").alias("_n"), "backoff")
-            chance = F.log10((F.col("n") - discount) / F.col("_n"))
-            level = staged(_looked_up(arcs, starts, "left", hot).select(
-                "key", "n", F.lit(0).alias("known"), F.lit(0.0).alias("logs"), chance.alias("chance"),
-                (chance - F.col("backoff") - F.col("lower")).alias("gain")), "level")
-        own = states.select(F.lit(size).alias("size"), "key", "n", "known", "logs",
-                            (F.col("gain") + F.col("backoff")).alias("weight"))
-        terms = terms.unionByName(own) if terms else own
-    return terms
-
-
-def score_texts(docs: DataFrame, learn_from: Column, order: int = 3, word_share: float = 2e-7,
-                ngram_share: float = 5e-7, discount: float = 0.5) -> DataFrame:
+
+    def __init__(self, texts: Texts, totals: list[dict], order: int, log_total: float, discount: float):
+        keys = np.concatenate([np.empty(0, np.uint64), *(unpacked_keys(r["keys"]) for r in totals)])
+        sums = np.concatenate([np.empty((2, 0)), *(unpacked(r["sums"], float).reshape(2, -1) for r in totals)], axis=1)
+        by_key = np.argsort(keys)
+        self.keys, (self.n, self.first) = keys[by_key], np.append(sums[:, by_key], np.zeros((2, 1)), axis=1)
+        self.unknown = len(keys)
+        self.size = np.ones(len(self.n), np.int64)
+        self.start, self.fail, self.word = (np.full(len(self.n), -1) for _ in range(3))
+        self.chance = np.log10(self.n + 1) - log_total
+        self.tokens = shorter = self.places(texts.words)[texts.tokens]
+        for size, at, found in texts.runs(order):
+            places = np.full(len(texts.tokens), self.unknown)
+            places[at] = self.places(found)
+            at = at[places[at] != self.unknown]
+            arcs = places[at]
+            self.size[arcs], self.start[arcs], self.fail[arcs] = size, shorter[at], shorter[at + 1]
+            self.word[arcs] = self.tokens[at + size - 1]
+            self.chance[arcs] = np.log10((self.n[arcs] - discount) / self.n[self.start[arcs]])
+            shorter = places
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys, keys)
+        return np.where(np.append(self.keys, np.uint64(0))[at] == keys, at, self.unknown)
+
+    def used(self, order: int, discount: float) -> tuple[np.ndarray, np.ndarray]:
+        """States that can have arcs, with two sums over the arcs marked in this block.
+
+        These are the arcs' discounted counts, and the chances of the same words in the shorter context.
+        """
+        arcs = np.flatnonzero((self.first > 0) & (self.size > 1))
+        sums = [np.bincount(self.start[arcs], w, len(self.n)) for w in (
+            self.n[arcs] - discount, 10 ** self.chance[self.fail[arcs]])]
+        states = np.flatnonzero((self.size < order) & (self.n >= LEAST))
+        return self.keys[states], np.array(sums)[:, states]
+
+    def backoff(self, totals: list[dict]) -> np.ndarray:
+        """What each state's failure arc costs: what its arcs leave, scaled to the words without an arc."""
+        cost = np.zeros(len(self.n))
+        for row in totals:
+            at = self.places(unpacked_keys(row["keys"]))
+            used, lower, _ = unpacked(row["sums"], float).reshape(3, -1)
+            cost[at] = np.log10(np.maximum(1 - used / self.n[at], 1e-6) / np.maximum(1 - lower, 1e-6))
+        return cost
+
+    def walk(self, lengths: np.ndarray, costs: np.ndarray, order: int) -> Iterator[float]:
+        """The log-probability of each text, read from left to right."""
+        arcs, many = np.flatnonzero(self.size > 1), len(self.n)
+        arc_from = dict(zip((self.start[arcs] * many + self.word[arcs]).tolist(), arcs.tolist())).get
+        after = np.where(self.size < order, np.arange(many), self.fail)
+        after[self.unknown] = -1
+        after, fail, cost, chance = after.tolist(), self.fail.tolist(), costs.tolist(), self.chance.tolist()
+        at = 0
+        for length in lengths.tolist():
+            state, total = -1, 0.0
+            for word in self.tokens[at:at + length].tolist():
+                arc = word
+                while state >= 0:
+                    found = arc_from(state * many + word)
+                    if found is not None:
+                        arc = found
+                        break
+                    total += cost[state]
+                    state = fail[state]
+                total += chance[arc]
+                state = after[arc]
+            at += length
+            yield total
+
+
+def score_texts(docs: DataFrame, learn_from: Column, order: int = 3, discount: float = 0.5,
+                block_tokens: int = 1 << 18, bucket_keys: int = 1 << 21) -> DataFrame:
     """Score (doc_id, text) with a model learnt from the rows that satisfy ``learn_from``.
 
     Words are compared without regard to the case of A-Z, and every text ends
-    with an end token. Words with ``word_share`` of all tokens and n-grams with
-    ``ngram_share`` are kept in memory, the others are joined; the shares don't
-    affect the result. A null text counts as empty. Returns doc_id, n_tokens,
-    n_known, train_tokens, base_score (single words, add-one smoothing) and
-    score, in log10.
+    with an end token. An n-gram that occurs in the model has its discounted
+    relative frequency. A null or empty text is the end token alone, repeated
+    rows count and are scored one by one, and an empty table gives no rows.
+    ``block_tokens`` and ``bucket_keys`` bound the memory of a task and don't
+    affect the result. Returns doc_id, n_tokens, n_known, train_tokens,
+    base_score (single words, add-one smoothing) and score, in log10.
     """
-    texts = docs.filter(learn_from).select("text")
-    counts = _word_counts(texts)
-    total = counts.agg(F.count(F.lit(1)).alias("distinct"), F.sum("n").alias("tokens")).first()
-    distinct, tokens = total["distinct"], total["tokens"] or 0
-    log_total = float(np.log10(tokens + distinct + 1))
-    terms = _terms(counts, _ngram_counts(texts, order), order, tokens, log_total, discount)
-    frequent = F.col("n") >= F.when(F.col("size") == 1, word_share * tokens).otherwise(ngram_share * tokens)
-    held = terms.filter(frequent).select("key", "known", "logs", "weight").toPandas()
-    keys = held["key"].to_numpy(np.int64).view(np.uint64)
-    by_key = np.argsort(keys)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        Terms(keys[by_key], *(held[c].to_numpy(t)[by_key] for c, t in (("known", np.int8), ("logs", float), ("weight", float)))))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cached, model = WordHashes(), shared.value
-        for batch in small(batches):
-            rows = []
-            for text in batch.column("text").to_pylist():
-                runs = [np.append(cached.of(text), np.uint64(END))]
-                for _ in range(order - 1):
-                    runs.append(longer(runs[-1]))
-                known, logs, weight, rare = model.read(np.concatenate(runs))
-                rows.append((len(runs[0]), known, logs, weight, rare.view(np.int64)))
-            columns = list(zip(*rows)) or [[]] * 5
-            types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("row"), *[pa.array(c, t) for c, t in zip(columns, types)]],
-                ["doc_id", "row", "n_tokens", "held", "logs", "weight", "rare"])
-
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = staged(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text").mapInArrow(
-        run, f"doc_id {kind}, row long, n_tokens long, held long, logs double, weight double, rare array<long>"), "scores")
-    rare = (scored.select("row", F.explode("rare").alias("key"))
-            .join(terms.filter(~frequent).select("key", "known", F.col("logs").alias("_log"), F.col("weight").alias("_w")), "key")
-            .groupBy("row").agg(F.sum("known").alias("_known"), F.sum("_log").alias("_logs"), F.sum("_w").alias("_weight")))
-    known, logs, weight = (F.coalesce(c, F.lit(0)) for c in ("_known", "_logs", "_weight"))
-    base = F.col("logs") + logs - F.col("n_tokens") * log_total
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("held") + known).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        base.alias("base_score"), (base + F.col("weight") + weight).alias("score"))
+    blocks = _blocks(docs, learn_from, block_tokens)
+    size = blocks.agg(F.count(F.lit(1)).alias("blocks"), F.sum("n_learnt").alias("learnt")).first()
+    tokens = size["learnt"] or 0
+    buckets = 1 + max(tokens, size["blocks"] * block_tokens) * order // bucket_keys
+    counts = _counts(blocks, order, buckets)
+    distinct = counts.filter("least = 1").agg(F.sum("n_first")).first()[0] or 0
+    log_total = float(np.log10(tokens + distinct + 1))
+    automaton = partial(Automaton, order=order, log_total=log_total, discount=discount)
+
+    def states(block: pa.Table, totals: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        keys, sums = automaton(Texts(row), totals.to_pylist()).used(order, discount)
+        return batch_of(SENT, _in_buckets(1, row["block"], keys, sums, buckets), NUMBERS)
+
+    def scores(block: pa.Table, totals: pa.Table) -> pa.Table:
+        texts, rows = Texts(block.to_pylist()[0]), totals.to_pylist()
+        model = automaton(texts, [r for r in rows if r["least"]])
+        costs = model.backoff([r for r in rows if not r["least"]])
+        known, base = (np.bincount(texts.text, w[model.tokens], len(texts.ids)) for w in (model.n > 0, model.chance))
+        return pa.table({"doc_id": block["ids"].combine_chunks().flatten(), "n_tokens": texts.lengths,
+                         "n_known": known.astype(np.int64), "base_score": base,
+                         "score": pa.array(model.walk(texts.lengths, costs, order), pa.float64())})
+
+    by_block = blocks.groupBy("block")
+    used = _totals(by_block.cogroup(counts.groupBy("block")).applyInArrow(states, SENT), 2, "state_totals")
+    both = counts.unionByName(used.withColumn("least", F.lit(0)))
+    scored = by_block.cogroup(both.groupBy("block")).applyInArrow(
+        scores, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
