@@ -23,15 +23,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.llm.batches import small
 from sitelens.llm.storage import staged
-from sitelens.llm.words import WordHashes
 
-END = 0x5E17D0C5
+END = b" "  # no word holds a space
 LEAST = 2
 BLOCK = "ids array<{}>, lengths binary, learnt binary, words binary, tokens binary, n_learnt long"
 SENT = "least int, bucket int, block long, keys binary, sums binary"
@@ -74,18 +74,34 @@ def batch_of(schema: str, rows: Iterable[tuple], types: dict[str, pa.DataType])
 NUMBERS = {"least": pa.int32(), "bucket": pa.int32(), "block": pa.int64(), "n_first": pa.int64(), "n_learnt": pa.int64()}
 
 
+class WordNumbers(dict):
+    """Numbers the words of a block in the order in which they come."""
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        return number
+
+    def of(self, text: str | None) -> np.ndarray:
+        """The lower-cased words of ``text`` and its end."""
+        words = [*(text or "").encode("utf-8", "replace").lower().split(), END]
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+    def keys(self) -> np.ndarray:
+        """A 64-bit hash of each word, by number."""
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, self), np.uint64, len(self))
+
+
 def _blocks(docs: DataFrame, learn_from: Column, block_tokens: int) -> DataFrame:
     """Texts as numbers of words, written in blocks of about ``block_tokens`` tokens; a longer text is a block."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = BLOCK.format(kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, ids, learnt, texts, size, id_type = WordHashes(), [], [], [], 0, pa.null()
+        numbers, ids, learnt, texts, size, id_type = WordNumbers(), [], [], [], 0, pa.null()
 
         def block() -> Iterator[pa.RecordBatch]:
-            words, tokens = np.unique(np.concatenate(texts), return_inverse=True)
             lengths = np.array([len(t) for t in texts])
-            row = (ids, packed(lengths), packed(np.array(learnt, np.int64)), packed(words), packed(tokens.astype(np.int64)),
+            row = (ids, packed(lengths), packed(np.array(learnt, np.int64)), packed(numbers.keys()), packed(np.concatenate(texts)),
                    int(lengths[np.array(learnt, bool)].sum()))
             yield from batch_of(schema, [row], {"ids": pa.list_(id_type), **NUMBERS}).to_batches()
 
@@ -94,11 +110,11 @@ def _blocks(docs: DataFrame, learn_from: Column, block_tokens: int) -> DataFrame
             for doc_id, text, learn in zip(*(c.to_pylist() for c in batch.columns)):
                 ids.append(doc_id)
                 learnt.append(learn)
-                texts.append(np.append(hashes.of(text), np.uint64(END)))
+                texts.append(numbers.of(text))
                 size += len(texts[-1])
                 if size >= block_tokens:
                     yield from block()
-                    ids, learnt, texts, size = [], [], [], 0
+                    numbers, ids, learnt, texts, size = WordNumbers(), [], [], [], 0
         if texts:
             yield from block()
 
@@ -178,8 +194,8 @@ def _counts(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
             for row in batch.to_pylist():
                 texts = Texts(row)
                 learnt = texts.learnt[texts.text].astype(float)
-                words = np.bincount(texts.tokens, learnt, len(texts.words)).reshape(1, -1)
-                rows = [*_in_buckets(1, row["block"], texts.words, words, buckets)]
+                words, n, *_ = _summed(texts.words, np.bincount(texts.tokens, learnt, len(texts.words)).reshape(1, -1))
+                rows = [*_in_buckets(1, row["block"], words, n, buckets)]
                 runs = [*texts.runs(order)]
                 keys = np.concatenate([np.empty(0, np.uint64), *(k for _, _, k in runs)])
                 if len(keys):
