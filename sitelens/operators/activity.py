@@ -143,8 +143,11 @@ def shift_rollup(shifts: DataFrame, as_of: str = AS_OF) -> DataFrame:
     return agg.select("key", "total", "enf", "tcae", _drop_sort_id("shifts"))
 
 
-def nest_offers(offers: DataFrame, description_limit: int = 100) -> DataFrame:
-    """Per site key, the published-offer count and the offers as a list ordered by offer id."""
+def nest_offers(offers: DataFrame, description_limit: int = 100, page_width: int | None = None) -> DataFrame:
+    """Per site key, the published-offer count and the offers as a list ordered by offer id.
+
+    ``page_width`` splits counts and lists into pages of offer-id ranges, as in ``nest_shifts``.
+    """
     from sitelens.functions.text import truncate_text
 
     rows = published_offers(offers).select(
@@ -157,9 +160,29 @@ def nest_offers(offers: DataFrame, description_limit: int = 100) -> DataFrame:
             F.col("status") if "status" in offers.columns else F.lit(None).cast("string").alias("status"),
             truncate_text("job_description", description_limit).alias("job_description"),
         ).alias("offer")).where(F.col("key").isNotNull())
-    nested = rows.groupBy("key").agg(F.count(F.lit(1)).alias("offer_count"),
+    keys = ["key"]
+    if page_width:
+        rows = rows.withColumn("page", F.floor(F.col("offer.sort_id") / page_width).cast("bigint"))
+        keys.append("page")
+    nested = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("offer_count"),
                                      F.array_sort(F.collect_list("offer")).alias("offers"))
-    return nested.select("key", "offer_count", _drop_sort_id("offers"))
+    return nested.select(*keys, "offer_count", _drop_sort_id("offers"))
+
+
+def activity_pages(facilities: DataFrame, shifts: DataFrame, offers: DataFrame, page_width: int = 1000,
+                   as_of: str = AS_OF) -> DataFrame:
+    """What each site's marker lists, in pages: id, kind (shifts or offers), page, shifts, offers.
+
+    A page holds the entries of one range of ``page_width`` ids, so no row grows
+    with the busiest site, and many tasks share the work on it. A site's pages of
+    a kind, read in order, give its whole list. The list of the other kind is
+    null. Entries without an id are on a page without a number, the first.
+    """
+    listed = (nest_shifts(shifts, as_of, page_width).withColumn("kind", F.lit("shifts"))
+              .unionByName(nest_offers(offers, page_width=page_width).drop("offer_count").withColumn("kind", F.lit("offers")),
+                           allowMissingColumns=True))
+    sites = facilities.select(site_key("id").alias("key")).distinct()
+    return listed.join(sites, "key", "left_semi").select(F.col("key").alias("id"), "kind", "page", "shifts", "offers")
 
 
 def staffing_calendar(shifts: DataFrame, as_of: str = AS_OF, zone: str = DISPLAY_ZONE) -> DataFrame:

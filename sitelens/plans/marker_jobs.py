@@ -188,6 +188,24 @@ def facility_markers(spark: SparkSession, root: str) -> DataFrame:
     return _write_and_return(spark, build_markers(TableSet(spark, root)), "facility_markers")
 
 
+def facility_marker_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The map for sites of any size: markers with counts alone, and their lists in pages beside them.
+
+    Both are written as JSON lines, so that a page opens with the marker that
+    needs it. Returns the pages.
+    """
+    t, out = TableSet(spark, root), run_folder(spark, "facility_marker_pages")
+    rules = load_rules(t.brand_rule, "keyword", "logo")
+    shown = markers.marker_display_fields(t.facility_raw).withColumn("logo_path", brand_tag("name", rules))
+    counts = activity.facility_activity_counts(t.facility_raw.select("id").distinct(), t.shift_feed, t.offer_feed)
+    counts = counts.withColumn("id", F.col("id").cast("string"))
+    write_markers(shown.join(counts, "id", "left").fillna(0, ["total", "enf", "tcae", "offers"]), f"{out}/markers_json")
+    activity.activity_pages(t.facility_raw, t.shift_feed, t.offer_feed).write.parquet(f"{out}/pages")
+    pages = spark.read.parquet(f"{out}/pages")
+    write_markers(pages, f"{out}/pages_json")
+    return pages
+
+
 def correction_markers(spark: SparkSession, root: str) -> DataFrame:
     """The published map: one marker per merged correction, with its site's activity.
 

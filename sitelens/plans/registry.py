@@ -74,6 +74,7 @@ QUERIES = {
     "brand_tag": marker_jobs.brand_tag_sites,
     "truncate_text": marker_jobs.truncate_descriptions,
     "facility_markers": marker_jobs.facility_markers,
+    "facility_marker_pages": marker_jobs.facility_marker_pages,
     "correction_markers": marker_jobs.correction_markers,
     "shift_activity_stream": stream_jobs.shift_activity_stream,
     "card_response_stream": stream_jobs.card_response_stream,

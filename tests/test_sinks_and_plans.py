@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from sitelens import schemas
+from sitelens.operators import activity
 from sitelens.plans import ingest_jobs, marker_jobs, registry
 from sitelens.sources.csv import read_sheet, write_sheet
 from sitelens.sources.json_sink import write_markers
@@ -80,6 +81,30 @@ def test_markers_have_one_row_per_site_and_consistent_counts(spark, odd):
         assert r.shift_stats.enf == sum(1 for s in r.shifts if s.category == "ENF")
 
 
+def test_pages_hold_the_lists_of_the_markers(spark, odd):
+    """Read in order, a site's pages give its marker's lists; no page holds more than its range of ids."""
+    t = TableSet(spark, odd)
+    pages = activity.activity_pages(t.facility_raw, t.shift_feed, t.offer_feed, page_width=7).collect()
+    lists = {}
+    for r in sorted(pages, key=lambda r: (r.page is not None, r.page)):
+        entries = r[r.kind]
+        assert entries and r["offers" if r.kind == "shifts" else "shifts"] is None
+        assert len({e[0] for e in entries}) <= 7
+        lists.setdefault((r.id, r.kind), []).extend(entries)
+    markers = marker_jobs.build_markers(t).collect()
+    assert lists == {(r.id, kind): r[kind] for r in markers for kind in ("shifts", "offers") if r[kind]}
+    assert len(pages) > len(lists)
+
+
+def test_markers_beside_pages_carry_the_counts(spark, odd, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="marker-pages-")
+    monkeypatch.setattr(marker_jobs, "run_folder", lambda *_: folder)
+    marker_jobs.facility_marker_pages(spark, odd)
+    counts = sorted((r.id or "", r.total, r.enf, r.tcae, r.offers) for r in spark.read.json(f"{folder}/markers_json").collect())
+    assert counts == sorted((r.id or "", r.shift_stats.total, r.shift_stats.enf, r.shift_stats.tcae, r.shift_stats.offers)
+                            for r in marker_jobs.build_markers(TableSet(spark, odd)).collect())
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
