@@ -58,46 +58,52 @@ class Machine:
         return float(1 / (1 + np.exp(-np.clip(self.start + self.weights[at].sum() + pairs, -30, 30))))
 
 
-def telling_buckets(rows: list[np.ndarray], y: np.ndarray, most: int) -> np.ndarray:
-    """The buckets whose share of texts differs most between the labels, by a chi-squared score."""
+def telling_buckets(rows: list[np.ndarray], y: np.ndarray, least: float) -> np.ndarray:
+    """The buckets whose share of texts differs between the labels, by a chi-squared score of ``least`` or more."""
     ones, all_ = np.zeros(BUCKETS, np.int32), np.zeros(BUCKETS, np.int32)
     for row, label in zip(rows, y):
         all_[row] += 1
         ones[row] += int(label)
     found = np.flatnonzero(all_ >= 3).astype(np.int32)
     expected = all_[found] * y.mean()
-    score = (ones[found] - expected) ** 2 / np.maximum(expected * (1 - y.mean()), 1e-9)
-    return np.sort(found[np.argsort(-score, kind="stable")[:most]])
+    return found[(ones[found] - expected) ** 2 >= least * np.maximum(expected * (1 - y.mean()), 1e-9)]
 
 
-def train(rows: list[np.ndarray], y: np.ndarray, most_terms: int = 256, factors: int = 4, steps: int = 200,
+def _sums(values: np.ndarray, by: np.ndarray, size: int) -> np.ndarray:
+    """The rows of ``values`` summed by the number that ``by`` gives each of them."""
+    return np.stack([np.bincount(by, column, size) for column in values.T], axis=1)
+
+
+def train(rows: list[np.ndarray], y: np.ndarray, least_score: float = 10.83, factors: int = 4, steps: int = 300,
           rate: float = 0.05, ridge: float = 1e-4, seed: int = 7) -> Machine:
-    """Fit the machine on log loss with Adam. One label alone gives its rate as every score."""
+    """Fit the machine on log loss with Adam. One label alone gives its rate as every score.
+
+    Every term that tells the labels apart has a weight. The least score is
+    passed by chance by one term in a thousand.
+    """
     mean = (y.sum() + 0.5) / (len(y) + 1)
     start = float(np.log(mean / (1 - mean)))
     if len(y) == 0 or y.min() == y.max():
         return Machine(np.zeros(0, np.int32), start, np.zeros(0), np.zeros((0, factors)))
-    buckets = telling_buckets(rows, y, most_terms)
-    model = Machine(buckets, start, np.zeros(len(buckets)), np.zeros((len(buckets), factors)))
-    x = np.zeros((len(rows), len(buckets)), np.float32)
-    for line, found in zip(x, rows):
-        line[model.columns(found)] = 1
+    buckets = telling_buckets(rows, y, least_score)
+    many = len(buckets)
+    model = Machine(buckets, start, np.zeros(many), np.zeros((many, factors)))
+    held = [model.columns(found) for found in rows]
+    term, text = np.concatenate(held), np.repeat(np.arange(len(rows)), [len(h) for h in held])
     vectors = np.random.default_rng(seed).normal(0, 0.05, model.vectors.shape)
-    values = np.concatenate([[start], model.weights, vectors.ravel()]).astype(np.float32)
-    y = y.astype(np.float32)
+    values = np.concatenate([[start], model.weights, vectors.ravel()])
     first, second = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
-        w, v = values[1:1 + len(buckets)], values[1 + len(buckets):].reshape(vectors.shape)
-        sums = x @ v
-        raw = values[0] + x @ w + 0.5 * ((sums ** 2).sum(axis=1) - x @ (v ** 2).sum(axis=1))
+        w, v = values[1:1 + many], values[1 + many:].reshape(vectors.shape)
+        found = _sums(np.column_stack([v, w - 0.5 * (v ** 2).sum(axis=1)])[term], text, len(rows))
+        sums, alone = found[:, :-1], found[:, -1]
+        raw = values[0] + alone + 0.5 * (sums ** 2).sum(axis=1)
         off = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - y) / len(y)
-        back = x.T @ off
-        slope = np.concatenate([[off.sum()], back + ridge * w,
-                                (x.T @ (off[:, None] * sums) - v * back[:, None] + ridge * v).ravel()])
+        back = _sums(np.column_stack([off[:, None] * sums, off])[text], term, many)
+        slope = np.concatenate([[off.sum()], back[:, -1] + ridge * w, (back[:, :-1] - v * back[:, -1:] + ridge * v).ravel()])
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope ** 2
         values = values - rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
-    return Machine(buckets, float(values[0]), values[1:1 + len(buckets)],
-                   values[1 + len(buckets):].reshape(vectors.shape))
+    return Machine(buckets, float(values[0]), values[1:1 + many], values[1 + many:].reshape(vectors.shape))
 
 
 def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, most: int = MOST_TRAINING_ROWS) -> Machine:
