@@ -10,6 +10,8 @@ narrow, JVM-side transform of each fetch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,11 +50,16 @@ def _fields(obj_text: Column) -> Column:
     return F.transform_values(once, lambda _, value: J.unmark_numbers(value))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once even if ``use`` reads it for every element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _paired_items(v: Column, texts: Column) -> Column:
     """``array<struct<item: variant, text: string>>`` pairing each element's
     variant with its text by position."""
-    return F.transform(_as_array(v), lambda x, i: F.struct(
-        x.alias("item"), F.element_at(texts, i + 1).alias("text")))
+    return _once(texts, lambda found: F.transform(_as_array(v), lambda x, i: F.struct(
+        x.alias("item"), F.element_at(found, i + 1).alias("text"))))
 
 
 def _rows_cols(v: Column) -> Column:
@@ -159,8 +166,8 @@ def body_records(fetches: DataFrame) -> DataFrame:
     listed = F.transform(objects, lambda p: F.map_entries(F.from_json(p["text"], "map<string,string>")))
     names = F.transform(_as_array(J.get(v, "$.data.cols")), lambda c: J.text(c, "$.display_name"))
     rows = F.transform(_item_texts(F.get_json_object(marked, "$.data.rows")), lambda r: F.from_json(r, "array<string>"))
-    tabled = F.transform(rows, lambda r: F.transform(names, lambda name, i: F.struct(
-        name.alias("key"), F.get(r, i).alias("value"))))
+    tabled = _once(names, lambda found: F.transform(rows, lambda r: F.transform(found, lambda name, i: F.struct(
+        name.alias("key"), F.get(r, i).alias("value")))))
     both = F.when(J.is_array(v), listed).when(_rows_cols(v), tabled)
     return fetches.select(*[c for c in fetches.columns if c != "body"], F.posexplode(both).alias("pos", "fields"))
 
@@ -180,8 +187,9 @@ def normal_names(fields: Column) -> Column:
     """Pairs as a map whose names are lower-cased, with underscores for spaces; of equal names the last counts."""
     named = F.transform(F.filter(fields, lambda f: f["key"].isNotNull()), lambda f: F.struct(
         F.translate(F.lower(f["key"]), " ", "_").alias("key"), f["value"].alias("value")))
-    names = F.transform(named, lambda f: f["key"])
-    return F.map_from_entries(F.filter(named, lambda f, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), f["key"])))
+    last = _once(named, lambda pairs: _once(F.transform(pairs, lambda f: f["key"]), lambda names: F.filter(
+        pairs, lambda f, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), f["key"]))))
+    return F.map_from_entries(last)
 
 
 def records_to_table(records: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -1,6 +1,9 @@
 """Values of card bodies keep the text they were written with."""
 
-from sitelens.operators import catalog, geocode
+import json
+import time
+
+from sitelens.operators import catalog, geocode, snapshots
 from sitelens.session import ACCEPT_REPEATED_KEYS
 
 
@@ -37,3 +40,14 @@ def test_contained_texts_equal_a_plain_search(spark):
     inner, outer = ["a", "ab", "bab", "", "xyz", "ñ"], ["", "abab", "b", "añb", "xyz", "aaaa"]
     got = geocode.contained_texts(*[spark.createDataFrame([(t,) for t in texts], "t string") for texts in (inner, outer)])
     assert sorted(map(tuple, got.collect())) == sorted((i, o) for i in inner for o in outer if i in o)
+
+
+def test_long_bodies_take_time_in_proportion(spark):
+    """A body's parts are read once, not again for each of its records."""
+    many = 4000
+    listed = json.dumps([{"Id": i, "A b": "x"} for i in range(many)])
+    tabled = json.dumps({"data": {"cols": [{"display_name": "Id"}, {"display_name": "A b"}], "rows": [[i, "x"] for i in range(many)]}})
+    fetches, began = _fetches(spark, listed, tabled), time.monotonic()
+    found = snapshots.records(fetches).selectExpr("fetch_id", "pos", "record['a_b'] AS text").collect()
+    assert time.monotonic() - began < 20
+    assert {tuple(r) for r in found} == {(f, i, "x") for f in (0, 1) for i in range(many)}
