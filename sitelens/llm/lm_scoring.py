@@ -6,279 +6,313 @@ leads to the state of the shorter context at the price of a backoff weight. A te
 is read once from left to right, which carries the state and adds up the logs.
 
 No task needs the whole automaton. Texts lie in blocks, and each block builds the
-part that its own texts can reach. For that, blocks send the n-grams they hold to
-where each key is summed over all blocks, and get the totals back:
-
-1. counts of words and n-grams, of which only those that occur often enough return;
-2. how much of each state's probability its arcs use, which gives backoff weights.
-
-A block names each n-gram once, however often it occurs there, so that no key is
-hot. Keys are sorted and sent as packed differences.
+part that its own texts can reach, from single words to the longest n-grams. For
+each size, blocks ask about the n-grams they hold, and get back how often these
+occur in all blocks and what the arcs of each state add up to:
+
+- An n-gram is named by the number of its first words and that of its last word,
+  both from the answers for shorter ones. Such names take a byte or two.
+- It is asked about only if both n-grams one word shorter are known, as it can't
+  occur twice otherwise.
+- Answers come in the order of the questions, without names.
+- Each block asks once, however often an n-gram occurs there, and the n-grams of a
+  frequent state are dealt over several tasks, so that no key is hot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.llm.batches import small
-from sitelens.llm.storage import staged
+from sitelens.llm.storage import cut, staged_alone
 
 END = b" "  # no word holds a space
 LEAST = 2
-BLOCK = "ids array<{}>, lengths binary, learnt binary, words binary, tokens binary, n_learnt long"
-SENT = "least int, bucket int, block long, keys binary, sums binary"
-TOTALS = "least int, block long, keys binary, sums binary, n_first long"
-
-
-def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The key of a run, from the keys of the run without its last and without its first word."""
-    out = (left ^ (left >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + right
-    out = (out ^ (out >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return out ^ (out >> np.uint64(32))
+BLOCK = "ids array<{}>, lengths binary, learnt binary, words binary, tokens binary, n_learnt long, n_tokens long"
+ASKED = "bucket int, block long, states binary, fans binary, words binary, own binary, shorter binary"
+ANSWERS = "size int, bucket int, block long, n binary, ranks binary, sums binary, n_distinct long"
+TYPES = {"size": pa.int32(), "bucket": pa.int32(), "block": pa.int64(), "n_distinct": pa.int64(), "n_learnt": pa.int64(), "n_tokens": pa.int64()}
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Eight-byte numbers, compressed with their first bytes together, then their second ones, and so on."""
+    """Whole numbers, compressed with their first bytes together, then their second ones, and so on."""
     return zstandard.compress(np.ascontiguousarray(values).reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
 
 
-def unpacked(data: bytes, kind: type) -> np.ndarray:
+def unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def packed_keys(keys: np.ndarray) -> bytes:
-    """Sorted keys as differences."""
-    return packed(np.diff(keys, prepend=np.uint64(0)))
+def packed_rising(values: np.ndarray) -> bytes:
+    """Sorted numbers as differences."""
+    return packed(np.diff(values, prepend=values.dtype.type(0)))
+
+
+def unpacked_rising(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.cumsum(unpacked(data, kind), dtype=kind)
 
 
-def unpacked_keys(data: bytes) -> np.ndarray:
-    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+def joined(arrays: Iterable[np.ndarray], kind: type = np.int64) -> np.ndarray:
+    return np.concatenate([np.empty(0, kind), *arrays])
 
 
-def batch_of(schema: str, rows: Iterable[tuple], types: dict[str, pa.DataType]) -> pa.Table:
+def batch_of(schema: str, rows: Iterable[tuple], types: dict[str, pa.DataType] = TYPES) -> pa.Table:
     """``rows`` as an Arrow table with the columns of ``schema``, in its order."""
     names = [c.split()[0] for c in schema.split(", ")]
     columns = list(zip(*rows)) or [()] * len(names)
     return pa.table({n: pa.array(c, types.get(n, pa.binary())) for n, c in zip(names, columns)})
 
 
-NUMBERS = {"least": pa.int32(), "bucket": pa.int32(), "block": pa.int64(), "n_first": pa.int64(), "n_learnt": pa.int64()}
+def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """How many words each text has, and the words of all, with A-Z in lower case."""
+    found = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, text = found.flatten(), pc.list_parent_indices(found)
+    real = pc.not_equal(words, "")
+    return np.bincount(text.filter(real).to_numpy(), minlength=len(texts)), words.filter(real).cast(pa.large_binary())
 
 
-class WordNumbers(dict):
-    """Numbers the words of a block in the order in which they come."""
-
-    def __missing__(self, word: bytes) -> int:
-        number = self[word] = len(self)
-        return number
-
-    def of(self, text: str | None) -> np.ndarray:
-        """The lower-cased words of ``text`` and its end."""
-        words = [*(text or "").encode("utf-8", "replace").lower().split(), END]
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-
-    def keys(self) -> np.ndarray:
-        """A 64-bit hash of each word, by number."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self), np.uint64, len(self))
+def _block(parts: list[tuple]) -> tuple:
+    """A row of ``BLOCK`` but for the ids: words by rising hash, and texts as numbers of words, each with an end."""
+    learnt, lengths = (np.concatenate([p[i] for p in parts]) for i in (1, 2))
+    coded = pa.chunked_array([pa.array([END], pa.large_binary()), *(p[3] for p in parts)]).combine_chunks().dictionary_encode()
+    keys = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+    by_key = np.argsort(keys)
+    number = np.empty(len(keys), np.int64)
+    number[by_key] = np.arange(len(keys))
+    lengths = lengths + 1
+    ends = np.zeros(lengths.sum(), bool)
+    ends[np.cumsum(lengths) - 1] = True
+    tokens = np.full(len(ends), number[0])
+    tokens[~ends] = number[coded.indices.to_numpy()[1:]]
+    return packed(lengths), packed(learnt), packed_rising(keys[by_key]), packed(tokens), int(lengths[learnt > 0].sum()), len(tokens)
 
 
 def _blocks(docs: DataFrame, learn_from: Column, block_tokens: int) -> DataFrame:
     """Texts as numbers of words, written in blocks of about ``block_tokens`` tokens; a longer text is a block."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = BLOCK.format(kind)
+    schema = BLOCK.format(docs.schema["doc_id"].dataType.simpleString())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, ids, learnt, texts, size, id_type = WordNumbers(), [], [], [], 0, pa.null()
+        parts, size = [], 0
 
         def block() -> Iterator[pa.RecordBatch]:
-            lengths = np.array([len(t) for t in texts])
-            row = (ids, packed(lengths), packed(np.array(learnt, np.int64)), packed(numbers.keys()), packed(np.concatenate(texts)),
-                   int(lengths[np.array(learnt, bool)].sum()))
-            yield from batch_of(schema, [row], {"ids": pa.list_(id_type), **NUMBERS}).to_batches()
+            ids = pa.concat_arrays([p[0] for p in parts])
+            yield from batch_of(schema, [(ids.to_pylist(), *_block(parts))], TYPES | {"ids": pa.list_(ids.type)}).to_batches()
 
         for batch in small(batches):
-            id_type = batch.schema.field("doc_id").type
-            for doc_id, text, learn in zip(*(c.to_pylist() for c in batch.columns)):
-                ids.append(doc_id)
-                learnt.append(learn)
-                texts.append(numbers.of(text))
-                size += len(texts[-1])
+            ids, texts, learnt = batch.columns
+            lengths, words = split_words(texts)
+            learnt, ends, a = learnt.cast(pa.int64()).to_numpy(), np.concatenate([[0], np.cumsum(lengths)]), 0
+            for b, n in enumerate(lengths.tolist(), 1):
+                size += n + 1
+                if size >= block_tokens or b == len(lengths):
+                    parts.append((ids[a:b], learnt[a:b], lengths[a:b], words[ends[a]:ends[b]]))
+                    a = b
                 if size >= block_tokens:
                     yield from block()
-                    numbers, ids, learnt, texts, size = WordNumbers(), [], [], [], 0
-        if texts:
+                    parts, size = [], 0
+        if parts:
             yield from block()
 
     rows = docs.select("doc_id", "text", F.coalesce(learn_from, F.lit(False)).alias("learnt"))
-    return staged(rows.mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id()), "text_blocks")
+    return staged_alone(rows.mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id()), "text_blocks")
 
 
 class Texts:
     """The texts of a block, one after the other."""
 
     def __init__(self, row: dict):
-        self.ids = row["ids"]
-        self.lengths, self.learnt, self.tokens = (unpacked(row[c], np.int64) for c in ("lengths", "learnt", "tokens"))
-        self.words = unpacked(row["words"], np.uint64)
+        self.lengths, self.tokens = unpacked(row["lengths"]), unpacked(row["tokens"])
         self.text = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        self.learnt = unpacked(row["learnt"])[self.text]
 
-    def runs(self, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each size from 2 to ``order``: where runs of that many words start, and their keys."""
-        keys = self.words[self.tokens]
-        for size in range(2, order + 1):
-            keys = joined(keys[:-1], keys[1:])
-            starts = np.flatnonzero(self.text[:len(keys)] == self.text[size - 1:])
-            yield size, starts, keys[starts]
 
+def _word_answers(blocks: DataFrame, buckets: int) -> DataFrame:
+    """For every block, how often its words occur in the texts to learn from, and numbers for the repeated ones.
 
-def _in_buckets(least: int, block: int, keys: np.ndarray, sums: np.ndarray, buckets: int) -> Iterator[tuple]:
-    """Rows of ``SENT`` for sorted keys: each bucket is a range of keys."""
-    edges = np.searchsorted(keys, np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64))
-    for i, (a, b) in enumerate(zip([0, *edges], [*edges, len(keys)])):
-        if a < b:
-            yield least, i, block, packed_keys(keys[a:b]), packed(sums[:, a:b])
+    Frequent words have small numbers.
+    """
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small(batches, 1):
+            for row in batch.to_pylist():
+                texts, words = Texts(row), unpacked_rising(row["words"], np.uint64)
+                own = np.bincount(texts.tokens, texts.learnt, len(words)).astype(np.int64)
+                edges = np.searchsorted(words, np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)).tolist()
+                yield from batch_of(ASKED, [(i, row["block"], packed_rising(words[a:b]), None, None, packed(own[a:b]), None)
+                                            for i, (a, b) in enumerate(zip([0, *edges], [*edges, len(words)])) if a < b]).to_batches()
 
+    def answer(table: pa.Table) -> pa.Table:
+        rows = table.sort_by("block").to_pylist()
+        keys = [unpacked_rising(r["states"], np.uint64) for r in rows]
+        words, place = np.unique(np.concatenate(keys), return_inverse=True)
+        n = np.bincount(place, joined(unpacked(r["own"]) for r in rows)).astype(np.int64)
+        rank = np.empty(len(words), np.int64)
+        rank[np.argsort(-n, kind="stable")] = np.arange(len(words))
+        found, distinct = [], int(np.count_nonzero(n))
+        for row, own in zip(rows, np.split(place, np.cumsum([*map(len, keys)])[:-1])):
+            found.append((1, row["bucket"], row["block"], packed(n[own]), packed(rank[own][n[own] >= LEAST]), None, 0 if found else distinct))
+        return batch_of(ANSWERS, found)
 
-def _summed(keys: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order, their sums, the place of each key among them, and where each occurs first."""
-    by_key = np.argsort(keys)
-    ordered = keys[by_key]
-    new = np.ones(len(keys), bool)
-    new[1:] = ordered[1:] != ordered[:-1]
-    starts, place = np.flatnonzero(new), np.empty(len(keys), np.int64)
-    place[by_key] = np.cumsum(new) - 1
-    return ordered[starts], np.add.reduceat(sums[:, by_key], starts, axis=1), place, by_key[starts]
+    return staged_alone(blocks.drop("ids").mapInArrow(ask, ASKED).groupBy("bucket").applyInArrow(answer, ANSWERS), "word_totals")
 
 
-def _totals(sent: DataFrame, width: int, job: str) -> DataFrame:
-    """Sum ``sums`` by key over all blocks, and give every block the totals of its keys.
+class Known:
+    """What a block knows of its n-grams of one size, by rising number.
 
-    Keys whose first total is below ``least`` don't return. The last of the
-    returned rows of numbers marks each key in exactly one of its blocks.
+    ``at`` says which n-gram starts at each token, -1 if none does that is known.
+    The last entry of ``n`` and ``ids`` is for that -1. Words have no number if
+    they don't occur twice.
     """
-    def run(table: pa.Table) -> pa.Table:
-        rows = table.sort_by("block").to_pylist()
-        keys = [unpacked_keys(r["keys"]) for r in rows]
-        edges = np.cumsum([0, *map(len, keys)])
-        sums = np.concatenate([unpacked(r["sums"], float).reshape(width, -1) for r in rows], axis=1)
-        _, sums, place, first = _summed(np.concatenate(keys), sums)
-        firsts, kept = np.zeros(len(place)), sums[0] >= rows[0]["least"]
-        firsts[first] = 1
 
-        def back() -> Iterator[tuple]:
-            for row, own, a, b in zip(rows, keys, edges, edges[1:]):
-                held = kept[place[a:b]]
-                if held.any():
-                    marks = firsts[a:b][held]
-                    yield (row["least"], row["block"], packed_keys(own[held]),
-                           packed(np.vstack([sums[:, place[a:b][held]], marks])), int(marks.sum()))
+    def __init__(self, n: np.ndarray, ids: np.ndarray, at: np.ndarray):
+        self.n, self.ids, self.at = np.append(n, 0), np.append(ids, -1), at
 
-        return batch_of(TOTALS, back(), NUMBERS)
 
-    return staged(sent.groupBy("least", "bucket").applyInArrow(run, TOTALS), job)
+def known_words(texts: Texts, answers: list[dict], buckets: int) -> Known:
+    # Buckets are ranges of hashes, so all answers together are in the order of the block's words.
+    answers = sorted(answers, key=lambda r: r["bucket"])
+    counts = [unpacked(r["n"]) for r in answers]
+    n, ids = np.concatenate(counts), np.full(sum(map(len, counts)), -1)
+    ids[n >= LEAST] = np.concatenate([unpacked(r["ranks"]) * buckets + r["bucket"] for r in answers])
+    order = np.argsort(ids)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return Known(n[order], ids[order], place[texts.tokens])
 
 
-def _counts(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
-    """Totals over the texts to learn from: of every word there, and of n-grams that occur ``LEAST`` times."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small(batches, 1):
-            for row in batch.to_pylist():
-                texts = Texts(row)
-                learnt = texts.learnt[texts.text].astype(float)
-                words, n, *_ = _summed(texts.words, np.bincount(texts.tokens, learnt, len(texts.words)).reshape(1, -1))
-                rows = [*_in_buckets(1, row["block"], words, n, buckets)]
-                runs = [*texts.runs(order)]
-                keys = np.concatenate([np.empty(0, np.uint64), *(k for _, _, k in runs)])
-                if len(keys):
-                    keys, n, *_ = _summed(keys, np.concatenate([learnt[at] for _, at, _ in runs]).reshape(1, -1))
-                    rows += _in_buckets(LEAST, row["block"], keys, n, buckets)
-                yield from batch_of(SENT, rows, NUMBERS).to_batches()
+class Arcs:
+    """The arcs that a block asks about: its n-grams of ``size`` words whose parts are known.
+
+    ``state`` is an arc's n-gram without the last word, ``fail`` the one without the first.
+    """
 
-    return _totals(blocks.mapInArrow(run, SENT), 1, "ngram_totals")
+    def __init__(self, texts: Texts, words: Known, shorter: Known, size: int, buckets: int, bucket_keys: int):
+        self.texts, self.words, self.shorter, self.buckets = texts, words, shorter, buckets
+        many = max(0, len(texts.tokens) - size + 1)
+        start = shorter.at[:many]
+        asked = (texts.text[:many] == texts.text[size - 1:]) & (shorter.ids[start] >= 0)
+        self.tokens = np.flatnonzero(asked & (shorter.ids[shorter.at[1:many + 1]] >= 0))
+        names, self.arc = np.unique(start[self.tokens] * len(words.n) + words.at[self.tokens + size - 1], return_inverse=True)
+        self.state, self.word = np.divmod(names, len(words.n))
+        self.fail = np.empty(len(names), np.int64)
+        self.fail[self.arc] = shorter.at[self.tokens + 1]
+        # A frequent state lies in several buckets, each with some of its arcs.
+        spread = np.minimum(1 + shorter.n // bucket_keys, buckets)
+        states = np.flatnonzero(np.bincount(start[asked], minlength=len(shorter.n)))
+        copies = spread[states]
+        part = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+        states = np.repeat(states, copies)
+        self.states = self._dealt(states, (shorter.ids[states] + part) % buckets)
+        self.arcs = self._dealt(np.arange(len(names)), (shorter.ids[self.state] + words.ids[self.word] % spread[self.state]) % buckets)
+
+    def _dealt(self, values: np.ndarray, bucket: np.ndarray) -> list[np.ndarray]:
+        order = np.argsort(bucket, kind="stable")
+        return np.split(values[order], np.searchsorted(bucket[order], np.arange(1, self.buckets)))
+
+    def questions(self, block: int) -> Iterator[tuple]:
+        own = np.bincount(self.arc, self.texts.learnt[self.tokens], len(self.state)).astype(np.int64)
+        for i, (states, arcs) in enumerate(zip(self.states, self.arcs)):
+            if len(states):
+                fans = np.bincount(np.searchsorted(states, self.state[arcs]), minlength=len(states))
+                yield (i, block, packed_rising(self.shorter.ids[states]), packed(fans), packed(self.words.ids[self.word[arcs]]),
+                       packed(own[arcs]), packed(self.shorter.n[self.fail[arcs]]))
+
+    def learn(self, answers: list[dict]) -> Known:
+        """Keep the arcs that the model has, and what the arcs of each state add up to."""
+        n, ids, self.sums = np.zeros(len(self.state), np.int64), np.full(len(self.state), -1), np.zeros((3, len(self.shorter.n)), np.int64)
+        for row in answers:
+            arcs, states = self.arcs[row["bucket"]], self.states[row["bucket"]]
+            n[arcs] = unpacked(row["n"])
+            kept = arcs[n[arcs] > 0]
+            ids[kept] = unpacked_rising(row["ranks"]) * self.buckets + row["bucket"] if row["ranks"] else kept
+            self.sums[:, states] += unpacked(row["sums"]).reshape(3, -1)
+        kept = np.argsort(ids)[np.count_nonzero(ids < 0):]
+        place = np.full(len(ids), -1)
+        place[kept] = np.arange(len(kept))
+        at = np.full(len(self.texts.tokens), -1)
+        at[self.tokens] = place[self.arc]
+        self.state, self.word, self.fail = self.state[kept], self.word[kept], self.fail[kept]
+        return Known(n[kept], ids[kept], at)
+
+
+def _answers(asked: DataFrame, size: int, order: int) -> DataFrame:
+    """Count each n-gram over all blocks, and answer every block in the order of its questions.
+
+    N-grams that don't occur ``LEAST`` times count 0. ``sums`` holds, for each state,
+    its arcs' counts, how many they are, and the counts of the same words in the shorter context.
+    """
+    def answer(table: pa.Table) -> pa.Table:
+        rows = table.sort_by("block").to_pylist()
+        states, fans, words = [unpacked_rising(r["states"]) for r in rows], [unpacked(r["fans"]) for r in rows], [unpacked(r["words"]) for r in rows]
+        distinct, state = np.unique(np.concatenate(states), return_inverse=True)
+        ends, edges, words = np.cumsum([*map(len, states)])[:-1], np.cumsum([*map(len, words)])[:-1], np.concatenate(words)
+        width = words.max(initial=0) + 1
+        names, place = np.unique(np.repeat(state, np.concatenate(fans)) * width + words, return_inverse=True)
+        n = np.bincount(place, joined(unpacked(r["own"]) for r in rows), len(names)).astype(np.int64)
+        shorter = np.empty(len(names), np.int64)
+        shorter[place] = joined(unpacked(r["shorter"]) for r in rows)
+        kept = n >= LEAST
+        n, rank = n * kept, np.cumsum(kept) - 1
+        sums = np.array([np.bincount(names // width, w, len(distinct)) for w in (n, kept, shorter * kept)]).astype(np.int64)
+        return batch_of(ANSWERS, (
+            (size, row["bucket"], row["block"], packed(n[arcs]), packed_rising(rank[arcs][kept[arcs]]) if size < order else None,
+             packed(sums[:, own]), 0) for row, own, arcs in zip(rows, np.split(state, ends), np.split(place, edges))))
+
+    return staged_alone(asked.groupBy("bucket").applyInArrow(answer, ANSWERS), "ngram_totals")
 
 
 class Automaton:
     """The states and arcs that the texts of one block can reach.
 
     A word or n-gram is both the arc that ends with its last word and the state
-    after it. The last entry stands for words that the model doesn't know.
+    after it. Those of each size follow the shorter ones. ``arcs`` holds the
+    longest arc that each token can take.
     """
 
-    def __init__(self, texts: Texts, totals: list[dict], order: int, log_total: float, discount: float):
-        keys = np.concatenate([np.empty(0, np.uint64), *(unpacked_keys(r["keys"]) for r in totals)])
-        sums = np.concatenate([np.empty((2, 0)), *(unpacked(r["sums"], float).reshape(2, -1) for r in totals)], axis=1)
-        by_key = np.argsort(keys)
-        self.keys, (self.n, self.first) = keys[by_key], np.append(sums[:, by_key], np.zeros((2, 1)), axis=1)
-        self.unknown = len(keys)
-        self.size = np.ones(len(self.n), np.int64)
-        self.start, self.fail, self.word = (np.full(len(self.n), -1) for _ in range(3))
-        self.chance = np.log10(self.n + 1) - log_total
-        self.tokens = shorter = self.places(texts.words)[texts.tokens]
-        for size, at, found in texts.runs(order):
-            places = np.full(len(texts.tokens), self.unknown)
-            places[at] = self.places(found)
-            at = at[places[at] != self.unknown]
-            arcs = places[at]
-            self.size[arcs], self.start[arcs], self.fail[arcs] = size, shorter[at], shorter[at + 1]
-            self.word[arcs] = self.tokens[at + size - 1]
-            self.chance[arcs] = np.log10((self.n[arcs] - discount) / self.n[self.start[arcs]])
-            shorter = places
-
-    def places(self, keys: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.keys, keys)
-        return np.where(np.append(self.keys, np.uint64(0))[at] == keys, at, self.unknown)
-
-    def used(self, order: int, discount: float) -> tuple[np.ndarray, np.ndarray]:
-        """States that can have arcs, with two sums over the arcs marked in this block.
-
-        These are the arcs' discounted counts, and the chances of the same words in the shorter context.
+    def __init__(self, words: Known, levels: list[tuple[Arcs, Known]], total: int, discount: float):
+        self.arcs, first, below = words.at.copy(), 0, None
+        none = np.full(len(words.n), -1)
+        self.chance, self.start, self.fail, self.cost = [np.log10(words.n + 1) - np.log10(total)], [none], [none], []
+        for size, (arcs, known) in enumerate(levels, 2):
+            n, (used, count, lower) = np.maximum(arcs.shorter.n, 1), arcs.sums
+            less = (lower + count) / total if below is None else (lower - discount * count) / below
+            self.cost.append(np.log10(np.maximum(1 - (used - discount * count) / n, 1e-6) / np.maximum(1 - less, 1e-6)))
+            self.chance.append(np.append(np.log10((known.n[:-1] - discount) / n[arcs.state]), 0))
+            self.start.append(np.append(first + arcs.state, -1))
+            self.fail.append(np.append(first + arcs.fail, -1))
+            first, below = first + len(n), np.append(n[arcs.fail], 1)
+            at = np.flatnonzero(known.at >= 0)
+            self.arcs[at + size - 1] = first + known.at[at]
+        self.cost.append(np.zeros(len(self.chance[-1])))
+        self.longest = first
+
+    def walk(self, lengths: np.ndarray) -> Iterator[float]:
+        """The log-probability of each text, read from left to right.
+
+        From the state so far, failure arcs lead to the one where the next word's arc starts.
         """
-        arcs = np.flatnonzero((self.first > 0) & (self.size > 1))
-        sums = [np.bincount(self.start[arcs], w, len(self.n)) for w in (
-            self.n[arcs] - discount, 10 ** self.chance[self.fail[arcs]])]
-        states = np.flatnonzero((self.size < order) & (self.n >= LEAST))
-        return self.keys[states], np.array(sums)[:, states]
-
-    def backoff(self, totals: list[dict]) -> np.ndarray:
-        """What each state's failure arc costs: what its arcs leave, scaled to the words without an arc."""
-        cost = np.zeros(len(self.n))
-        for row in totals:
-            at = self.places(unpacked_keys(row["keys"]))
-            used, lower, _ = unpacked(row["sums"], float).reshape(3, -1)
-            cost[at] = np.log10(np.maximum(1 - used / self.n[at], 1e-6) / np.maximum(1 - lower, 1e-6))
-        return cost
-
-    def walk(self, lengths: np.ndarray, costs: np.ndarray, order: int) -> Iterator[float]:
-        """The log-probability of each text, read from left to right."""
-        arcs, many = np.flatnonzero(self.size > 1), len(self.n)
-        arc_from = dict(zip((self.start[arcs] * many + self.word[arcs]).tolist(), arcs.tolist())).get
-        after = np.where(self.size < order, np.arange(many), self.fail)
-        after[self.unknown] = -1
-        after, fail, cost, chance = after.tolist(), self.fail.tolist(), costs.tolist(), self.chance.tolist()
+        start, fail, cost, chance = map(np.concatenate, (self.start, self.fail, self.cost, self.chance))
+        states = np.arange(len(start))
+        after = np.where(states < self.longest, states, fail)[self.arcs].tolist()
+        starts, chances, fail, cost = start[self.arcs].tolist(), chance[self.arcs].tolist(), fail.tolist(), cost.tolist()
         at = 0
-        for length in lengths.tolist():
+        for end in np.cumsum(lengths).tolist():
             state, total = -1, 0.0
-            for word in self.tokens[at:at + length].tolist():
-                arc = word
-                while state >= 0:
-                    found = arc_from(state * many + word)
-                    if found is not None:
-                        arc = found
-                        break
+            for home, gain, following in zip(starts[at:end], chances[at:end], after[at:end]):
+                while state != home:
                     total += cost[state]
                     state = fail[state]
-                total += chance[arc]
-                state = after[arc]
-            at += length
+                total += gain
+                state = following
+            at = end
             yield total
 
 
@@ -296,31 +330,42 @@ def score_texts(docs: DataFrame, learn_from: Column, order: int = 3, discount: f
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     blocks = _blocks(docs, learn_from, block_tokens)
-    size = blocks.agg(F.count(F.lit(1)).alias("blocks"), F.sum("n_learnt").alias("learnt")).first()
-    tokens = size["learnt"] or 0
-    buckets = 1 + max(tokens, size["blocks"] * block_tokens) * order // bucket_keys
-    counts = _counts(blocks, order, buckets)
-    distinct = counts.filter("least = 1").agg(F.sum("n_first")).first()[0] or 0
-    log_total = float(np.log10(tokens + distinct + 1))
-    automaton = partial(Automaton, order=order, log_total=log_total, discount=discount)
-
-    def states(block: pa.Table, totals: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
-        keys, sums = automaton(Texts(row), totals.to_pylist()).used(order, discount)
-        return batch_of(SENT, _in_buckets(1, row["block"], keys, sums, buckets), NUMBERS)
-
-    def scores(block: pa.Table, totals: pa.Table) -> pa.Table:
-        texts, rows = Texts(block.to_pylist()[0]), totals.to_pylist()
-        model = automaton(texts, [r for r in rows if r["least"]])
-        costs = model.backoff([r for r in rows if not r["least"]])
-        known, base = (np.bincount(texts.text, w[model.tokens], len(texts.ids)) for w in (model.n > 0, model.chance))
+    held = blocks.agg(F.sum("n_learnt").alias("learnt"), F.sum("n_tokens").alias("tokens")).first()
+    tokens, buckets = held["learnt"] or 0, 1 + (held["tokens"] or 0) // bucket_keys
+    answers = _word_answers(blocks, buckets)
+    blocks = cut(blocks, "text_blocks", "words", "n_learnt", "n_tokens")
+    total = tokens + (answers.agg(F.sum("n_distinct")).first()[0] or 0) + 1
+
+    def known(texts: Texts, rows: list[dict], size: int) -> tuple[Known, list[tuple[Arcs, Known]]]:
+        """A block's words and its n-grams below ``size`` words."""
+        words = shorter = known_words(texts, [r for r in rows if r["size"] == 1], buckets)
+        levels = []
+        for n in range(2, size):
+            arcs = Arcs(texts, words, shorter, n, buckets, bucket_keys)
+            shorter = arcs.learn([r for r in rows if r["size"] == n])
+            levels.append((arcs, shorter))
+        return words, levels
+
+    def questions(size: int):
+        def ask(block: pa.Table, found: pa.Table) -> pa.Table:
+            row = block.to_pylist()[0]
+            texts = Texts(row)
+            words, levels = known(texts, found.to_pylist(), size)
+            return batch_of(ASKED, Arcs(texts, words, levels[-1][1] if levels else words, size, buckets, bucket_keys).questions(row["block"]))
+        return ask
+
+    def scores(block: pa.Table, found: pa.Table) -> pa.Table:
+        texts = Texts(block.drop_columns("ids").to_pylist()[0])
+        words, levels = known(texts, found.to_pylist(), order + 1)
+        model = Automaton(words, levels, total, discount)
+        n_known, base = (np.bincount(texts.text, w[words.at], len(texts.lengths)) for w in (words.n > 0, model.chance[0]))
         return pa.table({"doc_id": block["ids"].combine_chunks().flatten(), "n_tokens": texts.lengths,
-                         "n_known": known.astype(np.int64), "base_score": base,
-                         "score": pa.array(model.walk(texts.lengths, costs, order), pa.float64())})
+                         "n_known": n_known.astype(np.int64), "base_score": base,
+                         "score": pa.array(model.walk(texts.lengths), pa.float64())})
 
-    by_block = blocks.groupBy("block")
-    used = _totals(by_block.cogroup(counts.groupBy("block")).applyInArrow(states, SENT), 2, "state_totals")
-    both = counts.unionByName(used.withColumn("least", F.lit(0)))
-    scored = by_block.cogroup(both.groupBy("block")).applyInArrow(
+    for size in range(2, order + 1):
+        asked = blocks.drop("ids").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(questions(size), ASKED)
+        answers = answers.unionByName(_answers(asked, size, order))
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         scores, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
