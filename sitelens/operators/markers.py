@@ -8,9 +8,7 @@ counted together rather than joined.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +19,7 @@ from sitelens.functions.lookup import brand_tag, specialization_colour
 from sitelens.functions.text import nan_to_null, split_list
 from sitelens.operators import activity, geocode
 from sitelens.operators.quality import SPAIN, Box, distance_km
-from sitelens.session import written
+from sitelens.session import spread, written
 
 NA = "N/A"
 
@@ -123,46 +121,68 @@ def visible_count(counts_with_points: DataFrame, sw: Switches) -> DataFrame:
                                   F.count_if(on_map & _visible_cols(sw)).alias("visible"))
 
 
+# The map is cut in four again and again, up to so many times, until no cell holds more than CELL_SITES open sites.
+CELL_LEVELS, CELL_SITES = 16, 30
+# Up to this level there are so few cells that every task can hold them all.
+FEW_CELLS = 8
+
+
+def open_cells(open_sites: DataFrame, box: Box) -> DataFrame:
+    """The cells that hold open sites, at every level: level, y, x, n sites, and a circle around them all."""
+    span = max(box.north - box.south, box.east - box.west)
+    levels = F.array(*[F.struct(F.lit(n).alias("level"), F.shiftright("y", CELL_LEVELS - n).alias("y"), F.shiftright("x", CELL_LEVELS - n).alias("x"))
+                       for n in range(1, CELL_LEVELS + 1)])
+    side = F.lit(float(span)) / F.pow(F.lit(2.0), F.col("level"))
+    middle = [(box.south + (F.col("y") + 0.5) * side).alias("mid_lat"), (box.west + (F.col("x") + 0.5) * side).alias("mid_lon")]
+    placed = open_sites.select("near_lat", "near_lon", F.explode(levels).alias("c")).select("near_lat", "near_lon", "c.*").select("*", *middle)
+    away = distance_km(*map(F.col, ("near_lat", "near_lon", "mid_lat", "mid_lon")))
+    return placed.groupBy("level", "y", "x").agg(F.count(F.lit(1)).alias("n"), F.max(away).alias("radius")).select("*", *middle)
+
+
 def nearest_open_sites(counts: DataFrame, box: Box = SPAIN, k: int = 3) -> DataFrame:
     """For each site in ``box`` without open shifts, the ``k`` nearest sites in it that have some.
 
     ``counts`` has id, address_latitude, address_longitude and total. Columns: id,
     rank, near_id, distance_km, total; of equal distances the lower id comes first.
 
-    Sites look around in the nine cells of a grid. Those that can't be sure of
-    their k nearest there look again in cells twice as wide, until the cells cover
-    the box, so places with many sites are never searched in wide cells.
+    Each point asks ever smaller cells. At every level it keeps those that can
+    hold one of its k nearest, going by the circles around the cells' open sites.
+    So it is measured against few sites, however many share its city.
     """
     lat, lon = F.col("address_latitude"), F.col("address_longitude")
     sites = written(counts.where(box.contains(lat, lon)).select("id", lat.alias("lat"), lon.alias("lon"), "total"), "sites_on_map")
+    span = max(box.north - box.south, box.east - box.west)
+    cell = [F.least(F.floor((F.col(c) - low) / span * 2 ** CELL_LEVELS), F.lit(2 ** CELL_LEVELS - 1)).cast("int").alias(name)
+            for c, low, name in (("lat", box.south, "y"), ("lon", box.west, "x"))]
     # Of open sites at one point only the k lowest ids can be among the nearest.
     same = Window.partitionBy("lat", "lon").orderBy("id")
     open_sites = written(sites.where("total > 0").withColumn("n", F.row_number().over(same)).where(F.col("n") <= k).select(
-        F.col("id").alias("near_id"), F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon"), "total"), "open_sites")
-    seeking = sites.where("total = 0").select("id", "lat", "lon")
-    span = max(box.north - box.south, box.east - box.west)
-    size, found = span / 2 ** max(0, math.ceil(math.log2(open_sites.count() + 1) / 2)), []
-    while True:
-        def cell(lat: str, lon: str) -> list[Column]:
-            return [F.floor((F.col(lat) - box.south) / size).alias("y"), F.floor((F.col(lon) - box.west) / size).alias("x")]
-
-        around = F.explode(F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]))
-        asked = seeking.select("*", *cell("lat", "lon")).select("*", around.alias("d")).select(
-            "id", "lat", "lon", (F.col("y") + F.col("d.dy")).alias("y"), (F.col("x") + F.col("d.dx")).alias("x"))
-        near = asked.join(open_sites.select("*", *cell("near_lat", "near_lon")), ["y", "x"]).withColumn(
-            "distance_km", distance_km(*map(F.col, ("lat", "lon", "near_lat", "near_lon"))))
-        closest = Window.partitionBy("id").orderBy("distance_km", "near_id")
-        best = near.withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= k)
-        last = size >= span
-        # What lies outside the nine cells is at least one cell away, measured where meridians are closer.
-        sure = 6371.0 * F.asin(F.cos(F.radians(F.col("lat"))) * math.sin(math.radians(min(size, 90))))
-        held = best.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.max("distance_km").alias("far"), F.first("lat").alias("lat"))
-        done = held.where(F.lit(last) | ((F.col("n") == k) & (F.col("far") < sure))).select("id")
-        found.append(written(best.join(done, "id", "left_semi").select("id", "rank", "near_id", "distance_km", "total"), "nearest_sites"))
-        if last:
-            return reduce(DataFrame.unionByName, found)
-        seeking = seeking.join(found[-1].select("id").distinct(), "id", "left_anti")
-        size *= 2
+        F.col("id").alias("near_id"), F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon"), "total", *cell), "open_sites")
+    cells = written(open_cells(open_sites, box), "open_cells")
+    crowded = cells.where(F.col("n") > CELL_SITES).agg(F.max("level")).first()[0] or 0
+    depth = min(crowded + 1, CELL_LEVELS)
+
+    point = Window.partitionBy("lat", "lon")
+    near = spread(sites.where("total = 0").select("lat", "lon").distinct(), "lat", "lon").select("lat", "lon", *cell).select(
+        "lat", "lon", *[F.shiftright(c, CELL_LEVELS).alias(c) for c in ("y", "x")], F.lit(float("inf")).alias("reach"))
+    for level in range(1, depth + 1):
+        inner = cells.where(F.col("level") == level).select(
+            F.shiftright("y", 1).alias("y"), F.shiftright("x", 1).alias("x"), F.col("y").alias("in_y"), F.col("x").alias("in_x"), "n", "radius", "mid_lat", "mid_lon")
+        away = distance_km(*map(F.col, ("lat", "lon", "mid_lat", "mid_lon")))
+        # A millimetre more, so that rounding loses no site.
+        near = near.join(F.broadcast(inner) if level <= FEW_CELLS else inner, ["y", "x"]).withColumn("away", away).select(
+            "lat", "lon", F.col("in_y").alias("y"), F.col("in_x").alias("x"), "n", "reach",
+            (F.col("away") - F.col("radius")).alias("least"), (F.col("away") + F.col("radius") + 1e-6).alias("most")).where("least <= reach")
+        near = near.withColumn("held", F.sum("n").over(point.orderBy("most")))
+        enough = F.min(F.when(F.col("held") >= k, F.col("most"))).over(point)
+        near = near.withColumn("reach", F.least("reach", enough)).where("least <= reach").select("lat", "lon", "y", "x", "reach")
+
+    up = CELL_LEVELS - depth
+    found = near.join(open_sites.withColumn("y", F.shiftright("y", up)).withColumn("x", F.shiftright("x", up)), ["y", "x"]).withColumn(
+        "distance_km", distance_km(*map(F.col, ("lat", "lon", "near_lat", "near_lon")))).where("distance_km <= reach")
+    best = found.withColumn("rank", F.row_number().over(point.orderBy("distance_km", "near_id"))).where(F.col("rank") <= k)
+    return sites.where("total = 0").select("id", "lat", "lon").join(best.select("lat", "lon", "rank", "near_id", "distance_km", "total"), ["lat", "lon"]).select(
+        "id", "rank", "near_id", "distance_km", "total")
 
 
 def viewport_bounds(facilities: DataFrame, box: Box = SPAIN, pad: float = 0.1) -> DataFrame:

@@ -5,6 +5,7 @@ import json
 import math
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -158,3 +159,23 @@ def test_nearest_open_sites_in_crowds_and_corners(spark, n_open):
     sites += [(200 + i, 40.0, -3.0, i % 2) for i in range(10 if n_open else 0)] + [(300, 35.0, 5.0, 0), (301, 44.0, -10.0, 0), (302, float("nan"), 1.0, 0), (303, None, 1.0, 1)]
     df = spark.createDataFrame(sites, "id long, address_latitude double, address_longitude double, total long")
     assert {(r["id"], r["rank"], r.near_id) for r in markers.nearest_open_sites(df).collect()} == nearest(sites)
+
+
+def test_nearest_open_sites_on_the_edges(spark):
+    """The map's corners and edges belong to it, for open sites too."""
+    sites = [(1, 44.0, 5.0, 2), (2, 35.0, 5.0, 1), (3, 44.0, -10.0, 1), (4, 35.0, -10.0, 1), (5, 43.9, 4.9, 0), (6, 35.1, 4.9, 0), (7, 40.0, -9.0, 0)]
+    df = spark.createDataFrame(sites, "id long, address_latitude double, address_longitude double, total long")
+    assert {(r["id"], r["rank"], r.near_id) for r in markers.nearest_open_sites(df).collect()} == nearest(sites)
+
+
+def test_nearest_open_sites_of_a_crowded_city(spark):
+    """With many sites in one city, each is measured against few others."""
+    side, step = 120, 0.0005
+    at = [F.lit(40.0) + F.floor(F.col("n") / side) * step, F.lit(-3.0) + F.col("n") % side * step]
+    sites = spark.range(side * side).withColumnRenamed("id", "n")
+    df = sites.select(F.col("n").alias("id"), at[0].alias("address_latitude"), at[1].alias("address_longitude"), F.lit(1).alias("total")).unionByName(
+        sites.select(-F.col("n") - 1, at[0] + step / 10, at[1], F.lit(0)).toDF("id", "address_latitude", "address_longitude", "total"))
+    began = time.monotonic()
+    found = markers.nearest_open_sites(df).where("rank = 1").agg(F.count("*"), F.count_if(F.col("near_id") == -F.col("id") - 1)).first()
+    assert time.monotonic() - began < 60
+    assert tuple(found) == (side * side, side * side)
