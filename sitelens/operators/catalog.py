@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import variant_json as J
+from sitelens.session import spread
 
 CARD_QUERY = "card_query_json"
 CARD_LIST = "card_list"
@@ -161,7 +162,8 @@ def body_records(fetches: DataFrame) -> DataFrame:
     Items of a record list that aren't objects are skipped; a row that isn't a
     list counts as a record without values.
     """
-    v, marked = J.parse("body"), J.mark_numbers("body")
+    read = spread(fetches, "fetch_id").select("*", J.parse("body").alias("parsed"), J.mark_numbers("body").alias("marked"))
+    v, marked = F.col("parsed"), F.col("marked")
     objects = F.filter(_paired_items(v, _item_texts(marked)), lambda p: J.is_object(p["item"]))
     listed = F.transform(objects, lambda p: F.map_entries(F.from_json(p["text"], "map<string,string>")))
     names = F.transform(_as_array(J.get(v, "$.data.cols")), lambda c: J.text(c, "$.display_name"))
@@ -169,7 +171,7 @@ def body_records(fetches: DataFrame) -> DataFrame:
     tabled = _once(names, lambda found: F.transform(rows, lambda r: F.transform(found, lambda name, i: F.struct(
         name.alias("key"), F.get(r, i).alias("value")))))
     both = F.when(J.is_array(v), listed).when(_rows_cols(v), tabled)
-    return fetches.select(*[c for c in fetches.columns if c != "body"], F.posexplode(both).alias("pos", "fields"))
+    return read.select(*[c for c in fetches.columns if c != "body"], F.posexplode(both).alias("pos", "fields"))
 
 
 def body_summary() -> list[Column]:

@@ -3,6 +3,8 @@
 import json
 import time
 
+from pyspark.sql import functions as F
+
 from sitelens.operators import catalog, geocode, snapshots
 from sitelens.session import ACCEPT_REPEATED_KEYS
 
@@ -51,3 +53,12 @@ def test_long_bodies_take_time_in_proportion(spark):
     found = snapshots.records(fetches).selectExpr("fetch_id", "pos", "record['a_b'] AS text").collect()
     assert time.monotonic() - began < 20
     assert {tuple(r) for r in found} == {(f, i, "x") for f in (0, 1) for i in range(many)}
+
+
+def _tasks(df):
+    return df.select(F.spark_partition_id().alias("task")).distinct().count()
+
+
+def test_bodies_of_one_file_are_read_by_many_tasks(spark):
+    """Reading a body takes far longer than reading its file, so files don't say how many tasks there are."""
+    assert _tasks(snapshots.records(_fetches(spark, *['[{"id": 1}]'] * 64).coalesce(1))) > 3
