@@ -15,14 +15,15 @@ from pyspark.sql.types import IntegralType, StructType
 from sitelens import schemas
 from sitelens.functions import variant_json as J
 from sitelens.operators import catalog
+from sitelens.session import spread
 
 DATASETS = {"facilities": schemas.FACILITY_RAW, "shifts": schemas.SHIFT_FEED, "offers": schemas.OFFER_FEED}
 
 
 def judged_fetches(cards: DataFrame, responses: DataFrame) -> DataFrame:
     """The fetches of ``cards`` with their dataset and whether they are ``usable``; bodies included."""
-    return responses.join(cards.select("card_id", "dataset"), "card_id").select(
-        "card_id", "dataset", "fetch_id", "fetched_at", "body", catalog.usable_fetch(J.parse("body")).alias("usable"))
+    fetches = spread(responses.join(cards.select("card_id", "dataset"), "card_id"), "fetch_id").withColumn("parsed", J.parse("body"))
+    return fetches.select("card_id", "dataset", "fetch_id", "fetched_at", "body", catalog.usable_fetch(F.col("parsed")).alias("usable"))
 
 
 def latest_fetches(cards: DataFrame, responses: DataFrame) -> DataFrame:

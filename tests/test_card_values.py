@@ -62,3 +62,8 @@ def _tasks(df):
 def test_bodies_of_one_file_are_read_by_many_tasks(spark):
     """Reading a body takes far longer than reading its file, so files don't say how many tasks there are."""
     assert _tasks(snapshots.records(_fetches(spark, *['[{"id": 1}]'] * 64).coalesce(1))) > 3
+
+
+def test_bodies_of_one_file_are_judged_by_many_tasks(spark):
+    fetches = _fetches(spark, *['[{"id": 1}]'] * 64).withColumn("card_id", F.lit(1)).coalesce(1)
+    assert _tasks(snapshots.judged_fetches(spark.createDataFrame([(1, "shifts")], "card_id int, dataset string"), fetches)) > 3
