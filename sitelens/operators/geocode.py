@@ -100,10 +100,14 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
 
 
 def latest_hits(parsed: DataFrame, by: tuple[str, ...] = ("query",)) -> DataFrame:
-    """Per key, the hit with the latest ``requested_at`` (ties: highest request_id)."""
+    """Per key, the hit with the latest ``requested_at`` (ties: highest request_id).
+
+    Misses are left out after grouping: a filter before it would parse each body
+    again for every part of the condition.
+    """
     hit = F.struct("requested_at", "request_id", "provider", "latitude", "longitude", "place")
-    return (parsed.where("hit")
-            .groupBy(*by).agg(F.max(hit).alias("h"))
+    return (parsed.groupBy(*by).agg(F.max(F.when(F.col("hit"), hit)).alias("h"))
+            .where(F.col("h").isNotNull())
             .select(*by, "h.provider", "h.latitude", "h.longitude", "h.place",
                     "h.requested_at", "h.request_id"))
 

@@ -16,8 +16,9 @@ NO_SITES = "no site record landed; the earlier landing stays"
 
 
 def land_records(spark: SparkSession, version: str, cards: DataFrame, responses: DataFrame) -> dict[str, DataFrame]:
-    """Write one typed table per dataset from its cards' latest usable fetches, partitioned by card.
+    """Write one typed table per dataset from its cards' latest usable fetches.
 
+    Each table has as many files as there are tasks, however many cards deliver it.
     Without a single site record this fails before anything else lands. A dataset
     whose cards deliver nothing lands as an empty table.
     """
@@ -26,7 +27,7 @@ def land_records(spark: SparkSession, version: str, cards: DataFrame, responses:
     return {dataset: versions.step(
         spark, f"{version}/{dataset}",
         lambda: snapshots.typed(snapshots.records(bodies.filter(F.col("dataset") == dataset)), schema, "card_id", "fetch_id", "fetched_at", "pos"),
-        by=("card_id",), needs_rows=NO_SITES if dataset == "facilities" else "")
+        needs_rows=NO_SITES if dataset == "facilities" else "")
         for dataset, schema in snapshots.DATASETS.items()}
 
 

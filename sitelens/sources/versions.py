@@ -67,18 +67,17 @@ def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     finish(spark, version)
 
 
-def step(spark: SparkSession, path: str, build: Callable[[], DataFrame], by: tuple[str, ...] = (), needs_rows: str = "") -> DataFrame:
+def step(spark: SparkSession, path: str, build: Callable[[], DataFrame], needs_rows: str = "") -> DataFrame:
     """The table that ``build`` gives, written to ``path`` unless an earlier try has finished it, and read back.
 
-    ``by`` names partition columns. With ``needs_rows`` an empty table is an
-    error of that text.
+    With ``needs_rows`` an empty table is an error of that text.
     """
     marker = f"{path}{DONE}"
     if exists(spark, marker):
         schema = StructType.fromJson(json.loads(spark.read.text(marker, wholetext=True).first()[0]))
         return spark.read.schema(schema).parquet(path)
     built = build()
-    built.write.mode("overwrite").partitionBy(*by).parquet(path)
+    built.write.mode("overwrite").parquet(path)
     written = spark.read.schema(built.schema).parquet(path)
     if needs_rows and written.isEmpty():
         raise ValueError(needs_rows)

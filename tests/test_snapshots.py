@@ -100,3 +100,13 @@ def test_landing_is_replaced_as_a_whole_or_not_at_all(spark, tmp_path):
     snapshot_jobs.land_from_cards_report(spark, root)
     second = versions.current(spark, stable_folder(spark, "card_landing", root))
     assert second != first and spark.read.schema(schemas.OFFER_FEED).parquet(f"{second}/offers").count() == 0
+
+
+def test_many_cards_land_in_few_files(spark, tmp_path):
+    """Made-up sites from 40 cards: files, which take longer than small rows do, don't grow with the cards."""
+    many = 40
+    cards = spark.createDataFrame([(i, "facilities") for i in range(many)], schemas.DATASET_CARD)
+    responses = spark.createDataFrame([(i, i, 200, json.dumps([{"id": i}]), dt.datetime(2025, 1, 1)) for i in range(many)], schemas.DATASET_RESPONSE)
+    landed = snapshot_jobs.land_records(spark, str(tmp_path), cards, responses)["facilities"]
+    assert sorted((r.card_id, r.id) for r in landed.collect()) == [(i, i) for i in range(many)]
+    assert len(landed.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
