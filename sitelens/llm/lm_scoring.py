@@ -43,13 +43,21 @@ TYPES = {"size": pa.int32(), "bucket": pa.int32(), "block": pa.int64(), "n_disti
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Whole numbers, compressed with their first bytes together, then their second ones, and so on."""
-    return zstandard.compress(np.ascontiguousarray(values).reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
+    """Whole numbers from 0 up, compressed with their lowest bytes together, then their second ones, and so on.
+
+    The first byte says how many bytes the largest number takes; the others are left out.
+    """
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    parts = np.ascontiguousarray(values).reshape(-1, 1).view(np.uint8)
+    return bytes([width]) + zstandard.compress(b"".join(parts[:, i].tobytes() for i in range(width)), 1)
 
 
 def unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    parts = np.zeros((planes.shape[1], 8), np.uint8)
+    for i, plane in enumerate(planes):
+        parts[:, i] = plane
+    return parts.view(kind).ravel()
 
 
 def packed_rising(values: np.ndarray) -> bytes:
@@ -84,7 +92,7 @@ def _block(parts: list[tuple]) -> tuple:
     """A row of ``BLOCK`` but for the ids: words by rising hash, and texts as numbers of words, each with an end."""
     learnt, lengths = (np.concatenate([p[i] for p in parts]) for i in (1, 2))
     coded = pa.chunked_array([pa.array([END], pa.large_binary()), *(p[3] for p in parts)]).combine_chunks().dictionary_encode()
-    keys = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+    keys = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64, len(coded.dictionary))
     by_key = np.argsort(keys)
     number = np.empty(len(keys), np.int64)
     number[by_key] = np.arange(len(keys))
@@ -201,7 +209,8 @@ class Arcs:
         asked = (texts.text[:many] == texts.text[size - 1:]) & (shorter.ids[start] >= 0)
         self.tokens = np.flatnonzero(asked & (shorter.ids[shorter.at[1:many + 1]] >= 0))
         names, self.arc = np.unique(start[self.tokens] * len(words.n) + words.at[self.tokens + size - 1], return_inverse=True)
-        self.state, self.word = np.divmod(names, len(words.n))
+        self.state = names // len(words.n)
+        self.word = names - self.state * len(words.n)
         self.fail = np.empty(len(names), np.int64)
         self.fail[self.arc] = shorter.at[self.tokens + 1]
         # A frequent state lies in several buckets, each with some of its arcs.
@@ -214,8 +223,9 @@ class Arcs:
         self.arcs = self._dealt(np.arange(len(names)), (shorter.ids[self.state] + words.ids[self.word] % spread[self.state]) % buckets)
 
     def _dealt(self, values: np.ndarray, bucket: np.ndarray) -> list[np.ndarray]:
+        bucket = bucket.astype(np.min_scalar_type(self.buckets))  # numpy sorts short numbers in one pass
         order = np.argsort(bucket, kind="stable")
-        return np.split(values[order], np.searchsorted(bucket[order], np.arange(1, self.buckets)))
+        return np.split(values[order], np.cumsum(np.bincount(bucket, minlength=self.buckets))[:-1])
 
     def questions(self, block: int) -> Iterator[tuple]:
         own = np.bincount(self.arc, self.texts.learnt[self.tokens], len(self.state)).astype(np.int64)
@@ -234,7 +244,8 @@ class Arcs:
             kept = arcs[n[arcs] > 0]
             ids[kept] = unpacked_rising(row["ranks"]) * self.buckets + row["bucket"] if row["ranks"] else kept
             self.sums[:, states] += unpacked(row["sums"]).reshape(3, -1)
-        kept = np.argsort(ids)[np.count_nonzero(ids < 0):]
+        kept = np.flatnonzero(ids >= 0)
+        kept = kept[np.argsort(ids[kept])]
         place = np.full(len(ids), -1)
         place[kept] = np.arange(len(kept))
         at = np.full(len(self.texts.tokens), -1)
